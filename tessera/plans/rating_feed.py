@@ -167,24 +167,17 @@ def movie_co_rating_pairs(spark: SparkSession, tables_dir: str, min_users: int =
 
 
 def movie_rating_prediction(spark: SparkSession, tables_dir: str, holdout: float = 0.1,
-                            rank: int = 10, iterations: int = 10, seed: int = 7) -> DataFrame:
-    """Learn user and movie factors (alternating least squares) from valid
-    ratings with a held-out tenth, and predict the held-out ratings.
-
-    Returns ``(rating_id, user_id, movie_id, rating, prediction)`` for the
-    held-out rows; the split depends only on ``rating_id``.
-    """
-    from pyspark.ml.recommendation import ALS
+                            seed: int = 7) -> DataFrame:
+    """Learn user and movie effects and factors from valid ratings and predict
+    a held-out tenth, chosen by a hash of ``rating_id``. Returns
+    ``(rating_id, user_id, movie_id, rating, prediction)`` for held-out rows."""
+    from tessera.operators.recommend import bias_factor_predict
     valid = valid_ratings(_feed(spark, tables_dir)).select(
-        "rating_id", F.col("user_id").cast("int").alias("user"),
-        F.col("movie_id").cast("int").alias("item"), "rating", "user_id", "movie_id")
+        "rating_id", "user_id", "movie_id", "rating")
     test_mask = hash_uniform("rating_id", seed) < F.lit(holdout)
-    train, test = valid.where(~test_mask), valid.where(test_mask)
-    model = ALS(rank=rank, maxIter=iterations, regParam=0.1, userCol="user", itemCol="item",
-                ratingCol="rating", coldStartStrategy="drop", seed=seed).fit(train)
-    return model.transform(test).select(
-        "rating_id", "user_id", "movie_id", "rating",
-        F.col("prediction").cast("double").alias("prediction"))
+    train = snapshot(valid.where(~test_mask), f"{fresh_dir(spark, 'prediction')}/train")
+    return bias_factor_predict(train, valid.where(test_mask), seed=seed).select(
+        "rating_id", "user_id", "movie_id", "rating", "prediction")
 
 
 # Reference SQL (DuckDB) over the table ``movie_ratings``.
