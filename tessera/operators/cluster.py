@@ -10,10 +10,14 @@ only k rows reach the driver.
 
 from __future__ import annotations
 
+import json
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import fresh_dir
+from tessera.session import (fresh_dir, path_exists, read_small_text, rename_path,
+                             write_small_text)
 from tessera.sources.text import reuse_or_snapshot
 
 MAX_CENTROIDS = 10_000
@@ -84,38 +88,55 @@ def _step(points: DataFrame, cents, previous=None):
     return moved, counts, sum(int(r["chg"]) for r in agg)
 
 
+def _round_file(work_dir: str, k: int) -> str:
+    return f"{work_dir}/round={k:05d}.json"
+
+
+def _save_round(spark, work_dir: str, k: int, cents, counts) -> None:
+    """Centroids of round ``k`` as one small JSON file, written under a
+    temporary name and then renamed, so a file that exists is complete."""
+    rows = [[c, x, y, int(counts.get(c, 0))] for c, x, y in cents]
+    tmp = f"{work_dir}/_round={k:05d}.json.tmp"
+    write_small_text(spark, tmp, json.dumps(rows))
+    rename_path(spark, tmp, _round_file(work_dir, k))
+
+
+def _load_round(spark, work_dir: str, k: int):
+    rows = json.loads(read_small_text(spark, _round_file(work_dir, k)))
+    return ([(int(c), float(x), float(y)) for c, x, y, _ in rows],
+            {int(c): int(n) for c, _, _, n in rows})
+
+
 def kmeans(points: DataFrame, centroids: DataFrame, rounds: int | None = 10,
            work_dir: str | None = None, max_rounds: int = 1000):
     """Move the starting centroids by Lloyd rounds.
 
     With ``rounds`` set, runs exactly that many; with ``rounds=None`` stops
-    after the first round whose assignment equals the previous one. Centroids
-    are saved after every round under ``work_dir`` and a rerun resumes from
-    the last saved round. Returns ``(centroids, counts, rounds_run)`` where
+    after the first round whose assignment equals the previous one. The
+    centroids (k rows) are saved from the driver after every round under
+    ``work_dir``, and a rerun resumes from the last saved round. The cleaned
+    points are saved once and cached, so a round is one scan and one
+    grouped sum. Returns ``(centroids, counts, rounds_run)`` where
     ``centroids`` is a list of ``(centroid_id, x, y)``.
     """
     spark = points.sparkSession
     work_dir = work_dir or fresh_dir(spark, "kmeans")
-    pts = reuse_or_snapshot(points, f"{work_dir}/points")
-    cents = _centroid_rows(centroids)
-    history = [cents]
+    pts = reuse_or_snapshot(points, f"{work_dir}/points").persist(StorageLevel.MEMORY_AND_DISK)
+    history = [_centroid_rows(centroids)]
     counts: dict[int, int] = {}
     k = 0
-    from tessera.session import path_exists
-    while path_exists(spark, f"{work_dir}/round={k + 1:05d}/_SUCCESS"):
+    while path_exists(spark, _round_file(work_dir, k + 1)):
         k += 1
-        saved = spark.read.parquet(f"{work_dir}/round={k:05d}").collect()
-        history.append(sorted((int(r["centroid_id"]), r["x"], r["y"]) for r in saved))
-        counts = {int(r["centroid_id"]): int(r["n"]) for r in saved}
+        cents, counts = _load_round(spark, work_dir, k)
+        history.append(cents)
     limit = rounds if rounds is not None else max_rounds
     settled = False
     while k < limit and not settled:
         prev = history[-2] if len(history) >= 2 else None
         moved, counts, changed = _step(pts, history[-1], prev)
         k += 1
-        spark.createDataFrame([(c, x, y, counts[c]) for c, x, y in moved],
-                              "centroid_id int, x double, y double, n bigint") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/round={k:05d}")
+        _save_round(spark, work_dir, k, moved, counts)
         history.append(moved)
         settled = rounds is None and prev is not None and changed == 0
+    pts.unpersist()
     return history[-1], counts, k

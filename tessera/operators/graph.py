@@ -258,48 +258,78 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, store: Ro
 
 # ------------------------------------------------------------------ pagerank
 
+def _rank_round(ranks: DataFrame, ew: DataFrame, teleport: float, damping: float) -> DataFrame:
+    """One round of ``p' = teleport + damping * A p`` over ``ranks(id, deg,
+    rank)``. Each vertex row meets its out-edges (co-partitioned on the
+    vertex id, so the edges are not shuffled) and emits one message per edge
+    plus a row carrying its own degree and previous rank, so the previous
+    ranks are read once and an unrolled chain of rounds stays linear in
+    size. Returns ``(id, deg, rank, _old)``."""
+    joined = ranks.join(ew, ranks["id"] == ew["src"], "left")
+    parts = F.array(
+        F.struct(F.col("id").alias("to"), F.lit(0.0).alias("c"),
+                 F.col("rank").alias("old"), F.col("deg").alias("deg")),
+        F.struct(F.col("dst").alias("to"), (F.col("rank") * F.col("w")).alias("c"),
+                 F.lit(None).cast("double").alias("old"), F.lit(None).cast("bigint").alias("deg")))
+    return (joined.select(F.explode(parts).alias("m")).select("m.*")
+            .where(F.col("to").isNotNull())
+            .groupBy(F.col("to").alias("id"))
+            .agg(F.max("deg").alias("deg"), F.sum("c").alias("c"), F.max("old").alias("_old"))
+            .select("id", "deg", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("rank"),
+                    "_old"))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
-    """PageRank with uniform teleport; rank of dangling vertices is spread
-    evenly. Iterates until the largest relative change of any rank is below
-    ``tol``. ``vertices(id)``, ``edges(src, dst)`` distinct without loops.
-    Returns ``(id, rank)``, ranks summing to 1.
+             tol: float = 1e-8, max_rounds: int = 1000, rounds_per_save: int = 10,
+             partitions: int | None = None) -> DataFrame:
+    """PageRank with uniform teleport, the rank of dangling vertices spread
+    evenly. ``vertices(id)``, ``edges(src, dst)``; loops and repeated edges
+    are dropped. Returns ``(id, rank)``, ranks summing to 1.
+
+    With uniform teleport and uniform spreading of dangling rank, the ranks
+    are proportional to the solution of ``p = (1 - d)/N + d * A p`` in which
+    dangling rank is simply dropped (``A[v, u] = 1/out(u)``). So the rounds
+    need no global sum: ``rounds_per_save`` rounds run as one Spark job, the
+    result is saved to ``store`` (cutting lineage; a stopped job resumes
+    from the last save), and the job stops once the largest relative change
+    of the last round is below ``tol`` (remaining error about ``tol * d /
+    (1 - d)``). The final ranks are ``p`` divided by its sum.
+
+    Edges are hash-partitioned on ``src`` once and cached, so each round
+    shuffles only the per-target partial sums, never the edge table.
     """
+    spark = edges.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    v = (vertices.select("id").join(out_deg.withColumnRenamed("src", "id"), "id", "left")
-         .select("id", F.coalesce("deg", F.lit(0)).alias("deg")))
-    v = v.persist(StorageLevel.MEMORY_AND_DISK)
-    n = v.count()
     ew = (e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-          .persist(StorageLevel.MEMORY_AND_DISK))
+          .repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK))
     done = store.last()
     if done is None:
-        ranks, k = store.save(0, v.select("id", "deg", F.lit(1.0 / n).alias("rank"))), 0
+        v = (vertices.select("id").distinct()
+             .join(out_deg.withColumnRenamed("src", "id"), "id", "left")
+             .select("id", F.coalesce("deg", F.lit(0)).cast("bigint").alias("deg")))
+        n = v.count()
+        start = v.select("id", "deg", F.lit(1.0 / n).alias("rank"),
+                         F.lit(None).cast("double").alias("_old"))
+        ranks, k = store.save(0, start), 0
     else:
         ranks, k = store.load(done), done
+        n = ranks.count()
     teleport = (1.0 - damping) / n
-    dangling = ranks.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     while k < max_rounds:
-        contrib = (ew.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        base = teleport + damping * dangling / n
-        nxt = (ranks.join(contrib, "id", "left")
-               .select("id", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)))
-                       .alias("rank"), F.col("rank").alias("_old")))
-        k += 1
-        saved = store.save(k, nxt)
-        stats = saved.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-            F.sum(F.when(F.col("deg") == 0, F.col("rank"))).alias("dangling")).first()
-        dangling = stats["dangling"] or 0.0
-        ranks = saved.select("id", "deg", "rank")
-        if stats["change"] is None or stats["change"] < tol:
+        current = ranks.select("id", "deg", "rank").repartition(p, "id")
+        steps = min(rounds_per_save, max_rounds - k)
+        for _ in range(steps):
+            current = _rank_round(current, ew, teleport, damping)
+        k += steps
+        ranks = store.save(k, current)
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        if change is None or change < tol:
             break
     ew.unpersist()
-    v.unpersist()
-    return ranks.select("id", "rank")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 # ------------------------------------------------------- random generation

@@ -102,10 +102,12 @@ def block_text(blocks: DataFrame, style: str = "tuple", rows: int = BLOCK,
     """Render blocks as text: a key line, one line per row of ``<TAB>%.3f``
     cells, then a closing line. ``tuple`` opens with ``((BI,BJ),`` and closes
     with ``)``; ``tab`` opens with ``BI<TAB>BJ<TAB>`` and closes with an empty
-    line."""
-    row_lines = F.transform(
-        F.sequence(F.lit(0), F.lit(rows - 1)),
-        lambda r: F.array_join(F.transform(F.slice("data", r * cols + 1, cols), fixed3_cell), ""))
+    line.
+
+    The cells are formatted in one pass over ``data``, each row's last cell
+    followed by a newline, so a block's array is read once rather than once
+    per row.
+    """
     bi, bj = F.col("block_i").cast("string"), F.col("block_j").cast("string")
     if style == "tuple":
         head, foot = F.concat(F.lit("(("), bi, F.lit(","), bj, F.lit("),")), F.lit(")")
@@ -113,8 +115,14 @@ def block_text(blocks: DataFrame, style: str = "tuple", rows: int = BLOCK,
         head, foot = F.concat(bi, F.lit("\t"), bj, F.lit("\t")), F.lit("")
     else:
         raise ValueError(f"unknown block text style {style!r}")
-    lines = F.concat(F.array(head), row_lines, F.array(foot))
-    return blocks.select("block_i", "block_j", F.array_join(lines, "\n").alias("text"))
+    cells = F.transform(
+        F.slice("data", 1, rows * cols),
+        lambda x, k: F.concat(fixed3_cell(x),
+                              F.when(F.pmod(k, F.lit(cols)) == cols - 1, F.lit("\n"))
+                              .otherwise(F.lit(""))))
+    body = F.array_join(cells, "")
+    return blocks.select("block_i", "block_j",
+                         F.concat(head, F.lit("\n"), body, foot).alias("text"))
 
 
 def block_density(entries: DataFrame) -> DataFrame:

@@ -75,3 +75,26 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; used to mark a finished round."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file from the driver (a few rows of job state,
+    never table data), replacing any file at ``path``."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """Read a short text file written by ``write_small_text``."""
+    jvm = spark.sparkContext._jvm
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
