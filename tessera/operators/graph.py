@@ -13,6 +13,7 @@ every round and a stopped job resumes where it left off.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +80,62 @@ def edge_triplets(edges: DataFrame, vertices: DataFrame, attr: str) -> DataFrame
     return edges.join(s, "src", "left").join(d, "dst", "left")
 
 
+# ----------------------------------------------------------- vertex programs
+
+def aggregate_messages(vertices: DataFrame, edges: DataFrame,
+                       send: Callable[[Column, Column, Column], Column],
+                       merge: Callable[[Column], Column]) -> DataFrame:
+    """Messages along edges, combined per target: ``(id, msg)``.
+
+    ``vertices(id, ...)`` and ``edges(src, dst, ...)``. ``send(src, edge,
+    dst)`` receives three struct columns (the source vertex row, the edge
+    row and the target vertex row) and returns the message, or null for
+    none. ``merge`` is an aggregate over the message column, such as
+    ``F.min`` or ``F.sum``; Spark combines it before the shuffle, so a
+    vertex with many in-edges is never one task's whole input.
+    """
+    v = vertices.select("id", F.struct(*[F.col(c) for c in vertices.columns]).alias("_v"))
+    e = edges.select("src", "dst", F.struct(*[F.col(c) for c in edges.columns]).alias("_e"))
+    triplets = (e.join(v.withColumnRenamed("id", "src").withColumnRenamed("_v", "_s"), "src")
+                .join(v.withColumnRenamed("id", "dst").withColumnRenamed("_v", "_d"), "dst"))
+    msgs = triplets.select(F.col("dst").alias("id"),
+                           send(F.col("_s"), F.col("_e"), F.col("_d")).alias("msg"))
+    return msgs.where(F.col("msg").isNotNull()).groupBy("id").agg(merge(F.col("msg")).alias("msg"))
+
+
+def iterate_vertices(vertices: DataFrame, edges: DataFrame,
+                     send: Callable[[Column, Column, Column], Column],
+                     merge: Callable[[Column], Column],
+                     update: Callable[[Column, Column], Column], attr: str,
+                     store: RoundStore, max_rounds: int = 100_000) -> DataFrame:
+    """Repeat message rounds until no message is sent (or ``max_rounds``).
+
+    Each round runs ``aggregate_messages`` over the current vertices; a
+    vertex that receives ``msg`` sets ``attr`` to ``update(attr, msg)``,
+    others keep their row. ``send`` should return null once a message
+    would change nothing, which is what ends the loop. Every round is saved
+    to ``store`` and a stopped job resumes from the last saved round.
+    Returns the final vertices.
+    """
+    done = store.last()
+    if done is None:
+        current, k = store.save(0, vertices), 0
+    else:
+        current, k = store.load(done), done
+    cols = vertices.columns
+    while k < max_rounds:
+        msgs = aggregate_messages(current, edges, send, merge)
+        if msgs.limit(1).count() == 0:
+            break
+        joined = current.join(msgs, "id", "left")
+        new_attr = F.when(F.col("msg").isNotNull(), update(F.col(attr), F.col("msg"))) \
+            .otherwise(F.col(attr))
+        k += 1
+        current = store.save(k, joined.select(*[new_attr.alias(c) if c == attr else F.col(c)
+                                                 for c in cols]))
+    return current
+
+
 # ----------------------------------------------------- one-hop label rounds
 
 def min_label_step(labels: DataFrame, edges: DataFrame) -> DataFrame:

@@ -278,3 +278,20 @@ def test_odd_folder_runs(spark, data_root):
     nbrs = undirected(adjacency_rows(odd))
     got = {r["vertex_id"]: r["label"] for r in g.connected_components_job(spark, odd).collect()}
     assert got == components(nbrs)
+
+
+def test_vertex_program_min_label_and_distances(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tessera.operators.graph import aggregate_messages, iterate_vertices
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 2.0), (1, 3, 5.0), (3, 4, 0.0),
+                                   (5, 4, 1.0), (4, 4, 1.0)], "src bigint, dst bigint, weight double")
+    ids = spark.createDataFrame([(i,) for i in range(1, 7)], "id bigint")
+    labels = ids.withColumn("label", F.col("id"))
+    one = aggregate_messages(labels, edges, lambda s, e, d: s["label"], F.min)
+    assert dict(map(tuple, one.collect())) == {2: 1, 3: 1, 4: 3}
+    dist = ids.withColumn("d", F.when(F.col("id") == 1, F.lit(0.0)))
+    offer = lambda s, e, d: F.when(s["d"].isNotNull() & (d["d"].isNull() | (s["d"] + e["weight"] < d["d"])),
+                                   s["d"] + e["weight"])
+    out = iterate_vertices(dist, edges, offer, F.min, lambda old, msg: msg, "d",
+                           RoundStore(spark, str(tmp_path / "vp")))
+    assert dict(map(tuple, out.collect())) == {1: 0.0, 2: 1.0, 3: 3.0, 4: 3.0, 5: None, 6: None}
