@@ -14,7 +14,7 @@ The converged jobs compute true connected components of the undirected graph.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import (adjacency_edges, connected_components, degrees, endpoint_ids,
@@ -198,6 +198,19 @@ def pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.select(F.col("id").alias("vertex_id"), "rank")
 
 
+def pagerank_top(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` highest-ranked vertices with their distinct in- and
+    out-degrees: ``(rank_no, vertex_id, rank, in_degree, out_degree)``, ties
+    in rank going to the smaller id. A report over the PageRank job."""
+    adj = _adjacency(spark, tables_dir)
+    ranks = pagerank_job(spark, tables_dir)
+    top = ranks.orderBy(F.col("rank").desc(), F.col("vertex_id")).limit(k)
+    deg = degrees(vertex_ids(adj), adjacency_edges(adj))
+    return (top.join(deg, "vertex_id", "left")
+            .select(F.row_number().over(Window.orderBy(F.col("rank").desc(), F.col("vertex_id")))
+                    .alias("rank_no"), "vertex_id", "rank", "in_degree", "out_degree"))
+
+
 # Reference SQL (DuckDB) over the table ``adjacency``.
 ADJACENCY_EDGES_SQL = "SELECT vertex_id AS src, unnest(neighbours) AS dst FROM adjacency"
 

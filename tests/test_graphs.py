@@ -295,3 +295,17 @@ def test_vertex_program_min_label_and_distances(spark, tmp_path):
     out = iterate_vertices(dist, edges, offer, F.min, lambda old, msg: msg, "d",
                            RoundStore(spark, str(tmp_path / "vp")))
     assert dict(map(tuple, out.collect())) == {1: 0.0, 2: 1.0, 3: 3.0, 4: 3.0, 5: None, 6: None}
+
+
+def test_pagerank_top(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    rows = adjacency_rows(sf)
+    want = pagerank_numpy(rows)
+    order = sorted(want, key=lambda v: (-want[v], v))[:10]
+    got = g.pagerank_top(spark, sf, k=10).orderBy("rank_no").collect()
+    assert [r["rank_no"] for r in got] == list(range(1, 11))
+    assert [r["vertex_id"] for r in got] == order
+    pairs = {(u, w) for u, ns in rows for w in ns if u != w}
+    for r in got:
+        assert r["in_degree"] == sum(1 for _, w in pairs if w == r["vertex_id"])
+        assert r["out_degree"] == sum(1 for u, _ in pairs if u == r["vertex_id"])
