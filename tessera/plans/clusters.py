@@ -55,7 +55,7 @@ def kmeans_cost(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataF
                     F.coalesce("sse", F.lit(0.0)).alias("sse")))
 
 
-# Reference SQL (DuckDB) over ``points`` and ``centroids``.
+# Expected results as SQL (DuckDB) over ``points`` and ``centroids``.
 NEAREST_CENTROID_SQL = """
 WITH p AS (SELECT DISTINCT ON (point_id) point_id, x, y FROM points
            WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)),

@@ -1,8 +1,8 @@
 """Jobs over adjacency graphs: typed lists (``adjacency``) and raw text
 (``graph_lines``).
 
-Three five-round label jobs keep the directed, fixed-round semantics of the
-original batch programs, differing only in which vertices take part:
+Three five-round label jobs spread labels along the listed direction for a
+fixed number of rounds, differing only in which vertices take part:
 
 * reached: declared vertices start labelled; an undeclared neighbour joins
   when a label reaches it and never offers its own id;
@@ -211,7 +211,7 @@ def pagerank_top(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
                     .alias("rank_no"), "vertex_id", "rank", "in_degree", "out_degree"))
 
 
-# Reference SQL (DuckDB) over the table ``adjacency``.
+# Expected results as SQL (DuckDB) over the table ``adjacency``.
 ADJACENCY_EDGES_SQL = "SELECT vertex_id AS src, unnest(neighbours) AS dst FROM adjacency"
 
 MERGE_ADJACENCY_SQL = """

@@ -1,8 +1,8 @@
 """Jobs over the two sparse matrices in ``matrix_entries`` (matrix M or N).
 
 The block job reads M and N as comma text, keeps only blocks present in both
-(as the original block program did), writes each kept block as text, and
-returns the summed entries::
+matrices (a block on one side only is left out), writes each kept block as
+text, and returns the summed entries::
 
     python -m tessera.plans.matrices M_PATH N_PATH OUTPUT
 """
@@ -113,7 +113,7 @@ def matrix_duplicate_coordinates(spark: SparkSession, tables_dir: str) -> DataFr
     return duplicate_coordinates(_entries(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the table ``matrix_entries``.
+# Expected results as SQL (DuckDB) over the table ``matrix_entries``.
 VALID_ENTRIES_SQL = """
 WITH v AS (SELECT * FROM matrix_entries WHERE i >= 0 AND j >= 0 AND v IS NOT NULL)
 """

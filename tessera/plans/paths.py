@@ -111,7 +111,7 @@ def sssp_generated_example(spark: SparkSession, tables_dir: str, seed: int = 1)
     return dist.select(F.col("id").alias("vertex_id"), "distance")
 
 
-# Reference SQL (DuckDB) over the table ``weighted_edges``.
+# Expected results as SQL (DuckDB) over the table ``weighted_edges``.
 WEIGHTED_EDGES_CLEAN_SQL = """
 SELECT src, dst, min(weight) AS weight, COUNT(*) AS n_parallel FROM weighted_edges
 WHERE weight IS NOT NULL AND weight >= 0 GROUP BY 1, 2

@@ -180,7 +180,7 @@ def movie_rating_prediction(spark: SparkSession, tables_dir: str, holdout: float
         "rating_id", "user_id", "movie_id", "rating", "prediction")
 
 
-# Reference SQL (DuckDB) over the table ``movie_ratings``.
+# Expected results as SQL (DuckDB) over the table ``movie_ratings``.
 VALID_FEED_SQL = """
 WITH d AS (SELECT DISTINCT ON (rating_id) * FROM movie_ratings),
 v AS (SELECT * FROM d WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5

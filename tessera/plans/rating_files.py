@@ -140,7 +140,7 @@ def export_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_and_verify(_lines(spark, tables_dir), f"{run}/files")
 
 
-# Reference SQL (DuckDB) over the table ``rating_lines``.
+# Expected results as SQL (DuckDB) over the table ``rating_lines``.
 RATING_FIELDS_SQL = """
 WITH t AS (SELECT trim(line, ' \t\r') AS t FROM rating_lines),
 f AS (SELECT list_transform(string_split(t, ','), lambda x: trim(x, ' \t\r')) AS f

@@ -47,7 +47,7 @@ def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headcount(e, d)
 
 
-# Reference SQL (DuckDB) over ``employees`` and ``departments``.
+# Expected results as SQL (DuckDB) over ``employees`` and ``departments``.
 EMPLOYEE_DEPARTMENT_JOIN_SQL = """
 SELECT e.ename, d.dname, e.address FROM employees e JOIN departments d ON e.dno = d.dno
 """

@@ -19,7 +19,7 @@ SQL_CHECKED = ["rating_histogram_feed", "rating_histogram_by_year", "ratings_val
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
-def test_against_reference_sql(spark, sf001, duck, name):
+def test_against_sql(spark, sf001, duck, name):
     assert_same_rows(getattr(rfeed, name)(spark, sf001), duck, getattr(rfeed, name.upper() + "_SQL"))
 
 

@@ -15,7 +15,7 @@ SQL_CHECKED = ["matrix_add", "matrix_add_blocks", "matrix_entry_rejects", "matri
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
-def test_against_reference_sql(spark, sf001, duck, name):
+def test_against_sql(spark, sf001, duck, name):
     assert_same_rows(getattr(m, name)(spark, sf001), duck, getattr(m, name.upper() + "_SQL"))
 
 

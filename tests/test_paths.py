@@ -96,7 +96,7 @@ def test_tree_has_no_cycles(spark, odd_edges):
 
 
 @pytest.mark.parametrize("name", ["weighted_edges_clean", "edge_triplets"])
-def test_against_reference_sql(spark, sf001, duck, name):
+def test_against_sql(spark, sf001, duck, name):
     job = getattr(p, name + "_job", None) or getattr(p, name)
     assert_same_rows(job(spark, sf001), duck, getattr(p, name.upper() + "_SQL"))
 

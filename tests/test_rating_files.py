@@ -122,7 +122,7 @@ def test_export_round_trip(spark, tmp_dir):
 @pytest.mark.parametrize("name", ["rating_histogram", "rating_histogram_two_digits",
                                   "rating_histogram_floor", "user_mean_buckets",
                                   "movie_line_counts"])
-def test_against_reference_sql(spark, sf001, duck, name):
+def test_against_sql(spark, sf001, duck, name):
     fn = getattr(rf, name)
     assert_same_rows(fn(spark, sf001), duck, getattr(rf, name.upper() + "_SQL"))
 

@@ -13,7 +13,7 @@ NAMES = ["employee_department_join", "employees_without_department", "department
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_against_reference_sql(spark, sf001, duck, name):
+def test_against_sql(spark, sf001, duck, name):
     assert_same_rows(getattr(r, name)(spark, sf001), duck, getattr(r, name.upper() + "_SQL"))
 
 
