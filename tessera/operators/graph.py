@@ -170,65 +170,58 @@ def label_sizes(labels: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ connected components
 
-def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
-    out = (e.where(F.col("dst") > F.col("src")).join(m, "src")
-           .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
-    return symmetric_edges(out)
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    down = e.where(F.col("dst") < F.col("src"))
-    m = down.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = (down.join(m, "src").where(F.col("dst") != F.col("m"))
-             .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
-    centre = m.select("src", F.col("m").alias("dst"))
-    return symmetric_edges(moved.unionByName(centre))
-
-
-def _fingerprint(e: DataFrame) -> tuple[int, int]:
-    row = e.agg(F.count(F.lit(1)).alias("n"),
-                F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
-    return int(row["n"]), int(row["h"] or 0)
-
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    if _fingerprint(a) != _fingerprint(b):
-        return False
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, store: RoundStore,
-                         max_rounds: int = 200) -> DataFrame:
+def _representatives(e: DataFrame, k: int) -> DataFrame:
+    """For each vertex of ``e(a, b)``, the one that comes first in round ``k``'s random
+    order among itself and its neighbours: ``(id, rep)``."""
+    ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
+                   F.struct(F.col("b").alias("id"), F.col("a").alias("other")))
+    both = e.select(F.explode(ends).alias("e")).select("e.*")
+    first = both.groupBy("id").agg(F.min(F.struct(F.xxhash64("other", F.lit(k)), F.col("other"))).alias("m"))
+    own = F.struct(F.xxhash64("id", F.lit(k)), F.col("id").alias("other"))
+    moves = first.select("id", F.least(F.col("m"), own.cast(first.schema["m"].dataType))["other"].alias("rep"))
+    for _ in range(2):  # moves lead to ever earlier vertices; following them halves the rounds
+        then = moves.select(F.col("id").alias("rep"), F.col("rep").alias("next"))
+        moves = moves.join(then, "rep").select("id", F.col("next").alias("rep"))
+    return moves
+
+
+def _contracted(e: DataFrame, reps: DataFrame) -> DataFrame:
+    """Edges between representatives, each once and none inside a vertex."""
+    a, b = (reps.select(F.col("id").alias(end), F.col("rep").alias(f"rep_{end}")) for end in "ab")
+    return (e.join(a, "a").join(b, "b").where(F.col("rep_a") != F.col("rep_b"))
+            .select(F.least("rep_a", "rep_b").alias("a"), F.greatest("rep_a", "rep_b").alias("b")).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, store: RoundStore) -> DataFrame:
     """``(id, label)``: label = smallest id of the vertex's connected component.
 
-    Edges are undirected. Uses alternating large-star and small-star steps
-    (Kiveris et al., 2014), which contract every component to a star around
-    its smallest vertex in a logarithmic number of rounds even on long
-    chains. Each step's edge set is saved; the job resumes from the last
-    saved step and stops when a large-star plus small-star pair changes
-    nothing. ``vertices(id)`` supplies isolated vertices.
+    Edges are undirected. In each round every vertex moves to the neighbour
+    that comes first in a random order (or stays), and the graph is contracted
+    to the vertices that were chosen. That removes a constant share of them in
+    expectation, whatever the shape of the graph, and a hub's edges vanish as
+    its neighbours join it. Rounds are saved (even: edges, odd: moves), a
+    stopped job goes on from the last of them, and none is left when no edge
+    is. ``vertices(id)`` supplies isolated vertices.
     """
-    done = store.last()
-    if done is None:
-        store.save(0, symmetric_edges(edges))
-        done = 0
-    k = done
-    current = store.load(k)
-    while True:
-        if k % 2 == 1:  # a large-star step is saved; its small-star step is due
-            current = store.save(k + 1, _small_star(current))
-            k += 1
-            continue
-        if k >= 2 and _same_edges(store.load(k - 2), current):
-            break
-        if k >= max_rounds:
-            raise RuntimeError(f"components did not settle within {max_rounds} steps")
-        current = store.save(k + 1, _large_star(current))
+    k = store.last()
+    if k is None:
+        simple = edges.where(F.col("src") != F.col("dst")).select(
+            F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+        store.save(0, simple)
+        k = 0
+    while k % 2 or not store.load(k).isEmpty():
+        store.save(k + 1, _contracted(store.load(k - 1), store.load(k)) if k % 2
+                   else _representatives(store.load(k), k))
         k += 1
-    centre = current.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("m"))
-    return (vertices.select("id").join(centre, "id", "left")
-            .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id"))).alias("label")))
+    if k == 0:
+        return vertices.select("id", F.col("id").alias("label"))
+    moved = store.load(k - 1)
+    for j in range(k - 3, 0, -2):  # follow each vertex through the later rounds
+        later = moved.select(F.col("id").alias("rep"), F.col("rep").alias("last"))
+        moved = store.load(j).join(later, "rep", "left").select("id", F.coalesce("last", "rep").alias("rep"))
+    least = moved.groupBy("rep").agg(F.min("id").alias("label"))
+    labels = moved.join(least, "rep").select("id", "label")
+    return vertices.select("id").join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 # ------------------------------------------------------------ breadth-first
