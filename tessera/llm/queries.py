@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import fingerprints, html_text, mixing, quality, quality_rules, toxicity
+from tessera.llm import fingerprints, html_text, lm_scoring, mixing, ngram_join, pieces, quality, quality_rules, suffix_dedup, \
+    toxicity
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -48,3 +49,24 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     return quality_rules.apply_rules(docs, quality_rules.gram_log_ratios(docs, labels))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document reads like trusted documents than like the corpus."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return lm_scoring.score_documents(docs, lm_scoring.train_pair_model(docs, labels))
+
+
+def sampled_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two sampled encodings of every document."""
+    return pieces.encode_samples(read_table(spark, tables_dir, "documents"), pieces.read_vocabulary())
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"), words_each=4, percent=85)
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings found elsewhere."""
+    return suffix_dedup.removal_report(read_table(spark, tables_dir, "documents"))

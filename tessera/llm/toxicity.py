@@ -151,3 +151,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, most: float = 0.7) ->
 
     return docs.select("doc_id", "text").mapInArrow(
         map_batches(score), f"doc_id {kind}, score double, spans array<int>")
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, most: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose toxicity is below ``most``, with all their columns."""
+    def run(batch: pa.RecordBatch):
+        for block in text_blocks(batch.column("text")):
+            sentence, row, _, keys = _sentences(block)
+            z = np.clip(_logits(model, len(row), sentence, keys), -30, 30)
+            clean = np.exp(-np.bincount(row, weights=np.logaddexp(0, z), minlength=block.rows))
+            yield batch.slice(block.first, block.rows).filter(pa.array(1 - clean < most))
+
+    return docs.mapInArrow(map_batches(run), docs.schema)
