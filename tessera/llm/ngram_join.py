@@ -129,7 +129,9 @@ def linked_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     left = parts.select(F.col("id").alias("a"), "fragment", F.col("part").alias("part_a"))
     right = parts.select(F.col("id").alias("b"), "fragment", F.col("part").alias("part_b"))
     shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
+              .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
+              # Repeated rows of one id have the same fragments again; they count once.
+              .groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("shared").alias("shared"))
               .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
     return (shared.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared")))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -162,15 +164,18 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, work
     met = (nodes.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
            .withColumn("others", F.count(F.lit(1)).over(group))
            .withColumn("hub", F.min(F.struct("pos", "n", "id")).over(group)).where("others > 1").drop("others"))
-    met = saved("met", met)
+    met = saved("groups", met)
+    # Only what can still overlap enough with another of its group goes on; the sets of no others are needed.
+    other = met.select(*(F.col(c).alias(f"other_{c}") for c in ("shingle", "id", "n", "pos")))
+    met = saved("met", met.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("id") != F.col("other_id"))
+                                & may_reach(F.col("n"), F.col("pos"), F.col("other_n"), F.col("other_pos")), "left_semi"))
     hub = (met.where((F.col("hub.id") != F.col("id"))
                      & may_reach(F.col("n"), F.col("pos"), F.col("hub.n"), F.col("hub.pos")))
            .groupBy("id", "n", "hub.id", "hub.n").agg(F.count(F.lit(1)).alias("times")).toDF("a", "n_a", "b", "n_b", "times")
            .groupBy("a", "n_a").agg(F.max(F.struct("times", "b", "n_b")).alias("h"))
            .select("a", "h.b", "n_a", "h.n_b"))
     active = met.select(F.col("id").alias("doc_id")).distinct()
-    parts = saved("parts", fragments(docs.join(active, "doc_id", "left_semi"), words_each)
-                  .groupBy("id", "fragment").agg(F.first("part").alias("part")))
+    parts = saved("parts", fragments(docs.join(active, "doc_id", "left_semi"), words_each))
     links = saved("hub_links", linked_pairs(hub, parts, percent))
     ids = active.withColumnRenamed("doc_id", "id")
     labels = saved("hub_labels", connected_components(ids, links, RoundStore(spark, f"{work}/hub_steps")))
