@@ -15,8 +15,10 @@ before them (the collection's Burrows-Wheeler transform for that column) and
 the common prefixes of neighbours give those of this column in one sequential
 pass. A suffix that shares ``least`` bytes with a neighbour is a repeated string.
 
-An anchor found in very many places would make a collection of unbounded size.
-Its strings are hashed and counted instead, with the same result.
+Equal windows are one entry of the collection, so copies and texts that repeat
+themselves cost no more than one. An anchor with very many different windows
+would still make a collection of unbounded size; its strings are hashed and
+counted instead, with the same result.
 
 Equal texts are read once; all bytes of a repeated text of ``least`` bytes or
 more are removed. Missing texts count as empty.
@@ -37,6 +39,8 @@ from tessera.session import fresh_dir
 
 ANCHOR = 64
 TOGETHER = 16384
+#: A collection of this many windows takes about 200 MB.
+LARGEST_COLLECTION = 65536
 _BASE = 0x9E3779B97F4A7C15
 _CODE = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -46,13 +50,17 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.full(n - 1, np.uint64(base)).cumprod(dtype=np.uint64)])
 
 
-def string_hashes(data: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
-    """For each size, hashes of the strings of that size from every byte on."""
+def _spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each string ``data[begin:end]``."""
     table = 1 << max(10, int(len(data) + 1).bit_length())
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODE[data] * _powers(_BASE, table)[:len(data)], dtype=np.uint64)])
-    back = _powers(pow(_BASE, -1, 1 << 64), table)
-    return [mix((sums[n:] - sums[:-n]) * back[:max(len(data) - n + 1, 0)]) if len(data) >= n
-            else np.empty(0, np.uint64) for n in sizes]
+    return mix((sums[end] - sums[begin]) * _powers(pow(_BASE, -1, 1 << 64), table)[begin])
+
+
+def string_hashes(data: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """For each size, hashes of the strings of that size from every byte on."""
+    begins = [np.arange(max(len(data) - n + 1, 0)) for n in sizes]
+    return [_spans(data, at, at + n) for at, n in zip(begins, sizes)]
 
 
 def _slide(pick, x: np.ndarray, width: int) -> np.ndarray:
@@ -64,11 +72,12 @@ def _slide(pick, x: np.ndarray, width: int) -> np.ndarray:
     return pick(x[:len(x) - (width - size)], x[width - size:]) if size < width else x
 
 
-def find_anchors(block: Block, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position in its text and hash of the least 64-byte string of each string of ``least`` bytes."""
+def find_anchors(block: Block, least: int) -> tuple[np.ndarray, ...]:
+    """Row, position in its text and hash of the least 64-byte string of each string of
+    ``least`` bytes, and a hash of the window around it."""
     n, width = len(block.data), least - ANCHOR + 1
     if n < least:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     key, = string_hashes(block.data, (ANCHOR,))
     end = np.repeat(block.offsets[1:], np.diff(block.offsets))
     begins = np.arange(n - least + 1)
@@ -76,7 +85,10 @@ def find_anchors(block: Block, least: int) -> tuple[np.ndarray, np.ndarray, np.n
     none = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(_slide(np.maximum, np.concatenate([none, lowest, none]), width) == key)
     row = np.searchsorted(block.offsets, at, side="right") - 1
-    return row, at - block.offsets[row], key[at]
+    begin = np.maximum(at - least + ANCHOR, block.offsets[row])
+    stop = np.minimum(at + least, block.offsets[row + 1])
+    around = _spans(block.data, begin, stop) + (at - begin).astype(np.uint64) * np.uint64(_BASE)
+    return row, at - block.offsets[row], key[at], mix(around + (stop - at).astype(np.uint64))
 
 
 def repeated_suffixes(windows: np.ndarray, first: np.ndarray, end: np.ndarray, least: int) -> np.ndarray:
@@ -116,24 +128,30 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _match_windows(least: int):
-    """Batches of windows, those of an anchor together, to begins of repeated strings: ``key, first, last``."""
+    """Batches of different windows, those of an anchor together, to the begins of repeated strings in them:
+    ``anchor, around, first, last``, counted from the anchor."""
     width = 2 * least - ANCHOR
 
     def solve(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
-        key, at, left = (table.column(c).to_numpy() for c in ("key", "pos", "left"))
+        left, alike = table.column("left").to_numpy(), table.column("alike").to_numpy()
         texts = table.column("window").to_pylist()
         windows = np.zeros((len(texts), width), np.uint8)
         for k, text in enumerate(texts):
             begin = least - ANCHOR - left[k]
             windows[k, begin:begin + len(text)] = np.frombuffer(text, np.uint8)
         first = least - ANCHOR - left
-        found = repeated_suffixes(np.ascontiguousarray(windows.T), first, first + np.array(list(map(len, texts))), least)
-        begin, end = _runs(np.pad(found.T, ((0, 0), (0, 1))).ravel())
+        end = first + np.array(list(map(len, texts)))
+        found = repeated_suffixes(np.ascontiguousarray(windows.T), first, end, least).T
+        # All strings of a window that is there twice are repeated.
+        column = np.arange(width)
+        found |= (alike > 1)[:, None] & (column >= first[:, None]) & (column <= end[:, None] - least)
+        begin, stop = _runs(np.pad(found, ((0, 0), (0, 1))).ravel())
         which = begin // (width + 1)
-        shift = at[which] - (least - ANCHOR) - which * (width + 1)
-        return pa.RecordBatch.from_arrays([pa.array(key[which]), pa.array(begin + shift), pa.array(end - 1 + shift)],
-                                          ["key", "first", "last"])
+        shift = which * (width + 1) + least - ANCHOR
+        return pa.RecordBatch.from_arrays(
+            [table.column(c).combine_chunks().take(pa.array(which)) for c in ("anchor", "around")]
+            + [pa.array(begin - shift), pa.array(stop - 1 - shift)], ["anchor", "around", "first", "last"])
 
     def run(batches):
         held, size = [], 0
@@ -158,7 +176,7 @@ def _match_windows(least: int):
     return run
 
 
-def repeated_passages(docs: DataFrame, least: int = 400, largest_collection: int = 10000,
+def repeated_passages(docs: DataFrame, least: int = 400, largest_collection: int = LARGEST_COLLECTION,
                       work_dir: str | None = None) -> DataFrame:
     """``key, n_removed, n_spans, kept_sha256, kept`` for each text with a repeated string.
 
@@ -176,57 +194,60 @@ def repeated_passages(docs: DataFrame, least: int = 400, largest_collection: int
 
     def anchors(batch: pa.RecordBatch):
         for block in text_blocks(batch.column("text")):
-            row, at, key = find_anchors(block, least)
+            row, at, key, around = find_anchors(block, least)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").slice(block.first, block.rows).take(pa.array(row)),
-                 pa.array(at.astype(np.int32)), pa.array(key.view(np.int64))], ["key", "pos", "anchor"])
-
-    places = texts.mapInArrow(map_batches(anchors), "key long, pos int, anchor long")
-    places = (places.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("times > 1")
-              .groupBy("key").agg(F.collect_set(F.struct("pos", "anchor", "times")).alias("places")))
+                [batch.column("key").slice(block.first, block.rows).take(pa.array(row)), pa.array(at.astype(np.int32)),
+                 pa.array(key.view(np.int64)), pa.array(around.view(np.int64))], ["key", "pos", "anchor", "around"])
+
+    same, alike = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
+    places = saved("places", texts.mapInArrow(map_batches(anchors), "key long, pos int, anchor long, around long")
+                   .withColumn("kind", F.dense_rank().over(same.orderBy("around")))
+                   .withColumn("alike", F.count(F.lit(1)).over(alike))
+                   .withColumn("one", F.row_number().over(alike.orderBy("key", "pos")) == 1)
+                   .withColumn("times", F.count(F.lit(1)).over(same)).withColumn("kinds", F.max("kind").over(same))
+                   .where("times > 1").drop("kind", "times"))
+    # Each different window is taken from one text.
+    source = F.when(F.col("one"), F.struct("pos", "anchor", "around", "alike", "kinds"))
+    by_text = places.groupBy("key").agg(F.collect_list(source).alias("places"))
     # One row for each different text with a repeated anchor; copies are read once.
-    found = saved("texts", texts.join(places, "key").groupBy("key").agg(
+    found = saved("texts", texts.join(by_text, "key").groupBy("key").agg(
         F.first("text").alias("text"), F.first("places").alias("places"), F.count(F.lit(1)).alias("copies")))
 
     def windows(batch: pa.RecordBatch):
         for first in range(0, batch.num_rows, 64):
             part, rows = batch.slice(first, 64), []
-            for key, text, places in zip(*(part.column(c).to_pylist() for c in ("key", "text", "places"))):
+            for text, places in zip(*(part.column(c).to_pylist() for c in ("text", "places"))):
                 data = text.encode()
                 for p in places:
-                    if p["times"] <= largest_collection:
-                        begin = max(p["pos"] - least + ANCHOR, 0)
-                        rows.append((p["anchor"], key, p["pos"], p["pos"] - begin, data[begin:p["pos"] + least]))
+                    begin = max(p["pos"] - least + ANCHOR, 0)
+                    rows.append((p["anchor"], p["around"], p["alike"], p["kinds"], p["pos"] - begin,
+                                 data[begin:p["pos"] + least]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["anchor", "key", "pos", "left", "window"])
+                    [pa.array(c, pa.binary() if k == 5 else pa.int64()) for k, c in enumerate(zip(*rows))],
+                    ["anchor", "around", "alike", "kinds", "left", "window"])
 
-    lined_up = found.select("key", "text", "places").mapInArrow(
-        map_batches(windows), "anchor long, key long, pos long, left long, window binary")
+    lined_up = found.where(F.size("places") > 0).select("text", "places").mapInArrow(
+        map_batches(windows), "anchor long, around long, alike long, kinds long, left long, window binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    begins = lined_up.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
-        _match_windows(least), "key long, first long, last long")
+    matched = lined_up.where(F.col("kinds") <= largest_collection).repartition(parts, "anchor").sortWithinPartitions(
+        "anchor").mapInArrow(_match_windows(least), "anchor long, around long, first long, last long")
 
     def strings(batch: pa.RecordBatch):
-        for key, text, places in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "places"))):
-            data = np.frombuffer(text.encode(), np.uint8)
-            wanted = np.zeros(len(data) - least + 2, np.int32)
-            for p in places:
-                if p["times"] > largest_collection:
-                    wanted[max(p["pos"] - least + ANCHOR, 0)] += 1
-                    wanted[min(p["pos"] + 1, len(wanted) - 1)] -= 1
-            at = np.flatnonzero(np.cumsum(wanted[:-1]))
-            if len(at):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(string_hashes(data, (least,))[0][at].view(np.int64)), pa.array(np.full(len(at), key)),
-                     pa.array(at)], ["string", "key", "first"])
-
-    common = found.where(F.exists("places", lambda p: p["times"] > largest_collection))
-    counted = common.select("key", "text", "places").mapInArrow(map_batches(strings), "string long, key long, first long")
-    twice = counted.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    begins = begins.unionByName(counted.join(twice, "string").select("key", "first", F.col("first").alias("last")))
-    spans = begins.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        for anchor, around, alike, left, window in zip(
+                *(batch.column(c).to_pylist() for c in ("anchor", "around", "alike", "left", "window"))):
+            string = string_hashes(np.frombuffer(window, np.uint8), (least,))[0].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(string), *(pa.array(np.full(len(string), v)) for v in (anchor, around, alike)),
+                 pa.array(np.arange(len(string)) - left)], ["string", "anchor", "around", "alike", "first"])
+
+    counted = (lined_up.where(F.col("kinds") > largest_collection)
+               .mapInArrow(map_batches(strings), "string long, anchor long, around long, alike long, first long")
+               .withColumn("n", F.sum("alike").over(Window.partitionBy("string"))).where("n > 1")
+               .select("anchor", "around", "first", F.col("first").alias("last")))
+    spans = (places.join(matched.unionByName(counted), ["anchor", "around"])
+             .select("key", F.struct((F.col("pos") + F.col("first")).alias("first"), (F.col("pos") + F.col("last")).alias("last"))
+                     .alias("span")).groupBy("key").agg(F.collect_set("span").alias("spans")))
 
     def cut(batch: pa.RecordBatch):
         rows = []
