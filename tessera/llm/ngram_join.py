@@ -58,15 +58,18 @@ def _sets(column: pa.Array, words_each: int):
 def widespread_shingles(docs: DataFrame, words_each: int, rarest: float = 0.002) -> np.ndarray:
     """How many doublings above the share ``rarest`` of documents each hash bucket of shingles lies.
 
-    Shingles are counted over all documents. The level only sets the order of
-    shingles, and any order gives right results.
+    Shingles are counted over all documents, but a task reports only buckets
+    in at least half that share of its own, so a count may fall short by half
+    of the least that matters. The level only sets the order of shingles, and
+    any order gives right results.
     """
     def count(batches):
-        total = np.zeros(BUCKETS, np.int64)
+        total, texts = np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
+            texts += batch.num_rows
             for _, _, key in _sets(batch.column("text"), words_each):
                 total += np.bincount((key >> np.uint64(44)).astype(np.int64), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
+        seen = np.flatnonzero(total >= max(1.0, rarest * texts / 2))
         for k in range(0, len(seen), 1 << 16):
             part = seen[k:k + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["bucket", "n"])
@@ -156,15 +159,20 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, work
         most = F.least(n_a - pos_a, n_b - pos_b)
         return 100 * most >= percent * (n_a + n_b - most)
 
-    sets = saved("sets", shingle_sets(docs, words_each, percent, widespread_shingles(docs, words_each)))
+    found = shingle_sets(docs, words_each, percent, widespread_shingles(docs, words_each))
+    sets = saved("sets", found.drop("prefix"))
     # A node is named by the smallest id among the documents with its set.
-    nodes = saved("nodes", sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
+    usable = "n_shingles > 0 and doc_id is not null"
+    nodes = saved("nodes", sets.where(usable).groupBy("node").agg(F.min("doc_id").alias("id")))
     group = Window.partitionBy("shingle")
-    met = (nodes.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    parts_of = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    met = (found.where(usable).select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "shingle"))
+           .repartition(parts_of, "shingle").dropDuplicates(["shingle", "node"])
            .withColumn("others", F.count(F.lit(1)).over(group))
-           .withColumn("hub", F.min(F.struct("pos", "n", "id")).over(group)).where("others > 1").drop("others"))
-    met = saved("groups", met)
+           .withColumn("hub", F.min(F.struct("pos", "n", "node")).over(group)).where("others > 1").drop("others"))
+    met = saved("groups", met.join(nodes, "node").join(
+        nodes.select(F.col("node").alias("hub_node"), F.col("id").alias("hub_id")), F.col("hub.node") == F.col("hub_node"))
+        .select("id", "n", "pos", "shingle", F.struct("hub.pos", "hub.n", F.col("hub_id").alias("id")).alias("hub")))
     # Only what can still overlap enough with another of its group goes on; the sets of no others are needed.
     other = met.select(*(F.col(c).alias(f"other_{c}") for c in ("shingle", "id", "n", "pos")))
     met = saved("met", met.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("id") != F.col("other_id"))
@@ -190,7 +198,7 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, work
              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct())
     more = saved("more_links", linked_pairs(pairs, parts, percent))
     joined = saved("labels", connected_components(ids, links.unionByName(more), RoundStore(spark, f"{work}/steps")))
-    named = nodes.select("node", F.col("id")).join(joined, "id", "left").select(
+    named = nodes.join(joined, "id", "left").select(
         "node", F.coalesce("label", "id").alias("component_id"))
     return (sets.select("doc_id", "node", "n_shingles").join(named, "node", "left")
             .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
