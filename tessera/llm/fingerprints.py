@@ -125,16 +125,17 @@ def in_order(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds and the first id of each range: a number of rows bounded by the number of partitions.
-    ids = docs.select("doc_id", F.col("doc_id").cast("double").alias("_at"))
-    bounds = sorted(set(ids.approxQuantile("_at", [k / parts for k in range(1, parts)], 0.2 / parts)))
+    at = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan"))).alias("_at")
+    ids = docs.select("doc_id", at)
+    named = ids.where("doc_id is not null")
+    bounds = sorted(set(named.approxQuantile("_at", [k / parts for k in range(1, parts)], 0.2 / parts))) or [0.0]
     cut = Bucketizer(splits=[-float("inf"), *bounds, float("inf")], inputCol="_at", outputCol="_part",
                      handleInvalid="keep")
     around = Window.partitionBy(F.lit(0)).orderBy("_part")
     heads = cut.transform(ids).groupBy("_part").agg(F.min("doc_id").alias("_head"))
     heads = heads.select("_part", "_head", F.coalesce(
         F.lag("_part").over(around), F.max("_part").over(Window.partitionBy(F.lit(0)))).alias("_before"))
-    rows = cut.transform(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                                     F.col("doc_id").cast("double").alias("_at"))).join(F.broadcast(heads), "_part")
+    rows = cut.transform(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), at)).join(F.broadcast(heads), "_part")
     own = F.struct(F.col("_part").alias("part"), F.lit(False).alias("guest"))
     guest = F.struct(F.col("_before").alias("part"), F.lit(True).alias("guest"))
     return (rows.withColumn("_place", F.explode(F.when(F.col("doc_id").eqNullSafe(F.col("_head")), F.array(own, guest))

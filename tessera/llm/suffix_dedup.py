@@ -216,35 +216,37 @@ def repeated_passages(docs: DataFrame, least: int = 400, largest_collection: int
     def windows(batch: pa.RecordBatch):
         for first in range(0, batch.num_rows, 64):
             part, rows = batch.slice(first, 64), []
-            for text, places in zip(*(part.column(c).to_pylist() for c in ("text", "places"))):
+            for key, text, places in zip(*(part.column(c).to_pylist() for c in ("key", "text", "places"))):
                 data = text.encode()
                 for p in places:
                     begin = max(p["pos"] - least + ANCHOR, 0)
-                    rows.append((p["anchor"], p["around"], p["alike"], p["kinds"], p["pos"] - begin,
+                    rows.append((p["anchor"], p["around"], p["alike"], p["kinds"], p["pos"] - begin, key, p["pos"],
                                  data[begin:p["pos"] + least]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if k == 5 else pa.int64()) for k, c in enumerate(zip(*rows))],
-                    ["anchor", "around", "alike", "kinds", "left", "window"])
+                    [pa.array(c, pa.binary() if k == 7 else pa.int64()) for k, c in enumerate(zip(*rows))],
+                    ["anchor", "around", "alike", "kinds", "left", "key", "pos", "window"])
 
-    lined_up = found.where(F.size("places") > 0).select("text", "places").mapInArrow(
-        map_batches(windows), "anchor long, around long, alike long, kinds long, left long, window binary")
+    lined_up = found.where(F.size("places") > 0).select("key", "text", "places").mapInArrow(
+        map_batches(windows), "anchor long, around long, alike long, kinds long, left long, key long, pos long, window binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    matched = lined_up.where(F.col("kinds") <= largest_collection).repartition(parts, "anchor").sortWithinPartitions(
+    matched = lined_up.where(F.col("kinds") <= largest_collection).drop("key", "pos").repartition(parts, "anchor").sortWithinPartitions(
         "anchor").mapInArrow(_match_windows(least), "anchor long, around long, first long, last long")
 
     def strings(batch: pa.RecordBatch):
-        for anchor, around, alike, left, window in zip(
-                *(batch.column(c).to_pylist() for c in ("anchor", "around", "alike", "left", "window"))):
+        names = ("anchor", "around", "alike", "key", "pos")
+        for left, window, *same in zip(*(batch.column(c).to_pylist() for c in ("left", "window", *names))):
             string = string_hashes(np.frombuffer(window, np.uint8), (least,))[0].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(string), *(pa.array(np.full(len(string), v)) for v in (anchor, around, alike)),
-                 pa.array(np.arange(len(string)) - left)], ["string", "anchor", "around", "alike", "first"])
+                [pa.array(string), *(pa.array(np.full(len(string), v)) for v in same),
+                 pa.array(np.arange(len(string)) - left)], ["string", *names, "first"])
 
+    # Windows of one text overlap, so a string counts twice only if it begins at two places.
+    place, equal = F.struct("key", F.col("pos") + F.col("first")), Window.partitionBy("string")
     counted = (lined_up.where(F.col("kinds") > largest_collection)
-               .mapInArrow(map_batches(strings), "string long, anchor long, around long, alike long, first long")
-               .withColumn("n", F.sum("alike").over(Window.partitionBy("string"))).where("n > 1")
-               .select("anchor", "around", "first", F.col("first").alias("last")))
+               .mapInArrow(map_batches(strings), "string long, anchor long, around long, alike long, key long, pos long, first long")
+               .withColumn("twice", (F.min(place).over(equal) != F.max(place).over(equal)) | (F.max("alike").over(equal) > 1))
+               .where("twice").select("anchor", "around", "first", F.col("first").alias("last")))
     spans = (places.join(matched.unionByName(counted), ["anchor", "around"])
              .select("key", F.struct((F.col("pos") + F.col("first")).alias("first"), (F.col("pos") + F.col("last")).alias("last"))
                      .alias("span")).groupBy("key").agg(F.collect_set("span").alias("spans")))
