@@ -49,16 +49,14 @@ def field(parts: Column, k: int) -> Column:
 def truncated_mean(total: Column, count: Column, digits: int = 1) -> Column:
     """Mean of integers truncated toward zero at ``digits`` decimals, exactly.
 
-    Uses integral division of 64-bit integers, so ``23/20`` at two digits is
-    1.15 and ``-5/3`` at one digit is -1.6.
+    The whole part and the remainder are divided as 64-bit integers, so only
+    the remainder is scaled and no sum is too large. ``23/20`` at two digits
+    is 1.15 and ``-5/3`` at one digit is -1.6.
     """
-    scale = 10 ** digits
-    num = total.cast("bigint") * F.lit(scale)
-    den = count.cast("bigint")
-    # (num - num % den) is an exact multiple of den; % keeps the dividend's
-    # sign, so the quotient is truncated toward zero.
-    quotient = ((num - num % den) / den).cast("bigint")
-    return quotient.cast("double") / F.lit(float(scale))
+    scale = F.lit(10 ** digits)
+    num, den = total.cast("bigint"), count.cast("bigint")
+    whole, part = F.call_function("div", num, den), F.call_function("div", num % den * scale, den)
+    return (whole.cast("decimal(20,0)") * scale + part).cast("double") / scale.cast("double")
 
 
 def floored_mean(mean: Column, digits: int = 1) -> Column:
@@ -68,9 +66,16 @@ def floored_mean(mean: Column, digits: int = 1) -> Column:
 
 
 def text_cut_after_first_decimal(number_text: Column) -> Column:
-    """Cut a number's text right after the first digit after the point."""
-    dot = F.instr(number_text, ".")
-    return F.when(dot > 0, F.substring(number_text, F.lit(1), dot + 1)).otherwise(number_text)
+    """Cut a number's text right after the first digit after the point.
+
+    Texts with an exponent are written out first, so ``5.0E-4`` gives ``0.0``.
+    """
+    number = number_text.cast("double")
+    plain = (F.when(~number_text.contains("E"), number_text)
+             .when(F.abs(number) < 1, F.when(number < 0, "-0.0").otherwise("0.0"))
+             .otherwise(number_text.cast("decimal(38,10)").cast("string")))
+    dot = F.instr(plain, ".")
+    return F.when(dot > 0, F.substring(plain, F.lit(1), dot + 1)).otherwise(plain)
 
 
 def is_half_star(rating: Column) -> Column:

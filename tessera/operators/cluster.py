@@ -139,4 +139,6 @@ def kmeans(points: DataFrame, centroids: DataFrame, rounds: int | None = 10,
         history.append(moved)
         settled = rounds is None and prev is not None and changed == 0
     pts.unpersist()
+    if rounds is None and not settled:
+        raise RuntimeError(f"assignments did not settle within {max_rounds} rounds")
     return history[-1], counts, k

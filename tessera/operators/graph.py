@@ -251,6 +251,8 @@ def hop_counts(sources: DataFrame, edges: DataFrame, store: RoundStore,
                    .join(visited, "id", "left_anti"))
         k += 1
         frontier = store.save(k, reached)
+    else:
+        raise RuntimeError(f"hop_counts did not settle within {max_rounds} rounds")
     e.unpersist()
     rounds = store.spark.read.parquet(store.path)
     return rounds.select("id", F.col("round").cast("int").alias("hops"))
@@ -302,6 +304,8 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, store: Ro
             "fresh")
         k += 1
         state = store.save(k, nxt)
+    else:
+        raise RuntimeError(f"shortest_paths did not settle within {max_rounds} rounds")
     e.unpersist()
     return (vertices.select("id").join(state.select("id", "distance", "predecessor"), "id", "left"))
 
@@ -377,6 +381,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping:
         change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
     ew.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -1,8 +1,6 @@
 """Equi-joins of a large table with a small one.
 
-The small side is broadcast only after its row count is checked; above the
-limit the join is left to Spark's planner (sort-merge or shuffled hash, with
-adaptive skew splitting), so the plan never assumes a size it has not seen.
+Which side is broadcast, if any, is left to Spark, which knows their sizes.
 """
 
 from __future__ import annotations
@@ -10,30 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when it has at most
-    ``max_rows`` rows."""
-    fits = small.limit(max_rows + 1).count() <= max_rows
-    return big.join(F.broadcast(small) if fits else small, on, how)
-
 
 def text_key_join(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Employees with their department name; keys compared as exact text, so
     ``01``, `` 1`` and ``1`` differ and null matches nothing."""
     d = departments.select("dname", F.col("dno").alias("_dno")).where(F.col("_dno").isNotNull())
     e = employees.where(F.col("dno").isNotNull())
-    return (join_small(e, d, e["dno"] == d["_dno"])
+    return (e.join(d, e["dno"] == d["_dno"])
             .select("ename", "dname", "address"))
 
 
 def unmatched(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Employee rows whose key is null or names no department."""
     d = departments.select(F.col("dno").alias("_dno")).where(F.col("_dno").isNotNull()).distinct()
-    return (join_small(employees, d, employees["dno"] == d["_dno"], "left_anti")
+    return (employees.join(d, employees["dno"] == d["_dno"], "left_anti")
             .select("ename", "dno", "address"))
 
 

@@ -169,14 +169,16 @@ def movie_co_rating_pairs(spark: SparkSession, tables_dir: str, min_users: int =
 def movie_rating_prediction(spark: SparkSession, tables_dir: str, holdout: float = 0.1,
                             seed: int = 7) -> DataFrame:
     """Learn user and movie effects and factors from valid ratings and predict
-    a held-out tenth, chosen by a hash of ``rating_id``. Returns
+    a held-out tenth, chosen by a hash of user and movie, so that a pair rated
+    twice is never on both sides. Returns
     ``(rating_id, user_id, movie_id, rating, prediction)`` for held-out rows."""
-    from tessera.operators.recommend import bias_factor_predict
+    from tessera.operators.recommend import best_regularisation, bias_factor_predict
     valid = valid_ratings(_feed(spark, tables_dir)).select(
         "rating_id", "user_id", "movie_id", "rating")
-    test_mask = hash_uniform("rating_id", seed) < F.lit(holdout)
+    test_mask = hash_uniform("pair", seed) < F.lit(holdout)
+    valid = valid.withColumn("pair", F.xxhash64("user_id", "movie_id"))
     train = snapshot(valid.where(~test_mask), f"{fresh_dir(spark, 'prediction')}/train")
-    return bias_factor_predict(train, valid.where(test_mask), seed=seed).select(
+    return bias_factor_predict(train, valid.where(test_mask), reg=best_regularisation(train), seed=seed).select(
         "rating_id", "user_id", "movie_id", "rating", "prediction")
 
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 
 def read_string_table(spark: SparkSession, path: str, names: list[str],
                       sep: str = ",") -> DataFrame:
     """Headerless delimited text as all-string columns, kept exactly as
-    written (no trimming, no quote handling); missing fields are null."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("quote", "\u0000").option("escape", "\u0000")
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    written (no trimming, no quote handling). Missing fields are null; the
+    last one takes the rest of the line, separators included."""
+    parts = F.split("value", re.escape(sep), len(names))
+    return spark.read.text(path).select(*(F.get(parts, k).alias(n) for k, n in enumerate(names)))
 
 
 MATRIX_TEXT_SCHEMA = "i bigint, j bigint, v double"

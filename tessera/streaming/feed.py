@@ -18,35 +18,17 @@ from tessera.session import list_children, path_exists
 FEED_SCHEMA = ("rating_id bigint, user_id bigint, movie_id bigint, rating double, "
                "rated_on date, ingested_at timestamp, source string")
 
-# How long after a rating's arrival its copies are still recognised.
-COPY_WINDOW = "7 days"
-
-
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(path))
 
 
-def without_copies(stream: DataFrame, window: str = COPY_WINDOW) -> DataFrame:
-    """Drop re-delivered copies that arrive within ``window`` of the first."""
-    return (stream.withWatermark("ingested_at", window)
-            .dropDuplicatesWithinWatermark(["rating_id"]))
-
-
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def dedup_to_table(stream: DataFrame, target: str, checkpoint: str,
-                   once: bool = True) -> StreamingQuery:
-    """Append each distinct rating once to a Parquet table. The file sink's
-    commit log makes the append exactly-once across restarts."""
-    return _run(without_copies(stream).writeStream.format("parquet").option("path", target)
-                .outputMode("append"), checkpoint, once)
-
-
 class BatchTable:
     """Per-batch outputs under ``<path>/batch=<id>``, overwritten on replay."""
 
@@ -76,6 +58,31 @@ class BatchTable:
         return self.spark.read.parquet(self.path)
 
 
+def new_ratings(batch: DataFrame, batch_id: int, seen: BatchTable, columns: list[str]) -> DataFrame:
+    """The ratings of a batch that no earlier batch held, once each, however late they or their copies are.
+
+    ``seen`` keeps ``columns`` of every rating, by batch; only ids are read
+    back. A replayed batch replaces what it wrote itself.
+    """
+    fresh = batch.dropDuplicates(["rating_id"])
+    if any(b < batch_id for b in seen.ids()):
+        fresh = fresh.join(seen.all().where(F.col("batch") < batch_id).select("rating_id"), "rating_id", "left_anti")
+    seen.write(batch_id, fresh.select(*columns))
+    return batch.dropDuplicates(["rating_id"]).join(seen.read(batch_id).select("rating_id"), "rating_id", "left_semi")
+
+
+def dedup_to_table(stream: DataFrame, target: str, checkpoint: str,
+                   once: bool = True) -> StreamingQuery:
+    """Append each distinct rating once to a Parquet table, partitioned by
+    batch. A replayed batch replaces its own part."""
+    table = BatchTable(stream.sparkSession, target)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new_ratings(batch, batch_id, table, batch.columns)
+
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, once)
+
+
 def histogram_stream(stream: DataFrame, state_dir: str, out_dir: str, checkpoint: str,
                      once: bool = True) -> StreamingQuery:
     """Keep per-user sums and counts of valid ratings as a table, and publish
@@ -86,9 +93,10 @@ def histogram_stream(stream: DataFrame, state_dir: str, out_dir: str, checkpoint
     """
     spark = stream.sparkSession
     state, published = BatchTable(spark, state_dir), BatchTable(spark, out_dir)
+    seen = BatchTable(spark, f"{state_dir}-seen")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(is_half_star(F.col("rating")))
+        ok = new_ratings(batch, batch_id, seen, ["rating_id"]).where(is_half_star(F.col("rating")))
         sums = ok.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.round(F.col("rating") * 2).cast("bigint")).alias("s2"))
         prev = state.latest_before(batch_id)
@@ -100,7 +108,7 @@ def histogram_stream(stream: DataFrame, state_dir: str, out_dir: str, checkpoint
                 .groupBy("bucket").agg(F.count(F.lit(1)).alias("n_users")))
         published.write(batch_id, hist)
 
-    return _run(without_copies(stream).writeStream.foreachBatch(apply), checkpoint, once)
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, once)
 
 
 def latest_ratings_stream(stream: DataFrame, target_dir: str, checkpoint: str,
@@ -126,14 +134,14 @@ def hourly_activity_stream(stream: DataFrame, parts_dir: str, checkpoint: str,
     ratings are counted per (user, hour) and saved as that batch's part; the
     running result is the sum of the parts."""
     spark = stream.sparkSession
-    parts = BatchTable(spark, parts_dir)
+    parts, seen = BatchTable(spark, parts_dir), BatchTable(spark, f"{parts_dir}-seen")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("user_id", F.window("ingested_at", "1 hour").start.alias("window_start"))
+        counts = (new_ratings(batch, batch_id, seen, ["rating_id"]).groupBy("user_id", F.window("ingested_at", "1 hour").start.alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("n_ratings")))
         parts.write(batch_id, counts)
 
-    return _run(without_copies(stream).writeStream.foreachBatch(apply), checkpoint, once)
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, once)
 
 
 def hourly_activity(parts_dir: str, spark: SparkSession) -> DataFrame:
@@ -149,8 +157,8 @@ def daily_counts_stream(stream: DataFrame, target: str, checkpoint: str, latenes
             .withColumn("event_time", F.col("rated_on").cast("timestamp"))
             .withWatermark("event_time", lateness)
             .dropDuplicates(["rating_id", "event_time"]))
-    days = (rows.groupBy(F.window("event_time", "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n_ratings"))
-            .select(F.col("w.start").cast("date").alias("rated_on"), "n_ratings"))
+    # Days are grouped by their own midnight, which a window of UTC days would miss elsewhere.
+    days = (rows.groupBy("event_time").agg(F.count(F.lit(1)).alias("n_ratings"))
+            .select(F.col("event_time").cast("date").alias("rated_on"), "n_ratings"))
     return _run(days.writeStream.format("parquet").option("path", target).outputMode("append"),
                 checkpoint, once)
