@@ -117,7 +117,7 @@ def build_lattice(vocabulary: Vocabulary, texts: list[str]) -> tuple[Lattice, li
     sizes = np.fromiter(map(len, start), np.int64, len(start))
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(base)  # characters to the segment's end
     longest = len(vocabulary.by_length)
-    score, piece = np.full((base, longest), -np.inf, order="F"), np.zeros((base, longest), np.int64, order="F")
+    score, piece = np.full((base, longest), -np.inf, np.float32, "F"), np.zeros((base, longest), np.int32, "F")
     key = np.zeros(base, np.uint64)
     for k, (keys, ids, scores) in enumerate(vocabulary.by_length):
         key = key[:base - k] * STEP + points[k:] + np.uint64(1)
@@ -144,8 +144,8 @@ def build_lattice(vocabulary: Vocabulary, texts: list[str]) -> tuple[Lattice, li
         total[some] = most + np.log(np.exp(after - most[:, None]).sum(1))
         score[some, :reach] = after - total[some, None]
     node, k = np.nonzero(np.isfinite(score))
-    share = np.minimum(score[node, k], 0)
-    upto = np.cumsum(np.exp(score), axis=1)[node, k]
+    share = np.minimum(score[node, k], 0).astype(float)
+    upto = np.minimum(np.cumsum(np.exp(score), axis=1)[node, k].astype(float), 1.0)
     upto[np.append(node[1:] != node[:-1], True)[:len(node)]] = 1.0
     chosen = piece[node, k]
     count, ids = np.ones(len(chosen), np.int64), chosen
@@ -242,7 +242,7 @@ def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, seed: in
             keys = batch.column("doc_id").to_pylist()
             while first < len(texts):
                 last, size = first, 0
-                while last < len(texts) and (last == first or size + len(texts[last]) <= 1_000_000):
+                while last < len(texts) and (last == first or size + len(texts[last]) <= 400_000):
                     size += len(texts[last])
                     last += 1
                 yield encode(batch.column("doc_id"), keys, texts, first, last)
