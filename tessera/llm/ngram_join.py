@@ -17,6 +17,9 @@ different texts:
   and most are linked by it.
 * Then only pairs that those links have not connected already are compared.
 
+Sets are fetched and counted only for pairs that a small bitmap of each set
+does not rule out; it never rules out a link.
+
 The result is the connected components of all links. Texts without words have
 an empty set and are linked with nothing; rows without an id take no part.
 """
@@ -25,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import find_words, map_batches, mix, shingles, text_blocks
@@ -83,30 +86,58 @@ def widespread_shingles(docs: DataFrame, words_each: int, rarest: float = 0.002)
 
 
 def shingle_sets(docs: DataFrame, words_each: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """``doc_id, node, n_shingles, prefix``: the set's hash and size, and its first shingles in the global order."""
+    """``doc_id, node, n_shingles, prefix, odd``: the set's hash and size, and its first shingles in the global order.
+
+    ``odd`` is a bitmap with at least one bit a shingle, a power of two and 64 or more in
+    all; each bit tells whether an odd number of shingles falls on it.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batch: pa.RecordBatch):
         for block, row, key in _sets(batch.column("text"), words_each):
             n = np.bincount(row, minlength=block.rows)[:block.rows]
-            rank = levels[(key >> np.uint64(44)).astype(np.int64)] << np.uint64(58) | mix(key) >> np.uint64(6)
+            mixed = mix(key)
+            width = 1 << np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64)
+            begin = np.concatenate([[0], np.cumsum(width)])
+            odd = np.zeros(begin[-1], np.uint8)
+            np.add.at(odd, begin[row] + (mixed & (width[row] - 1).astype(np.uint64)).astype(np.int64), 1)
+            odd = np.packbits(odd & 1).view(np.int64)
+            rank = levels[(key >> np.uint64(44)).astype(np.int64)] << np.uint64(58) | mixed >> np.uint64(6)
             rank = rank[np.lexsort((rank, row))]
             heads = np.concatenate([[0], np.cumsum(n)])
             node = np.zeros(block.rows, np.uint64)
             full = np.flatnonzero(n)
             if len(full):
-                node[full] = mix(np.add.reduceat(mix(key), heads[full]) + n[full].astype(np.uint64))
+                node[full] = mix(np.add.reduceat(mixed, heads[full]) + n[full].astype(np.uint64))
             size = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
             first = np.arange(len(row)) - np.repeat(heads[:-1], n) < np.repeat(size, n)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(block.first, block.rows), pa.array(node.view(np.int64)),
                  pa.array(n.astype(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)),
-                                          pa.array(rank[first].view(np.int64)))],
-                ["doc_id", "node", "n_shingles", "prefix"])
+                                          pa.array(rank[first].view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array((begin // 64).astype(np.int32)), pa.array(odd))],
+                ["doc_id", "node", "n_shingles", "prefix", "odd"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        map_batches(run), f"doc_id {kind}, node long, n_shingles long, prefix array<long>")
+        map_batches(run), f"doc_id {kind}, node long, n_shingles long, prefix array<long>, odd array<long>")
+
+
+def fewest_apart(a: Column, b: Column) -> Column:
+    """At least how many shingles only one of two sets has, by their odd bits: one for each bit that differs.
+
+    The halves of a bitmap combine to the one of half the width. Sets whose
+    widths are further apart than that are not compared; the answer is 0.
+    """
+    def halved(bits: Column) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        return F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+    def count(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, bits: n + bits)
+
+    return (F.when(F.size(a) == F.size(b), count(a, b)).when(F.size(a) == 2 * F.size(b), count(halved(a), b))
+            .when(2 * F.size(a) == F.size(b), count(a, halved(b))).otherwise(0))
 
 
 def fragments(docs: DataFrame, words_each: int) -> DataFrame:
@@ -159,49 +190,53 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80, work
         most = F.least(n_a - pos_a, n_b - pos_b)
         return 100 * most >= percent * (n_a + n_b - most)
 
-    found = shingle_sets(docs, words_each, percent, widespread_shingles(docs, words_each))
-    sets = saved("sets", found.drop("prefix"))
-    # A node is named by the smallest id among the documents with its set.
-    usable = "n_shingles > 0 and doc_id is not null"
-    nodes = saved("nodes", sets.where(usable).groupBy("node").agg(F.min("doc_id").alias("id")))
+    def links_among(name: str, pairs: DataFrame) -> DataFrame:
+        """The links among ``pairs(a, b, n_a, n_b)`` of nodes, as ids. Sets are fetched only where the odd bits allow one."""
+        a, b = (nodes.select(F.col("node").alias(end), F.col("id").alias(f"id_{end}"), F.col("odd").alias(f"odd_{end}"))
+                for end in "ab")
+        both = F.col("n_a") + F.col("n_b")
+        apart = fewest_apart(F.col("odd_a"), F.col("odd_b"))
+        near = saved(f"{name}_pairs", pairs.join(a, "a").join(b, "b").where(100 * (both - apart) >= percent * (both + apart))
+                     .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b"))
+        ids = saved(f"{name}_ids", near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        parts = saved(f"{name}_parts", fragments(docs.join(ids, "doc_id", "left_semi"), words_each))
+        return saved(f"{name}_links", linked_pairs(near, parts, percent))
+
+    def labelled(name: str, links: DataFrame) -> DataFrame:
+        """``node, label``: the smallest id that links lead to from each node."""
+        ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        labels = connected_components(ids, links, RoundStore(spark, f"{work}/{name}_steps"))
+        return saved(name, nodes.select("node", "id").join(labels, "id", "left")
+                     .select("node", F.coalesce("label", "id").alias("label")))
+
+    sets = saved("sets", shingle_sets(docs, words_each, percent, widespread_shingles(docs, words_each))
+                 .withColumn("row", F.monotonically_increasing_id()))
+    # A node is named by the smallest id among the documents with its set, and one row stands for all.
+    nodes = saved("nodes", sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("id"), F.min("row").alias("row"), F.first("odd").alias("odd")))
     group = Window.partitionBy("shingle")
-    parts_of = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    met = (found.where(usable).select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "shingle"))
-           .repartition(parts_of, "shingle").dropDuplicates(["shingle", "node"])
-           .withColumn("others", F.count(F.lit(1)).over(group))
-           .withColumn("hub", F.min(F.struct("pos", "n", "node")).over(group)).where("others > 1").drop("others"))
-    met = saved("groups", met.join(nodes, "node").join(
-        nodes.select(F.col("node").alias("hub_node"), F.col("id").alias("hub_id")), F.col("hub.node") == F.col("hub_node"))
-        .select("id", "n", "pos", "shingle", F.struct("hub.pos", "hub.n", F.col("hub_id").alias("id")).alias("hub")))
-    # Only what can still overlap enough with another of its group goes on; the sets of no others are needed.
-    other = met.select(*(F.col(c).alias(f"other_{c}") for c in ("shingle", "id", "n", "pos")))
-    met = saved("met", met.join(other, (F.col("shingle") == F.col("other_shingle")) & (F.col("id") != F.col("other_id"))
-                                & may_reach(F.col("n"), F.col("pos"), F.col("other_n"), F.col("other_pos")), "left_semi"))
-    hub = (met.where((F.col("hub.id") != F.col("id"))
+    met = saved("met", sets.select("row", "node", F.col("n_shingles").alias("n"), "prefix").join(nodes.select("row"), "row", "left_semi")
+                .select("node", "n", F.posexplode("prefix").alias("pos", "shingle"))
+                .withColumn("others", F.count(F.lit(1)).over(group))
+                .withColumn("hub", F.min(F.struct("pos", "n", "node")).over(group)).where("others > 1").drop("others"))
+    hub = (met.where((F.col("hub.node") != F.col("node"))
                      & may_reach(F.col("n"), F.col("pos"), F.col("hub.n"), F.col("hub.pos")))
-           .groupBy("id", "n", "hub.id", "hub.n").agg(F.count(F.lit(1)).alias("times")).toDF("a", "n_a", "b", "n_b", "times")
+           .groupBy("node", "n", "hub.node", "hub.n").agg(F.count(F.lit(1)).alias("times")).toDF("a", "n_a", "b", "n_b", "times")
            .groupBy("a", "n_a").agg(F.max(F.struct("times", "b", "n_b")).alias("h"))
            .select("a", "h.b", "n_a", "h.n_b"))
-    active = met.select(F.col("id").alias("doc_id")).distinct()
-    parts = saved("parts", fragments(docs.join(active, "doc_id", "left_semi"), words_each))
-    links = saved("hub_links", linked_pairs(hub, parts, percent))
-    ids = active.withColumnRenamed("doc_id", "id")
-    labels = saved("hub_labels", connected_components(ids, links, RoundStore(spark, f"{work}/hub_steps")))
+    links = links_among("hub", hub)
     # Whatever meets in a group and is not connected yet.
-    seen = met.select("id", "n", "pos", "shingle").join(labels, "id")
+    seen = met.drop("hub").join(labelled("hub_labels", links), "node")
     open_groups = (seen.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                    .where("low < high").select("shingle"))
     seen = saved("open", seen.join(open_groups, "shingle", "left_semi"))
-    a, b = (seen.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "n", "pos", "label"))) for end in "ab")
-    pairs = (a.join(b, "shingle").where((F.col("id_a") < F.col("id_b")) & (F.col("label_a") != F.col("label_b"))
+    a, b = (seen.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "n", "pos", "label"))) for end in "ab")
+    pairs = (a.join(b, "shingle").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
                                         & may_reach(F.col("n_a"), F.col("pos_a"), F.col("n_b"), F.col("pos_b")))
-             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct())
-    more = saved("more_links", linked_pairs(pairs, parts, percent))
-    joined = saved("labels", connected_components(ids, links.unionByName(more), RoundStore(spark, f"{work}/steps")))
-    named = nodes.join(joined, "id", "left").select(
-        "node", F.coalesce("label", "id").alias("component_id"))
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").distinct())
+    named = labelled("labels", links.unionByName(links_among("more", pairs)))
     return (sets.select("doc_id", "node", "n_shingles").join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
+            .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("label"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 

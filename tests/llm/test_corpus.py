@@ -46,6 +46,8 @@ def test_near_copies_match_brute_force(spark):
             for _ in range(copy % 4):
                 mine[r.randrange(60)] = f"x{r.randrange(9)}"
             texts.append(" ".join(mine))
+    # Bitmaps double in width at 128 shingles.
+    texts += [" ".join(prose(50, 150).split()[:n]) for n in (127, 131, 132, 150)]
     texts += ["a b", "A  B", "", None, "a b c d"]
     sets = []
     for t in texts:
