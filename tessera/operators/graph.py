@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def iterate_vertices(vertices: DataFrame, edges: DataFrame,
                      merge: Callable[[Column], Column],
                      update: Callable[[Column, Column], Column], attr: str,
                      store: RoundStore, max_rounds: int = 100_000) -> DataFrame:
-    """Repeat message rounds until no message is sent (or ``max_rounds``).
+    """Repeat message rounds until no message is sent; an error if ``max_rounds`` do not suffice.
 
     Each round runs ``aggregate_messages`` over the current vertices; a
     vertex that receives ``msg`` sets ``attr`` to ``update(attr, msg)``,
@@ -122,18 +123,16 @@ def iterate_vertices(vertices: DataFrame, edges: DataFrame,
         current, k = store.save(0, vertices), 0
     else:
         current, k = store.load(done), done
-    cols = vertices.columns
-    while k < max_rounds:
-        msgs = aggregate_messages(current, edges, send, merge)
-        if msgs.limit(1).count() == 0:
-            break
-        joined = current.join(msgs, "id", "left")
-        new_attr = F.when(F.col("msg").isNotNull(), update(F.col(attr), F.col("msg"))) \
-            .otherwise(F.col(attr))
+    while "_reached" not in current.columns or current.where("_reached").limit(1).count():
+        if k >= max_rounds:
+            raise RuntimeError(f"messages were still sent after {max_rounds} rounds")
+        vertex = current.select(*vertices.columns)
+        reached = F.col("msg").isNotNull()
+        new_attr = F.when(reached, update(F.col(attr), F.col("msg"))).otherwise(F.col(attr))
         k += 1
-        current = store.save(k, joined.select(*[new_attr.alias(c) if c == attr else F.col(c)
-                                                 for c in cols]))
-    return current
+        current = store.save(k, vertex.join(aggregate_messages(vertex, edges, send, merge), "id", "left").select(
+            *[new_attr.alias(c) if c == attr else F.col(c) for c in vertices.columns], reached.alias("_reached")))
+    return current.select(*vertices.columns)
 
 
 # ----------------------------------------------------- one-hop label rounds
@@ -312,29 +311,60 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, store: Ro
 
 # ------------------------------------------------------------------ pagerank
 
+def _trail(ranks: DataFrame) -> list[str]:
+    """The columns ``rank_0, rank_1, ...``: each vertex's rank after every round since the last save."""
+    return [c for c in ranks.columns if c.startswith("rank_")]
+
+
 def _rank_round(ranks: DataFrame, ew: DataFrame, teleport: float, damping: float) -> DataFrame:
-    """One round of ``p' = teleport + damping * A p`` over ``ranks(id, deg,
-    rank)``. Each vertex row meets its out-edges (co-partitioned on the
-    vertex id, so the edges are not shuffled) and emits one message per edge
-    plus a row carrying its own degree and previous rank, so the previous
-    ranks are read once and an unrolled chain of rounds stays linear in
-    size. Returns ``(id, deg, rank, _old)``."""
+    """Add one round of ``p' = teleport + damping * A p`` to ``ranks(id, deg, rank_0, ...)``.
+
+    Each vertex row meets its out-edges (co-partitioned on the vertex id, so
+    the edges are not shuffled) and emits one message per edge plus a row that
+    carries its own columns on, so an unrolled chain of rounds stays linear in
+    size."""
+    carried = ["deg", *_trail(ranks)]
+    types = dict(ranks.dtypes)
     joined = ranks.join(ew, ranks["id"] == ew["src"], "left")
     parts = F.array(
-        F.struct(F.col("id").alias("to"), F.lit(0.0).alias("c"),
-                 F.col("rank").alias("old"), F.col("deg").alias("deg")),
-        F.struct(F.col("dst").alias("to"), (F.col("rank") * F.col("w")).alias("c"),
-                 F.lit(None).cast("double").alias("old"), F.lit(None).cast("bigint").alias("deg")))
+        F.struct(F.col("id").alias("to"), F.lit(0.0).alias("share"), *carried),
+        F.struct(F.col("dst").alias("to"), (F.col(carried[-1]) * F.col("w")).alias("share"),
+                 *[F.lit(None).cast(types[c]).alias(c) for c in carried]))
+    following = F.lit(teleport) + F.lit(damping) * F.sum("share")
     return (joined.select(F.explode(parts).alias("m")).select("m.*")
             .where(F.col("to").isNotNull())
             .groupBy(F.col("to").alias("id"))
-            .agg(F.max("deg").alias("deg"), F.sum("c").alias("c"), F.max("old").alias("_old"))
-            .select("id", "deg", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("rank"),
-                    "_old"))
+            .agg(*[F.max(c).alias(c) for c in carried], following.alias(f"rank_{len(carried) - 1}")))
+
+
+def _extrapolated(ranks: DataFrame, teleport: float) -> tuple[DataFrame, float]:
+    """The best mix of the rounds in ``ranks`` as a new ``rank_0``, and the last round's largest relative change.
+
+    Reduced rank extrapolation: of all mixes with weights that sum to 1, take
+    the one whose changes, relative to the ranks, cancel out most. One
+    aggregate gives the products of the changes, a matrix as wide as the
+    number of rounds."""
+    trail = _trail(ranks)
+    size = F.greatest(F.abs(F.col(trail[-1])), F.lit(teleport))
+    change = [(F.col(b) - F.col(a)) / size for a, b in zip(trail, trail[1:])]
+    if not change:
+        return ranks, math.inf
+    n = len(change)
+    products = [F.sum(change[i] * change[j]) for i in range(n) for j in range(i + 1)]
+    largest, *sums = ranks.agg(F.max(F.abs(change[-1])), *products).first()
+    gram = np.zeros((n, n))
+    gram[np.tril_indices(n)] = [x or 0.0 for x in sums]
+    gram += np.tril(gram, -1).T
+    # A trace of the diagonal keeps the matrix regular when the changes depend on each other.
+    gram += np.eye(n) * max(np.trace(gram) * 1e-15, 1e-300)
+    weights = np.linalg.solve(gram / gram.max(), np.ones(n))
+    weights /= weights.sum()
+    mixed = sum((F.col(c) * float(w) for c, w in zip(trail[1:], weights)), F.lit(0.0))
+    return ranks.select("id", "deg", mixed.alias("rank_0")), largest or 0.0
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping: float = 0.85,
-             tol: float = 1e-8, max_rounds: int = 1000, rounds_per_save: int = 10,
+             tol: float = 1e-8, max_rounds: int = 1000, rounds_per_save: int = 8,
              partitions: int | None = None) -> DataFrame:
     """PageRank with uniform teleport, the rank of dangling vertices spread
     evenly. ``vertices(id)``, ``edges(src, dst)``; loops and repeated edges
@@ -343,11 +373,12 @@ def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping:
     With uniform teleport and uniform spreading of dangling rank, the ranks
     are proportional to the solution of ``p = (1 - d)/N + d * A p`` in which
     dangling rank is simply dropped (``A[v, u] = 1/out(u)``). So the rounds
-    need no global sum: ``rounds_per_save`` rounds run as one Spark job, the
-    result is saved to ``store`` (cutting lineage; a stopped job resumes
-    from the last save), and the job stops once the largest relative change
-    of the last round is below ``tol`` (remaining error about ``tol * d /
-    (1 - d)``). The final ranks are ``p`` divided by its sum.
+    need no global sum: ``rounds_per_save`` rounds run as one Spark job and
+    the result is saved to ``store`` (cutting lineage; a stopped job resumes
+    from the last save). The next rounds start from an extrapolation of the
+    saved ones, which takes about a third of the rounds that plain iteration
+    does. The job stops once the largest relative change of the last round is
+    below ``tol``. The final ranks are ``p`` divided by its sum.
 
     Edges are hash-partitioned on ``src`` once and cached, so each round
     shuffles only the per-target partial sums, never the edge table.
@@ -358,34 +389,31 @@ def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping:
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     ew = (e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
           .repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK))
-    done = store.last()
-    if done is None:
+    k = store.last()
+    if k is None:
         v = (vertices.select("id").distinct()
              .join(out_deg.withColumnRenamed("src", "id"), "id", "left")
              .select("id", F.coalesce("deg", F.lit(0)).cast("bigint").alias("deg")))
-        n = v.count()
-        start = v.select("id", "deg", F.lit(1.0 / n).alias("rank"),
-                         F.lit(None).cast("double").alias("_old"))
-        ranks, k = store.save(0, start), 0
+        k, ranks = 0, store.save(0, v.withColumn("rank_0", F.lit(1.0)))
     else:
-        ranks, k = store.load(done), done
-        n = ranks.count()
-    teleport = (1.0 - damping) / n
-    while k < max_rounds:
-        current = ranks.select("id", "deg", "rank").repartition(p, "id")
-        steps = min(rounds_per_save, max_rounds - k)
-        for _ in range(steps):
+        ranks = store.load(k)
+    # Ranks are kept as multiples of 1 / N until the end.
+    teleport = 1.0 - damping
+    while True:
+        start, change = _extrapolated(ranks, teleport)
+        if change < tol:
+            break
+        if k >= max_rounds:
+            raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
+        current = start.repartition(p, "id")
+        for _ in range(rounds_per_save):
             current = _rank_round(current, ew, teleport, damping)
-        k += steps
+        k += rounds_per_save
         ranks = store.save(k, current)
-        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-        if change is None or change < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
     ew.unpersist()
-    total = ranks.agg(F.sum("rank")).first()[0]
-    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+    last = F.col(_trail(ranks)[-1])
+    total = ranks.agg(F.sum(last)).first()[0]
+    return ranks.select("id", (last / F.lit(total)).alias("rank"))
 
 
 # ------------------------------------------------------- random generation

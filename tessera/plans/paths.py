@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import (edge_triplets, endpoint_ids, lognormal_graph,
+from tessera.operators.graph import (edge_triplets, endpoint_ids, iterate_vertices, lognormal_graph,
                                      shortest_paths as sssp)
 from tessera.operators.rounds import RoundStore
 from tessera.session import fresh_dir, read_table
 from tessera.sources.text import snapshot
 
 SOURCE_VERTEX = 42
+PATH_LENGTH = "decimal(28, 10)"
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +75,28 @@ def shortest_path_tree(spark: SparkSession, tables_dir: str, source: int = SOURC
             .select(F.col("id").alias("vertex_id"), "predecessor", "distance", "edge_weight"))
 
 
+def shortest_path_hops(spark: SparkSession, tables_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
+    """Per reached vertex, the edges on its shortest path; of several as short, the one with the fewest.
+
+    A vertex program: vertices offer their neighbours a path through
+    themselves as long as it is better. Lengths are decimals, so ties are exact.
+    """
+    edges = _edges(spark, tables_dir)
+    run = fresh_dir(spark, "path_hops")
+    least = snapshot(clean_edges(edges).select("src", "dst", F.col("weight").cast(PATH_LENGTH).alias("weight")),
+                     f"{run}/edges")
+    start = F.struct(F.lit(0).cast(PATH_LENGTH).alias("length"), F.lit(0).cast("bigint").alias("hops"))
+    vertices = endpoint_ids(edges).withColumn("path", F.when(F.col("id") == source, start))
+
+    def offer(a, edge, b):
+        path = F.struct((a["path"]["length"] + edge["weight"]).cast(PATH_LENGTH).alias("length"),
+                        (a["path"]["hops"] + 1).alias("hops"))
+        return F.when(a["path"].isNotNull() & (b["path"].isNull() | (path < b["path"])), path)
+
+    found = iterate_vertices(vertices, least, offer, F.min, lambda old, new: new, "path", RoundStore(spark, f"{run}/rounds"))
+    return found.where("path is not null").select(F.col("id").alias("vertex_id"), "path.hops")
+
+
 def edge_triplets_job(spark: SparkSession, tables_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
     """Each edge row with both endpoints' initial distance (0 at the source,
     null meaning infinite elsewhere)."""

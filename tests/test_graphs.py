@@ -263,8 +263,9 @@ def test_pagerank_resumes(spark, tmp_path):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (5, 5)], "src bigint, dst bigint")
     v = spark.createDataFrame([(i,) for i in range(1, 6)], "id bigint")
     work = str(tmp_path / "pr")
-    pagerank(v, edges, RoundStore(spark, work), max_rounds=20)
-    assert RoundStore(spark, work).last() == 20
+    with pytest.raises(RuntimeError):
+        pagerank(v, edges, RoundStore(spark, work), max_rounds=2, rounds_per_save=2)
+    assert RoundStore(spark, work).last() == 2
     resumed = {r["id"]: r["rank"] for r in pagerank(v, edges, RoundStore(spark, work)).collect()}
     fresh = {r["id"]: r["rank"]
              for r in pagerank(v, edges, RoundStore(spark, str(tmp_path / "pr2"))).collect()}

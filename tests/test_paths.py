@@ -131,3 +131,22 @@ def test_graph_sql(spark, sf001):
                  "symmetric_edges", "one_round_min_label"]:
         job = getattr(g, name + "_job", None) or getattr(g, name)
         assert_same_rows(job(spark, sf001), con, getattr(g, name.upper() + "_SQL"))
+
+
+def test_hops_of_shortest_paths(spark, sf001):
+    from decimal import Decimal
+    best = {}
+    for s, d, w in pd.read_parquet(f"{sf001}/weighted_edges.parquet")[["src", "dst", "weight"]].itertuples(index=False):
+        if w >= 0:
+            best[(s, d)] = min(Decimal(repr(float(w))), best.get((s, d), Decimal("Infinity")))
+    out = defaultdict(list)
+    for (s, d), w in best.items():
+        out[s].append((d, w))
+    done, queue = {}, [(Decimal(0), 0, 42)]
+    while queue:
+        length, hops, v = heapq.heappop(queue)
+        if v not in done:
+            done[v] = hops
+            for d, w in out[v]:
+                heapq.heappush(queue, (length + w, hops + 1, d))
+    assert dict(map(tuple, p.shortest_path_hops(spark, sf001).collect())) == done
