@@ -1,12 +1,12 @@
-"""Movie pairs rated by many of the same users, without all-pairs blowup.
+"""Movie pairs rated by many of the same users.
 
-Counting common raters means, for every user, pairing up the movies they
-rated. One very active account would then emit a number of pairs quadratic
-in its history. Instead, users above a degree threshold are "heavy": they are
-few (at most ``min_users - 1``) and each gets one bit in a per-movie mask.
-Only light users emit pairs; a pair's heavy raters are the set bits shared by
-the two movies' masks. Because heavy users can add at most ``H`` to any
-pair, only pairs with at least ``min_users - H`` light raters can qualify.
+Counting common raters means pairing up the movies of every user. One very
+active account would then emit a number of pairs quadratic in its history.
+So the most active users, fewer than ``min_users``, emit no pairs: each movie
+keeps the list of those who rated it, and the lists of a pair are intersected.
+As they add at most their number to any pair, only pairs with enough other
+raters can qualify. Movies with fewer than ``min_users`` raters never qualify
+and are left out before anything is paired.
 """
 
 from __future__ import annotations
@@ -15,41 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def co_rating_pairs(user_movie: DataFrame, min_users: int = 20,
-                    light_degree: int = 300) -> DataFrame:
+def co_rating_pairs(user_movie: DataFrame, min_users: int = 20) -> DataFrame:
     """``(movie_a, movie_b, n_users)`` for pairs ``movie_a < movie_b`` rated by
     at least ``min_users`` distinct users. ``user_movie`` holds distinct
-    ``(user_id, movie_id)`` rows.
+    ``(user_id, movie_id)`` rows and is read several times, so it should be a
+    saved table.
     """
-    spark = user_movie.sparkSession
-    degree = user_movie.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
-    # Bounded action: the min_users largest degrees decide the threshold.
-    top = [r["d"] for r in degree.orderBy(F.col("d").desc()).limit(min_users).collect()]
-    threshold = max(light_degree, top[-1] if len(top) >= min_users else 0)
-    heavy = (degree.where(F.col("d") > threshold).select("user_id")
-             .orderBy("user_id").collect())
-    n_heavy = len(heavy)  # < min_users by choice of the threshold
-    heavy_ids = [r["user_id"] for r in heavy]
+    popular = (user_movie.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") >= min_users).select("movie_id"))
+    rated = user_movie.join(popular, "movie_id", "left_semi")
+    heavy = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.col("n").desc(), "user_id").limit(min_users - 1).select("user_id"))
+    heavy_ids = [r["user_id"] for r in heavy.collect()]  # fewer than min_users
 
-    light = (user_movie.join(degree.where(F.col("d") <= threshold).select("user_id"), "user_id")
-             .select("user_id", "movie_id"))
-    a = light.select("user_id", F.col("movie_id").alias("movie_a"))
-    b = light.select("user_id", F.col("movie_id").alias("movie_b"))
-    light_pairs = (a.join(b, "user_id").where(F.col("movie_a") < F.col("movie_b"))
-                   .groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_light")))
-    candidates = light_pairs.where(F.col("n_light") >= F.lit(min_users - n_heavy))
-    if n_heavy == 0:
-        return candidates.select("movie_a", "movie_b", F.col("n_light").alias("n_users"))
-
-    bit = F.lit(0).cast("bigint")
-    for idx, uid in enumerate(heavy_ids):
-        bit = F.when(F.col("user_id") == F.lit(uid), F.lit(1 << idx)).otherwise(bit)
-    masks = (user_movie.where(F.col("user_id").isin(heavy_ids))
-             .groupBy("movie_id").agg(F.bit_or(bit.cast("bigint")).alias("mask")))
-    ma = masks.select(F.col("movie_id").alias("movie_a"), F.col("mask").alias("mask_a"))
-    mb = masks.select(F.col("movie_id").alias("movie_b"), F.col("mask").alias("mask_b"))
-    scored = (candidates.join(ma, "movie_a", "left").join(mb, "movie_b", "left")
-              .withColumn("n_users", F.col("n_light") + F.coalesce(
-                  F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))), F.lit(0))))
-    return (scored.where(F.col("n_users") >= min_users)
-            .select("movie_a", "movie_b", F.col("n_users").cast("bigint").alias("n_users")))
+    others = rated.where(~F.col("user_id").isin(heavy_ids))
+    a = others.select("user_id", F.col("movie_id").alias("movie_a"))
+    b = others.select("user_id", F.col("movie_id").alias("movie_b"))
+    counted = (a.join(b, "user_id").where(F.col("movie_a") < F.col("movie_b"))
+               .groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_others"))
+               .where(F.col("n_others") >= min_users - len(heavy_ids)))
+    by_movie = (rated.where(F.col("user_id").isin(heavy_ids))
+                .groupBy("movie_id").agg(F.collect_list("user_id").alias("heavy")))
+    heavy_a, heavy_b = (by_movie.select(F.col("movie_id").alias(f"movie_{end}"), F.col("heavy").alias(f"heavy_{end}"))
+                        for end in "ab")
+    shared = F.coalesce(F.size(F.array_intersect("heavy_a", "heavy_b")), F.lit(0))
+    return (counted.join(heavy_a, "movie_a", "left").join(heavy_b, "movie_b", "left")
+            .select("movie_a", "movie_b",
+                    (F.col("n_others") + F.when(F.col("heavy_a").isNull() | F.col("heavy_b").isNull(), 0)
+                     .otherwise(shared)).alias("n_users"))
+            .where(F.col("n_users") >= min_users))

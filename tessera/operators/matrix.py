@@ -40,6 +40,19 @@ def matrix_sum(entries: DataFrame) -> DataFrame:
     return cells.select("i", "j", from_thousandths(F.col("t")).alias("v"))
 
 
+def transposed_product(entries: DataFrame) -> DataFrame:
+    """``(i, j, v)`` of the transpose of M times N: every column of M with every column of N.
+
+    Repeated coordinates are added first. Both sides meet on their row, and
+    products are summed exactly, in millionths, before the shuffle.
+    """
+    cells = summed_cells(valid_entries(entries), ["matrix"])
+    m = cells.where("matrix = 'M'").select(F.col("i").alias("row"), F.col("j").alias("i"), F.col("t").alias("t_m"))
+    n = cells.where("matrix = 'N'").select(F.col("i").alias("row"), "j", F.col("t").alias("t_n"))
+    return (m.join(n, "row").groupBy("i", "j").agg(F.sum(F.col("t_m") * F.col("t_n")).alias("t"))
+            .select("i", "j", (F.col("t") / F.lit(1e6)).alias("v")))
+
+
 def block_key(i: Column, j: Column, rows: int = BLOCK, cols: int = BLOCK) -> list[Column]:
     """Block coordinates and the row-major offset inside the block."""
     return [F.floor(i / rows).cast("bigint").alias("block_i"),

@@ -18,7 +18,7 @@ from tessera.functions import from_thousandths
 from tessera.operators.matrix import (add_blocks, block_density, block_key, block_text,
                                       blocks_in_both, duplicate_coordinates, entry_rejects,
                                       matrix_sum, row_sums, summed_cells, to_blocks,
-                                      valid_entries)
+                                      transposed_product, valid_entries)
 from tessera.session import fresh_dir, read_table
 from tessera.sources.delimited import read_matrix_text
 from tessera.sources.text import snapshot, write_records
@@ -37,6 +37,11 @@ def matrix_add(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot(matrix_sum(entries), f"{run}/sum")
 
 
+def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transpose of M times N."""
+    return transposed_product(_entries(spark, tables_dir))
+
+
 def shared_block_sum(entries: DataFrame) -> DataFrame:
     """Coordinates inside blocks that both matrices touch, summed."""
     keep = blocks_in_both(entries)
@@ -118,6 +123,11 @@ VALID_ENTRIES_SQL = """
 WITH v AS (SELECT * FROM matrix_entries WHERE i >= 0 AND j >= 0 AND v IS NOT NULL)
 """
 
+MATRIX_MULTIPLY_SQL = VALID_ENTRIES_SQL + """
+SELECT m.j AS i, n.j AS j, CAST(round(SUM(CAST(m.v AS DOUBLE) * n.v), 6) AS DOUBLE) AS v
+FROM v m JOIN v n ON m.i = n.i WHERE m.matrix = 'M' AND n.matrix = 'N' GROUP BY 1, 2
+"""
+
 MATRIX_ADD_SQL = VALID_ENTRIES_SQL + """
 SELECT i, j, SUM(CAST(round(v * 1000) AS BIGINT)) / 1000.0 AS v FROM v GROUP BY 1, 2
 """

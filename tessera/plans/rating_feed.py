@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.corating import co_rating_pairs
 from tessera.operators.feed import (VersionedTable, bernoulli_sample, distinct_ratings,
-                                    hash_uniform, latest_per_key, merge_latest, movie_stats,
+                                    hash_uniform, is_valid, latest_per_key, merge_latest, movie_stats,
                                     quarantined, ranked, user_stats, valid_ratings, validated)
 from tessera.operators.ratings import half_star_histogram
 from tessera.operators.sketches import (approx_distinct, approx_distinct_by, approx_median_by,
@@ -162,8 +162,36 @@ def ratings_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 
 def movie_co_rating_pairs(spark: SparkSession, tables_dir: str, min_users: int = 20) -> DataFrame:
     """Movie pairs with at least ``min_users`` common raters."""
-    user_movie = valid_ratings(_feed(spark, tables_dir)).select("user_id", "movie_id").distinct()
-    return co_rating_pairs(user_movie, min_users)
+    # Distinct pairs of user and movie make copies of a rating harmless.
+    user_movie = _feed(spark, tables_dir).where(is_valid()).select("user_id", "movie_id").distinct()
+    return co_rating_pairs(snapshot(user_movie, f"{fresh_dir(spark, 'co_rating')}/user_movie"), min_users)
+
+
+def user_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the change of the mean rating from their first year to their last."""
+    valid = valid_ratings(_feed(spark, tables_dir))
+    yearly = spark.sql("""
+        SELECT user_id, year(rated_on) AS year, avg(rating) AS mean FROM {valid} GROUP BY ALL""", valid=valid)
+    ends = spark.sql("""
+        SELECT user_id, min(struct(year, mean)) AS first, max(struct(year, mean)) AS last
+        FROM {yearly} GROUP BY user_id""", yearly=yearly)
+    return spark.sql("""
+        SELECT user_id, first.year AS first_year, last.year AS last_year, first.mean AS first_mean,
+               last.mean AS last_mean, last.mean - first.mean AS drift FROM {ends}""", ends=ends)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each starting month rate again, by months since the start."""
+    active = (_feed(spark, tables_dir).where(is_valid())
+              .select("user_id", F.trunc("rated_on", "month").alias("month")).distinct())
+    start = F.min("month").over(Window.partitionBy("user_id"))  # a user has one row a month
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = (active.withColumn("cohort_month", start)
+              .groupBy("cohort_month", since.cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    # All users of a cohort are active in its own month.
+    n_cohort = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("n_cohort", n_cohort)
 
 
 def movie_rating_prediction(spark: SparkSession, tables_dir: str, holdout: float = 0.1,
@@ -280,6 +308,20 @@ FROM um a JOIN um b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 20
 """
 
+USER_RATING_DRIFT_SQL = VALID_FEED_SQL + """,
+y AS (SELECT user_id, CAST(year(rated_on) AS INT) AS y, avg(rating) AS m FROM v GROUP BY 1, 2)
+SELECT user_id, min(y) AS first_year, max(y) AS last_year, arg_min(m, y) AS first_mean,
+       arg_max(m, y) AS last_mean, arg_max(m, y) - arg_min(m, y) AS drift FROM y GROUP BY 1
+"""
+
+USER_RETENTION_SQL = VALID_FEED_SQL + """,
+c AS (SELECT user_id, date_trunc('month', min(rated_on)) AS c FROM v GROUP BY 1),
+n AS (SELECT c, count(*) AS n_cohort FROM c GROUP BY 1)
+SELECT CAST(c AS DATE) AS cohort_month, CAST(date_diff('month', c, rated_on) AS INT) AS months_since,
+       count(DISTINCT user_id) AS n_active, any_value(n_cohort) AS n_cohort
+FROM v JOIN c USING (user_id) JOIN n USING (c) GROUP BY 1, 2
+"""
+
 DISTINCT_FEED_SQL = "SELECT DISTINCT ON (rating_id) * FROM movie_ratings"
 
 HOURLY_USER_ACTIVITY_SQL = """

@@ -71,14 +71,14 @@ def _escape_regex(s: str) -> str:
 def export_files(lines: DataFrame, out_dir: str, file_col: str = "file_name",
                  order_col: str = "line_no", line_col: str = "line",
                  partitions: int | None = None) -> None:
-    """Write each file's lines, in order, as text under ``out_dir``.
+    """Write each file's lines, in order, as one text file under ``out_dir``.
 
-    Rows are range-partitioned on ``(file, line_no)`` so one large file is
-    written by several tasks; its folder ``file_name=<name>`` then holds
-    part files whose names sort in line order.
+    The file lies in a folder ``file_name=<name>``. One task writes a whole
+    file; it sorts with spilling and streams the lines out, so memory does not
+    grow with the file.
     """
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    (lines.repartitionByRange(n, file_col, order_col)
+    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (lines.repartition(n, file_col)
      .sortWithinPartitions(file_col, order_col)
      .select(file_col, line_col)
      .write.mode("overwrite").option("lineSep", "\n")
@@ -87,13 +87,13 @@ def export_files(lines: DataFrame, out_dir: str, file_col: str = "file_name",
 
 def read_exported_files(spark: SparkSession, out_dir: str,
                         file_col: str = "file_name") -> DataFrame:
-    """Read back a folder written by ``export_files`` as numbered lines."""
-    raw = (spark.read.option("lineSep", "\n").text(out_dir)
+    """Read back a folder written by ``export_files`` as numbered lines; names stay text, also ``0012``."""
+    raw = (spark.read.schema(f"value string, `{file_col}` string").option("lineSep", "\n").text(out_dir)
            .select(F.col("value").alias("line"), F.col(file_col),
                    F.col("_metadata.file_name").alias("_part"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
-    # Part names carry the writing task's index, so they sort in line order.
+    # A large file is read in several splits; each is numbered from where the one before ends.
     per_split = raw.groupBy(file_col, "_part", "_block").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_split.select(
         file_col, "_part", "_block",

@@ -15,7 +15,8 @@ SQL_CHECKED = ["rating_histogram_feed", "rating_histogram_by_year", "ratings_val
                "ratings_quarantine", "latest_ratings_upsert", "user_rating_stats",
                "movie_rating_stats", "top_movies_by_mean", "most_active_users",
                "movie_star_distribution", "daily_rating_counts", "late_arrivals",
-               "source_channel_counts", "movie_co_rating_pairs"]
+               "source_channel_counts", "movie_co_rating_pairs",
+               "user_rating_drift", "user_retention"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
@@ -108,7 +109,8 @@ def test_sample_size_and_membership(spark, sf001, duck):
     assert set(ids) <= valid_ids
 
 
-def test_co_rating_pairs_brute_force_with_hot_user(spark):
+@pytest.mark.parametrize("min_users", [1, 6, 100])
+def test_co_rating_pairs_brute_force_with_hot_user(spark, min_users):
     # Made-up ratings: user 1 rates everything; a few others overlap.
     rows = [(1, m) for m in range(1, 60)]
     for u in range(2, 40):
@@ -116,7 +118,7 @@ def test_co_rating_pairs_brute_force_with_hot_user(spark):
     for u in range(40, 45):  # heavy-ish users above the threshold
         rows += [(u, m) for m in range(1, 30)]
     df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint")
-    got = as_multiset(co_rating_pairs(df, min_users=6, light_degree=10).collect())
+    got = as_multiset(co_rating_pairs(df, min_users).collect())
     by_user = defaultdict(set)
     for u, m in rows:
         by_user[u].add(m)
@@ -126,7 +128,7 @@ def test_co_rating_pairs_brute_force_with_hot_user(spark):
         for i in range(len(s)):
             for j in range(i + 1, len(s)):
                 pairs[(s[i], s[j])] += 1
-    want = as_multiset([(a, b, c) for (a, b), c in pairs.items() if c >= 6])
+    want = as_multiset([(a, b, c) for (a, b), c in pairs.items() if c >= min_users])
     assert got == want
 
 

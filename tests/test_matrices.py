@@ -10,7 +10,7 @@ from tessera.plans import matrices as m
 
 from conftest import assert_same_rows
 
-SQL_CHECKED = ["matrix_add", "matrix_add_blocks", "matrix_entry_rejects", "matrix_block_density",
+SQL_CHECKED = ["matrix_add", "matrix_multiply", "matrix_add_blocks", "matrix_entry_rejects", "matrix_block_density",
                "matrix_row_sums", "matrix_duplicate_coordinates"]
 
 

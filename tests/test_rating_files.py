@@ -140,3 +140,14 @@ def test_plain_lines_reader(spark, tmp_dir):
     with open(f"{tmp_dir}/t.txt", "w", newline="") as fh:
         fh.write("a\r\nb\n")
     assert [r["line"] for r in read_lines(spark, tmp_dir).collect()] == ["a\r", "b"]
+
+
+def test_export_writes_one_ordered_file_per_name(spark, tmp_path):
+    # Made-up names: a number with leading zeros and one with a slash.
+    want = {name: [f"{name} {k}" + " " * (k % 3) for k in range(500)] for name in ["0012", "12", "a/b c.txt"]}
+    rows = [(name, k, line) for name, lines in want.items() for k, line in enumerate(lines, 1)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(7)
+    out = rf.export_and_verify(df, str(tmp_path / "out"))
+    assert as_multiset(out.select("file_name", "n_lines").collect()) == as_multiset([(n, 500) for n in want])
+    written = sorted(f.read_text() for f in (tmp_path / "out").glob("*/part-*"))
+    assert written == sorted("".join(f"{x}\n" for x in lines) for lines in want.values())
