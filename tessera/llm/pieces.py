@@ -25,9 +25,11 @@ from __future__ import annotations
 import math
 import os
 import re
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -102,19 +104,13 @@ def build_lattice(vocabulary: Vocabulary, texts: list[str]) -> tuple[Lattice, li
     a time, by length, and the total probability of all ways from a character
     to the end of its segment is summed from the ends backwards.
     """
-    start: dict[str, int] = {}
-    nodes, base = [], 0
-    for text in texts:
-        mine = []
-        for segment in SEGMENT.findall(" " + text) if text else ():
-            at = start.get(segment)
-            if at is None:
-                at = start[segment] = base
-                base += len(segment)
-            mine.append(at)
-        nodes.append(np.array(mine, np.int64))
-    points = _code_points("".join(start))
-    sizes = np.fromiter(map(len, start), np.int64, len(start))
+    cut = [SEGMENT.findall(" " + text) if text else [] for text in texts]
+    codes, segments = pd.factorize(np.array(list(chain.from_iterable(cut)), object))
+    sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+    base = int(sizes.sum())
+    first = (np.cumsum(sizes) - sizes)[codes]
+    nodes = np.split(first, np.cumsum(list(map(len, cut)))[:-1])
+    points = _code_points("".join(segments))
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(base)  # characters to the segment's end
     longest = len(vocabulary.by_length)
     score, piece = np.full((base, longest), -np.inf, np.float32, "F"), np.zeros((base, longest), np.int32, "F")
