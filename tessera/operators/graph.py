@@ -376,8 +376,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping:
     need no global sum: ``rounds_per_save`` rounds run as one Spark job and
     the result is saved to ``store`` (cutting lineage; a stopped job resumes
     from the last save). The next rounds start from an extrapolation of the
-    saved ones, which takes about a third of the rounds that plain iteration
-    does. The job stops once the largest relative change of the last round is
+    saved ones, which takes fewer rounds than plain iteration does. The job stops once the largest relative change of the last round is
     below ``tol``. The final ranks are ``p`` divided by its sum.
 
     Edges are hash-partitioned on ``src`` once and cached, so each round
