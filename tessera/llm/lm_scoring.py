@@ -6,11 +6,15 @@ and the same smoothing. A document's score is the mean over its words of the
 background loss minus the target loss: above 0, the document reads more like
 the trusted ones than like the corpus.
 
-Words and word pairs are counted over all documents, within each task first.
-Those rarer than a fixed share of the corpus are dealt with as one class of
-other words, or by the unigram model; that bounds what is sent to the tasks,
-at any size of the corpus, by the inverse of the share. Missing or empty texts
-score 0.
+Every word and every word pair counts, however rare. A document's own words are
+taken out of both models while it is scored; otherwise its rare words would
+only tell whether the document itself is a trusted one.
+
+Documents are dealt into chunks by a hash of their id. Each chunk sends the
+counts of its distinct words and pairs to groups of entries, where they are
+added up, and gets back the corpus counts of just these entries. So no task
+holds the whole model, and a frequent entry is one number for each chunk, not
+for each document. Missing or empty texts score 0.
 """
 
 from __future__ import annotations
@@ -19,120 +23,139 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.blocks import find_words, map_batches, per_row, text_blocks
-from tessera.llm.labelled import labelled_sample
-
-
-class PairModel(NamedTuple):
-    """Sorted words and pairs, each with the log probabilities of target and background."""
-
-    words: np.ndarray
-    word_scores: np.ndarray
-    pairs: np.ndarray
-    pair_scores: np.ndarray
-
-
-def _numbers(words: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Position of each word in the vocabulary plus 1; 0 for all others."""
-    if not len(words):
-        return np.zeros(len(key), np.int64)
-    at = np.minimum(np.searchsorted(words, key), len(words) - 1)
-    return np.where(words[at] == key, at + 1, 0)
-
-
-def _pairs(numbers: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's pair with the word before it, and whether there is one in the text."""
-    before = np.append(0, numbers[:-1])
-    return before << 32 | numbers, np.append(False, row[1:] == row[:-1]) if len(row) else np.empty(0, bool)
-
-
-def _count(docs: DataFrame, entries, held_most: int = 1 << 21) -> DataFrame:
-    """Add up ``entries(words)`` over all texts: ``entry, n``."""
-    def run(batches):
-        held, size = [], 0
-
-        def merged():
-            entry, at = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-            return entry, np.bincount(at, weights=np.concatenate([h[1] for h in held]))
-
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                entry, n = np.unique(entries(find_words(block, lower=True)[0]), return_counts=True)
-                held.append((entry, n))
-                size += len(entry)
-                if size > held_most:
-                    held = [merged()]
-                    size = 0
-        if held:
-            entry, n = merged()
-            for k in range(0, len(entry), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(entry[k:k + (1 << 16)].astype(np.int64)),
-                                                  pa.array(n[k:k + (1 << 16)].astype(np.int64))], ["entry", "n"])
-
-    return docs.select("text").mapInArrow(run, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n"))
-
-
-def train_pair_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trusted_rows: int = 20000,
-                     rarest_word: float = 1e-5, rarest_pair: float = 1e-6) -> PairModel:
-    """Count both models. Trusted are up to ``trusted_rows`` documents whose ``labels.quality`` is 1."""
-    trusted = labelled_sample(docs, labels.where("quality = 1"), "quality",
-                              F.lit(True) if usable is None else usable, trusted_rows)
-
-    def table(entries, rarest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Entries common enough in the corpus, their counts in both corpora, and both totals."""
-        corpus, total = _count(docs, entries), []
-        counts = corpus.groupBy().agg(F.sum("n")).first()[0] or 0
-        common = corpus.where(F.col("n") >= rarest * counts).toPandas().sort_values("entry")
-        # The same entries of the trusted documents; there are at most 1 / rarest of them.
-        known = docs.sparkSession.createDataFrame(common[["entry"]], "entry long")
-        target = _count(trusted, entries)
-        total = [target.groupBy().agg(F.sum("n")).first()[0] or 0, counts]
-        target = target.join(F.broadcast(known), "entry").toPandas().set_index("entry")["n"]
-        n = np.column_stack([target.reindex(common["entry"], fill_value=0).to_numpy(float), common["n"].to_numpy(float)])
-        return common["entry"].to_numpy(np.int64), n.reshape(-1, 2), np.array(total, float)
-
-    words, n, total = table(lambda w: w.key.view(np.int64), rarest_word)
-    words = words.view(np.uint64)
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    # Row 0 stands for all other words; half a count more keeps every probability above 0.
-    counts = np.vstack([np.maximum(total - n.sum(0), 0), n]) + 0.5
-    single = counts / counts.sum(0)
-
-    def pair_entries(w):
-        pair, real = _pairs(_numbers(words, w.key), w.row)
-        return pair[real]
-
-    pairs, both, _ = table(pair_entries, rarest_pair)
-    return PairModel(words, np.log(single), pairs,
-                     np.log(0.5 * np.minimum(both / counts[pairs >> 32], 1) + 0.5 * single[pairs & 0xFFFFFFFF])
-                     if len(pairs) else np.empty((0, 2)))
-
-
-def score_documents(docs: DataFrame, model: PairModel) -> DataFrame:
-    """``doc_id, n_words, target_loss, background_loss, score`` for each row; losses in nats a word."""
+from tessera.llm.blocks import find_words, mix, per_row, text_blocks
+
+CHUNK_BYTES = 1 << 23
+#: Added to each word's count in the corpus; the target model adds the same share of its size.
+UNSEEN = 0.5
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Chunk(NamedTuple):
+    """Texts of a chunk: ids, which are trusted, each word's row, whether it has a word before it, and entries.
+
+    ``entries`` are the sorted distinct hashes, even for words and odd for
+    pairs; ``at`` has the entry of each word, then that of each pair.
+    """
+
+    doc_id: pa.ChunkedArray
+    trusted: np.ndarray
+    row: np.ndarray
+    follows: np.ndarray
+    entries: np.ndarray
+    at: np.ndarray
+
+
+def _read_chunk(table: pa.Table) -> Chunk:
+    docs, good = table.filter(pc.invert(table["is_label"])), table.filter(table["is_label"])["doc_id"]
+    trusted = pc.is_in(docs["doc_id"], value_set=good.combine_chunks()).to_numpy().astype(bool)
+    keys, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for block in text_blocks(docs["text"]) if docs.num_rows else ():
+        words, _ = find_words(block, lower=True)
+        keys.append(words.key)
+        rows.append(words.row + block.first)
+    key, row = np.concatenate(keys), np.concatenate(rows)
+    follows = np.append(False, row[1:] == row[:-1])[:len(row)]
+    pair = mix(key[:-1] * _STEP + key[1:])[follows[1:]]
+    entries, at = np.unique(np.concatenate([key & ~np.uint64(1), pair | np.uint64(1)]), return_inverse=True)
+    return Chunk(docs["doc_id"], trusted, row, follows, entries, at)
+
+
+def _pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Compress each stretch of 64-bit integers, first bytes together, then second bytes, and so on."""
+    parts = (values[a:b].astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(ends[:-1], ends[1:]))
+    return pa.array([pa.compress(x, codec="zstd", asbytes=True) if x else b"" for x in parts], pa.binary())
+
+
+def _unpack(column: pa.ChunkedArray, sizes: np.ndarray) -> list[np.ndarray]:
+    return [np.frombuffer(pa.decompress(x.as_buffer(), 8 * int(n), codec="zstd"), np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0]
+            if n else np.empty(0, np.int64) for x, n in zip(column, sizes)]
+
+
+def _count_chunk(groups: int):
+    """Counts of a chunk's entries, cut by ranges of the hash; a row for every group, also an empty one."""
+    def run(table: pa.Table) -> pa.Table:
+        chunk = _read_chunk(table)
+        size = len(chunk.entries)
+        row = np.concatenate([chunk.row, chunk.row[chunk.follows]])
+        n, trusted = (np.bincount(at, minlength=size) for at in (chunk.at, chunk.at[chunk.trusted[row]]))
+        limits = np.array([(k << 64) // groups for k in range(1, groups)], np.uint64)
+        ends = np.concatenate([[0], np.searchsorted(chunk.entries, limits), [size]])
+        # Gaps between sorted hashes have fewer bytes than the hashes.
+        gaps = np.diff(chunk.entries, prepend=np.uint64(0)).view(np.int64)
+        firsts = ends[:-1][np.diff(ends) > 0]
+        gaps[firsts] = chunk.entries[firsts].view(np.int64)
+        return pa.table({"chunk": pa.array(np.full(groups, table["chunk"][0].as_py(), np.int64)),
+                         "part": pa.array(np.arange(groups)), "size": pa.array(np.diff(ends)),
+                         "gaps": _pack(gaps, ends), "n": _pack(n, ends), "n_trusted": _pack(trusted, ends)})
+    return run
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Replace each chunk's counts by those of all chunks, and add the group's number of words and sizes."""
+    size = table["size"].to_numpy()
+    ends = np.append(0, np.cumsum(size))
+    entries, at = np.unique(np.concatenate([np.cumsum(x) for x in _unpack(table["gaps"], size)]), return_inverse=True)
+    word = entries & 1 == 0
+    out = {c: table[c] for c in ("chunk", "part", "size")}
+    sizes = {"vocabulary": float(word.sum())}
+    for c in ("n", "n_trusted"):
+        total = np.bincount(at, weights=np.concatenate(_unpack(table[c], size)), minlength=len(entries))
+        out[c] = _pack(total[at], ends)
+        sizes[f"{c}_words"] = float(total[word].sum())
+    return pa.table(out | {c: pa.array(np.full(table.num_rows, v)) for c, v in sizes.items()})
+
+
+def _losses(chunk: Chunk, own: np.ndarray, count: np.ndarray, size: np.ndarray, vocabulary: float,
+            unseen: float) -> np.ndarray:
+    """Loss of each word in one model: ``count`` by entry and ``size`` by row, less what the row itself has."""
+    n = np.maximum(count[chunk.at] - own, 0)
+    words, pairs = n[:len(chunk.row)], n[len(chunk.row):]
+    chance = (words + unseen) / (size[chunk.row] + unseen * vocabulary)
+    before = words[:-1][chunk.follows[1:]]
+    chance[chunk.follows] = 0.5 * chance[chunk.follows] + 0.5 * np.minimum(pairs / (before + unseen), 1)
+    return -np.log(chance)
+
+
+def _score_chunk(texts: pa.Table, totals: pa.Table) -> pa.Table:
+    chunk, totals = _read_chunk(texts), totals.sort_by("part")
+    rows, words = len(chunk.trusted), len(chunk.row)
+    row = np.concatenate([chunk.row, chunk.row[chunk.follows]])
+    _, at, times = np.unique(row * max(len(chunk.entries), 1) + chunk.at, return_inverse=True, return_counts=True)
+    own, n = times[at], per_row(rows, chunk.row)
+    vocabulary, everything, trusted = (pc.sum(totals[c]).as_py() or 0.0 for c in ("vocabulary", "n_words", "n_trusted_words"))
+    share = max(trusted, 1.0) / max(everything, 1.0)
+    count = {c: np.concatenate([np.empty(0, np.int64), *_unpack(totals[c], totals["size"].to_numpy())]) for c in ("n", "n_trusted")}
+    loss = (_losses(chunk, own * chunk.trusted[row], count["n_trusted"], trusted - n * chunk.trusted, vocabulary, UNSEEN * share),
+            _losses(chunk, own, count["n"], everything - n, vocabulary, UNSEEN)) if words else (np.empty(0),) * 2
+    target, background = (per_row(rows, chunk.row, x) / np.maximum(n, 1) for x in loss)
+    return pa.table({"doc_id": chunk.doc_id, "n_words": pa.array(n.astype(np.int64)), "target_loss": pa.array(target),
+                     "background_loss": pa.array(background), "score": pa.array(background - target)})
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trusted_rows: int = 20000,
+                    chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``doc_id, n_words, target_loss, background_loss, score`` for each row; losses in nats a word.
+
+    Trusted are up to ``trusted_rows`` documents whose ``labels.quality`` is 1, of the ``usable`` labels.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batch: pa.RecordBatch):
-        for block in text_blocks(batch.column("text")):
-            words, _ = find_words(block, lower=True)
-            numbers = _numbers(model.words, words.key)
-            loss = -(model.word_scores[numbers] + np.log(0.5))
-            pair, real = _pairs(numbers, words.row)
-            loss[~real] += np.log(0.5)
-            if len(model.pairs):
-                at = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
-                known = real & (model.pairs[at] == pair)
-                loss[known] = -model.pair_scores[at[known]]
-            n = per_row(block.rows, words.row)
-            target, background = (per_row(block.rows, words.row, loss[:, k]) / np.maximum(n, 1) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(block.first, block.rows), pa.array(n), pa.array(target),
-                 pa.array(background), pa.array(background - target)],
-                ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        map_batches(run), f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
+    good = labels.where(F.lit(True) if usable is None else usable).where("quality = 1 and doc_id is not null")
+    good = good.select(F.col("doc_id").cast(kind)).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
+    rows = docs.select("doc_id", "text", F.lit(False).alias("is_label")).unionByName(
+        good.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_label")))
+    # Rows without an id are dealt by their text; a label meets the documents of its id.
+    dealt = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    rows = rows.select(F.pmod(dealt, F.lit(chunks)).alias("chunk"), "doc_id", "text", "is_label")
+    counts = rows.groupBy("chunk").applyInArrow(
+        _count_chunk(chunks), "chunk long, part long, size long, gaps binary, n binary, n_trusted binary")
+    totals = counts.groupBy("part").applyInArrow(
+        _add_up, "chunk long, part long, size long, n binary, n_trusted binary, vocabulary double, n_words double, "
+                 "n_trusted_words double")
+    return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        _score_chunk, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")

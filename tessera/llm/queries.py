@@ -54,7 +54,7 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document reads like trusted documents than like the corpus."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    return lm_scoring.score_documents(docs, lm_scoring.train_pair_model(docs, labels))
+    return lm_scoring.score_documents(docs, labels)
 
 
 def sampled_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:

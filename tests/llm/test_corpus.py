@@ -147,10 +147,45 @@ def test_bad_text_scores_low(spark):
     assert np.mean([(scores[k] >= 0.7) != bad[k] for k in range(300, 600)]) > 0.95
     verdict = {r.doc_id: r.kept for r in quality_rules.apply_rules(docs, quality_rules.gram_log_ratios(docs, known)).collect()}
     assert all(verdict[k] != bad[k] for k in range(600))
-    lm = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, lm_scoring.train_pair_model(docs, known)).collect()}
+    lm = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, known).collect()}
     assert min(lm[k] for k in range(600) if not bad[k]) > max(lm[k] for k in range(600) if bad[k])
 
 
+def language_model_scores(texts, trusted):
+    """Scores by plain counting; ``trusted`` holds the numbers of the trusted texts."""
+    words = [(t or "").lower().split() for t in texts]
+    single, pair = [[Counter(), Counter()] for _ in range(2)]
+    for k, w in enumerate(words):
+        for model in range(1 + (k in trusted)):
+            single[model].update(w)
+            pair[model].update(zip(w, w[1:]))
+    size = [sum(c.values()) for c in single]
+    scores = []
+    for k, w in enumerate(words):
+        loss, mine, my_pairs = [0.0, 0.0], Counter(w), Counter(zip(w, w[1:]))
+        for model in range(2):
+            own = model == 0 or k in trusted
+            unseen = 0.5 * (max(size[1], 1) / size[0] if model else 1)
+            for before, word in zip([None, *w], w):
+                p = (single[model][word] - own * mine[word] + unseen) / (size[model] - own * len(w) + unseen * len(single[0]))
+                if before is not None:
+                    n = pair[model][before, word] - own * my_pairs[before, word]
+                    p = 0.5 * p + 0.5 * min(n / (single[model][before] - own * mine[before] + unseen), 1)
+                loss[model] -= np.log(p) / len(w)
+        scores.append(loss[0] - loss[1])
+    return scores
+
+
+def test_language_models_count_every_word(spark):
+    # Besides 150,000 common words, a few documents share words that make up less than 1 in 100,000.
+    texts = [prose(k, 1500) for k in range(100)] + [f"{prose(k, 20)} rare{k // 4} find{k // 4}" for k in range(40)] + ["", None]
+    trusted = {k for k in range(142) if k % 4 < 2}
+    docs, known = table(spark, texts), labels(spark, [int(k in trusted) for k in range(142)], [0] * 142)
+    for chunk_bytes in (lm_scoring.CHUNK_BYTES, 100_000):
+        got = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, known, chunk_bytes=chunk_bytes).collect()}
+        assert [got[k] for k in range(142)] == pytest.approx(language_model_scores(texts, trusted), abs=1e-6)
+
+
 def test_rule_counts(spark):
     text = "a b c a b c x\n# $\na b\n# $\n \n"
     row = quality_rules.apply_rules(table(spark, [text]), np.zeros(quality_rules.BUCKETS)).first()
@@ -177,7 +212,7 @@ def test_odd_and_empty_tables(spark, odd):
             ngram_join.similar_groups(docs), mixing.mix_sources(docs), suffix_dedup.removal_report(docs),
             quality.score_quality(docs, quality.train_quality(docs, known)),
             quality_rules.apply_rules(docs, quality_rules.gram_log_ratios(docs, known)),
-            lm_scoring.score_documents(docs, lm_scoring.train_pair_model(docs, known)),
+            lm_scoring.score_documents(docs, known),
             fingerprints.fingerprint_edits(docs, fingerprints.build_lexicon(docs)),
         ]
         assert [r.count() for r in results] == [rows] * len(results)
