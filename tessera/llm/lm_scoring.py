@@ -137,16 +137,16 @@ def _score_chunk(texts: pa.Table, totals: pa.Table) -> pa.Table:
                      "background_loss": pa.array(background), "score": pa.array(background - target)})
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trusted_rows: int = 20000,
+def score_documents(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
                     chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` for each row; losses in nats a word.
 
-    Trusted are up to ``trusted_rows`` documents whose ``labels.quality`` is 1, of the ``usable`` labels.
+    Trusted are all documents that have a ``usable`` label with a ``quality`` of 1.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
     good = labels.where(F.lit(True) if usable is None else usable).where("quality = 1 and doc_id is not null")
-    good = good.select(F.col("doc_id").cast(kind)).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
+    good = good.select(F.col("doc_id").cast(kind)).distinct()
     rows = docs.select("doc_id", "text", F.lit(False).alias("is_label")).unionByName(
         good.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_label")))
     # Rows without an id are dealt by their text; a label meets the documents of its id.

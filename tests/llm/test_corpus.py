@@ -186,6 +186,14 @@ def test_language_models_count_every_word(spark):
         assert [got[k] for k in range(142)] == pytest.approx(language_model_scores(texts, trusted), abs=1e-6)
 
 
+def test_every_trusted_document_counts(spark):
+    texts = [f"a{k % 7} b{k % 5}" for k in range(24_000)]
+    docs, known = table(spark, texts), labels(spark, [int(k % 12 > 0) for k in range(24_000)], [0] * 24_000)
+    got = dict(lm_scoring.score_documents(docs, known).select("doc_id", "score").collect())
+    want = language_model_scores(texts, {k for k in range(24_000) if k % 12})
+    assert [got[k] for k in range(24_000)] == pytest.approx(want, abs=1e-6)
+
+
 def test_rule_counts(spark):
     text = "a b c a b c x\n# $\na b\n# $\n \n"
     row = quality_rules.apply_rules(table(spark, [text]), np.zeros(quality_rules.BUCKETS)).first()
