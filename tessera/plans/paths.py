@@ -12,6 +12,7 @@ from tessera.session import fresh_dir, read_table
 from tessera.sources.text import snapshot
 
 SOURCE_VERTEX = 42
+EXAMPLE_VERTICES = 100
 PATH_LENGTH = "decimal(28, 10)"
 
 
@@ -123,11 +124,11 @@ def lognormal_graph_job(spark: SparkSession, tables_dir: str, seed: int = 1) ->
 
 
 def sssp_generated_example(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
-    """Unit-weight distances from vertex 42 on a generated log-normal graph
-    with as many vertices as the edge table and the usual default shape
-    (mu 4.0, sigma 1.3)."""
-    n = endpoint_ids(_edges(spark, tables_dir)).count()
-    gen = snapshot(lognormal_graph(spark, n, 4.0, 1.3, seed),
+    """Unit-weight distances from vertex 42 on a generated graph of 100 vertices,
+    with log-normal out-degrees fitted to the edge table."""
+    n = EXAMPLE_VERTICES
+    _, mu, sigma = fitted_lognormal(_edges(spark, tables_dir))
+    gen = snapshot(lognormal_graph(spark, n, mu, sigma, seed),
                    f"{fresh_dir(spark, 'sssp_example')}/edges")
     vertices = spark.range(0, n).select(F.col("id"))
     dist = sssp(vertices, gen, SOURCE_VERTEX, RoundStore(spark, fresh_dir(spark, "sssp_rounds")))

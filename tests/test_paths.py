@@ -114,9 +114,10 @@ def test_generated_graph_is_reproducible_and_lognormal(spark):
 
 
 def test_generated_example_matches_dijkstra(spark, sf001):
-    from tessera.operators.graph import endpoint_ids, lognormal_graph
-    n = endpoint_ids(spark.read.parquet(f"{sf001}/weighted_edges.parquet")).count()
-    rows = [tuple(r) for r in lognormal_graph(spark, n, 4.0, 1.3, 1).collect()]
+    from tessera.operators.graph import lognormal_graph
+    degrees = spark.read.parquet(f"{sf001}/weighted_edges.parquet").toPandas()["src"].value_counts().apply(math.log)
+    n = 100
+    rows = [tuple(r) for r in lognormal_graph(spark, n, degrees.mean(), degrees.std(ddof=0), 1).collect()]
     got = {r["vertex_id"]: r["distance"] for r in p.sssp_generated_example(spark, sf001).collect()}
     assert len(got) == n
     want, _ = dijkstra(rows + [(v, v, 0.0) for v in range(n)], 42)
