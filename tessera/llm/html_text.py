@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-SILENT = "script|style|template|noscript|svg|math|iframe|object|textarea|select|button|title|audio|video|canvas"
+SILENT = "script|style|template|noscript|svg|iframe|object|textarea|select|button|title|audio|video|canvas"
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header html legend li main menu nav ol p pre section summary table tbody td tfoot

@@ -127,6 +127,13 @@ def test_main_text_of_other_layouts():
     assert html_text.main_texts(model, [page, None, ""]) == [f"Head\n{line.strip()}\na < b & c", "", ""]
 
 
+def test_formulas_stay_in_the_text():
+    line = "This is a long sentence of the article, with a comma and a stop at its end. " * 3
+    formula = "<math><mi>a</mi><mo>=</mo><mn>2</mn></math>"
+    page = f"<html><body><div id=menu><a>One</a></div><article><p>{line}So {formula} holds.</p></article></body></html>"
+    assert html_text.main_texts(html_text.train_tree_model([page]), [page]) == [f"{line}So a=2 holds."]
+
+
 def test_toxic_and_good_documents_are_told_apart(spark):
     toxic = [k % 3 == 0 for k in range(240)]
     texts = [prose(k, 40) + (". you utter fool. " if bad else ". ") + prose(k + 500, 20) for k, bad in enumerate(toxic)]
