@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import fingerprints, html_text, lm_scoring, mixing, ngram_join, pieces, quality, quality_rules, suffix_dedup, \
-    toxicity
+from tessera.llm import collocations, decontamination, fingerprints, html_text, lm_scoring, mixing, ngram_join, pieces, \
+    quality, quality_rules, suffix_dedup, toxicity
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -70,3 +70,13 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings found elsewhere."""
     return suffix_dedup.removal_report(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items."""
+    return decontamination.leak_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
