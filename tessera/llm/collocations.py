@@ -31,7 +31,6 @@ from tessera.sources.text import snapshot
 
 BLANK = np.isin(np.arange(256), [0x20, 0x09])
 BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
-BLOCK = 4 << 20
 OUT_ROWS = 500_000
 LONGEST = 4
 MOST_PHRASES = 500_000
@@ -45,7 +44,7 @@ def _blocks(batch: pa.RecordBatch):
     langs = batch["lang"].to_pylist()
     known = {lang: np.frombuffer(lang.encode()[:8].ljust(8, b"\0"), np.uint64)[0] + np.uint64(len(lang)) for lang in set(langs)}
     salt = mix(np.array([known[lang] for lang in langs], np.uint64))
-    for block in text_blocks(batch["text"], BLOCK):
+    for block in text_blocks(batch["text"]):
         words, _ = find_words(block, BLANK | BREAK, lower=True)
         if len(words.key):
             words = words._replace(key=mix(words.key + salt[block.first + words.row]))
@@ -64,8 +63,11 @@ def _tables(columns: list[np.ndarray], names: list[str]):
 
 def _count_pairs(batch: pa.RecordBatch):
     pairs = [_pair_keys(words)[joined[:-1]] for _, _, words, joined in _blocks(batch)]
-    key, n = np.unique(np.concatenate([np.empty(0, np.uint64), *pairs]), return_counts=True)
-    yield from _tables([key.view(np.int64), n], ["pair", "n"])
+    key = np.concatenate([np.empty(0, np.uint64), *pairs])
+    del pairs
+    key.sort()
+    ends = np.flatnonzero(np.append(key[1:] != key[:-1], len(key) > 0))
+    yield from _tables([key[ends].view(np.int64), np.diff(ends, prepend=-1)], ["pair", "n"])
 
 
 def frequent_pair_bits(docs: DataFrame, least: int) -> np.ndarray:
@@ -80,10 +82,20 @@ def frequent_pair_bits(docs: DataFrame, least: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
+def _counted_rows(found: list[np.ndarray]):
+    """Each different row of word hashes once, with how often it occurs."""
+    rows = np.concatenate(found)
+    whole = rows[:, 0].copy()
+    for k in range(1, LONGEST):
+        whole = mix(whole * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
+    _, first, n = np.unique(whole, return_index=True, return_counts=True)
+    yield from _tables([*rows[first].view(np.int64).T.copy(), n], [*WORDS, "n"])
+
+
 def _count_runs(bits):
     """Count runs of two to ``LONGEST`` words in which every pair has its bit."""
     def run(batch):
-        found = [np.zeros((0, LONGEST), np.uint64)]
+        found, held = [], 0
         for _, _, words, joined in _blocks(batch):
             pair = _pair_keys(words) & np.uint64((1 << PAIR_BITS) - 1)
             good = joined[:-1] & (bits.value[pair >> np.uint64(6)] >> (pair & np.uint64(63)) & np.uint64(1) > 0)
@@ -93,14 +105,14 @@ def _count_runs(bits):
                 for k in range(size):
                     rows[:, k] = words.key[at + k]
                 found.append(rows)
+                held += len(rows)
                 at = at[at + size - 1 < len(good)]
                 at = at[good[at + size - 1]]
-        rows = np.concatenate(found)
-        whole = rows[:, 0].copy()
-        for k in range(1, LONGEST):
-            whole = mix(whole * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
-        _, first, n = np.unique(whole, return_index=True, return_counts=True)
-        yield from _tables([*rows[first].view(np.int64).T.copy(), n], [*WORDS, "n"])
+            if held > OUT_ROWS:
+                yield from _counted_rows(found)
+                found, held = [], 0
+        if held:
+            yield from _counted_rows(found)
     return map_batches(run)
 
 
