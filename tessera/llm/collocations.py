@@ -1,12 +1,14 @@
 """Phrases of two to four words that occur together more often than their parts suggest, by language.
 
-Three scans of the texts find and count them:
+Scans of the texts find and count them:
 
 1. Pairs of neighbouring words are counted by hash. A pair that is too rare
    rules out every phrase around it; the others set bits in a bitmap of fixed size.
-2. Runs of words whose pairs all have their bit are counted by the hashes of
-   their words. The frequent ones are the candidates.
-3. Candidates and their single words form a double-array trie, sent to all
+2. Pairs, and runs of three words whose pairs both have their bit, are counted.
+   The frequent runs of three set bits in a second bitmap.
+3. Runs of four words are counted if both their runs of three have a bit. The
+   frequent runs of all lengths are the candidates.
+4. Candidates and their single words form a double-array trie, sent to all
    tasks. The states of all positions of a text advance together, word by word,
    and the states reached are counted. At most ``MOST_PHRASES`` candidates are
    sent at a time, so each further such part takes one more scan.
@@ -33,8 +35,9 @@ BLANK = np.isin(np.arange(256), [0x20, 0x09])
 BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 OUT_ROWS = 500_000
 LONGEST = 4
-MOST_PHRASES = 500_000
-PAIR_BITS = 27
+MOST_PHRASES = 1_000_000
+BITMAP_BITS = 27
+PAIR_HASH_BITS = 40
 WORDS = [f"w{k}" for k in range(LONGEST)]
 
 
@@ -52,8 +55,9 @@ def _blocks(batch: pa.RecordBatch):
             yield block, langs, words, np.append((np.diff(words.row) == 0) & (np.diff(piece) == 0), False)
 
 
-def _pair_keys(words: Words) -> np.ndarray:
-    return mix(words.key[:-1] * np.uint64(0x9E3779B97F4A7C15) + words.key[1:])
+def _extended(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of runs of words that go on by one more word."""
+    return mix(run * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
 def _tables(columns: list[np.ndarray], names: list[str]):
@@ -62,26 +66,35 @@ def _tables(columns: list[np.ndarray], names: list[str]):
 
 
 def _count_pairs(batch: pa.RecordBatch):
-    pairs = [_pair_keys(words)[joined[:-1]] for _, _, words, joined in _blocks(batch)]
+    fewer = np.uint64((1 << PAIR_HASH_BITS) - 1)
+    pairs = [_extended(words.key[:-1], words.key[1:])[joined[:-1]] & fewer for _, _, words, joined in _blocks(batch)]
     key = np.concatenate([np.empty(0, np.uint64), *pairs])
     del pairs
     key.sort()
     ends = np.flatnonzero(np.append(key[1:] != key[:-1], len(key) > 0))
-    yield from _tables([key[ends].view(np.int64), np.diff(ends, prepend=-1)], ["pair", "n"])
-
-
-def frequent_pair_bits(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the hashes of all pairs of words found ``least`` times; it may hold others too."""
-    pairs = docs.mapInArrow(map_batches(_count_pairs), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.pmod("pair", F.lit(1 << PAIR_BITS))
-    bits = (pairs.where(F.col("n") >= least).select(place.alias("p")).groupBy(F.shiftright("p", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("bits")))
-    found = bits.toArrow()
-    out = np.zeros(1 << (PAIR_BITS - 6), np.int64)
-    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    yield from _tables([key[ends].view(np.int64), np.diff(ends, prepend=-1)], ["run", "n"])
+
+
+def _bitmap(runs: DataFrame) -> np.ndarray:
+    """A bitmap of the column ``run``: its low bits are the place of the bit."""
+    place = F.col("run").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)).alias("p")
+    bits = (runs.select(place).groupBy(F.shiftright("p", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("bits"))).toArrow()
+    out = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    out[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return out.view(np.uint64)
 
 
+def _has_bit(bitmap: np.ndarray, run: np.ndarray) -> np.ndarray:
+    place = run & np.uint64((1 << BITMAP_BITS) - 1)
+    return bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+
+
+def _triple_keys(batch: pa.RecordBatch):
+    a, b, c = (batch[w].to_numpy().view(np.uint64) for w in WORDS[:3])
+    yield from _tables([_extended(_extended(a, b), c).view(np.int64)], ["run"])
+
+
 def _counted_rows(found: list[np.ndarray]):
     """Each different row of word hashes once, with how often it occurs."""
     rows = np.concatenate(found)
@@ -92,22 +105,27 @@ def _counted_rows(found: list[np.ndarray]):
     yield from _tables([*rows[first].view(np.int64).T.copy(), n], [*WORDS, "n"])
 
 
-def _count_runs(bits):
-    """Count runs of two to ``LONGEST`` words in which every pair has its bit."""
+def _count_runs(bits, known: int, sizes: tuple[int, ...]):
+    """Count runs of ``sizes`` words in which every run of ``known`` words has its bit."""
     def run(batch):
         found, held = [], 0
         for _, _, words, joined in _blocks(batch):
-            pair = _pair_keys(words) & np.uint64((1 << PAIR_BITS) - 1)
-            good = joined[:-1] & (bits.value[pair >> np.uint64(6)] >> (pair & np.uint64(63)) & np.uint64(1) > 0)
-            at = np.flatnonzero(good)
-            for size in range(2, LONGEST + 1):
-                rows = np.zeros((len(at), LONGEST), np.uint64)
-                for k in range(size):
-                    rows[:, k] = words.key[at + k]
-                found.append(rows)
-                held += len(rows)
-                at = at[at + size - 1 < len(good)]
-                at = at[good[at + size - 1]]
+            at = np.flatnonzero(joined)
+            key = _extended(words.key[at], words.key[at + 1])
+            for size in range(3, known + 1):
+                more = joined[at + size - 2]
+                at, key = at[more], _extended(key[more], words.key[at[more] + size - 1])
+            at = at[_has_bit(bits.value, key)]
+            good = np.zeros(len(joined) + LONGEST, bool)
+            good[at] = True
+            for size in range(known, max(sizes) + 1):
+                at = at[good[at + size - known]]
+                if size in sizes:
+                    rows = np.zeros((len(at), LONGEST), np.uint64)
+                    for k in range(size):
+                        rows[:, k] = words.key[at + k]
+                    found.append(rows)
+                    held += len(rows)
             if held > OUT_ROWS:
                 yield from _counted_rows(found)
                 found, held = [], 0
@@ -244,9 +262,19 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """
     spark, run = docs.sparkSession, fresh_dir(docs.sparkSession, "phrases")
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    bits = spark.sparkContext.broadcast(frequent_pair_bits(rows, least))
-    runs = rows.mapInArrow(_count_runs(bits), ", ".join(f"{c} long" for c in [*WORDS, "n"]))
-    found = snapshot(runs.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least), f"{run}/candidates")
+    frequent = F.col("n") >= least
+
+    def runs(bitmap, known, sizes):
+        bits = spark.sparkContext.broadcast(bitmap)
+        counted = rows.mapInArrow(_count_runs(bits, known, sizes), ", ".join(f"{c} long" for c in [*WORDS, "n"]))
+        kept = snapshot(counted.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(frequent), f"{run}/runs-{known}")
+        bits.destroy()
+        return kept
+
+    pairs = rows.mapInArrow(map_batches(_count_pairs), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    short = runs(_bitmap(pairs.where(frequent)), 2, (2, 3))
+    triples = short.where(F.col(WORDS[2]) != 0).mapInArrow(map_batches(_triple_keys), "run long")
+    found = short.unionByName(runs(_bitmap(triples), 3, (4,)))
     none = [F.lit(0).cast("long").alias(c) for c in WORDS[1:]]
     single = found.select(F.explode(F.array(*WORDS)).alias(WORDS[0])).where(F.col(WORDS[0]) != 0).distinct().select(WORDS[0], *none)
     entries = snapshot(found.select(*WORDS).unionByName(single), f"{run}/entries")
@@ -259,7 +287,6 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
         counted = rows.mapInArrow(_count_phrases(trie, totals=part == 0), "lang string, phrase string, n long")
         counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).write.parquet(f"{run}/counts/part={part}")
         trie.destroy()
-    bits.destroy()
     return spark.read.parquet(f"{run}/counts").drop("part")
 
 
