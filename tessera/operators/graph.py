@@ -85,7 +85,7 @@ def edge_triplets(edges: DataFrame, vertices: DataFrame, attr: str) -> DataFrame
 
 def aggregate_messages(vertices: DataFrame, edges: DataFrame,
                        send: Callable[[Column, Column, Column], Column],
-                       merge: Callable[[Column], Column]) -> DataFrame:
+                       merge: Callable[[Column], Column], senders: DataFrame | None = None) -> DataFrame:
     """Messages along edges, combined per target: ``(id, msg)``.
 
     ``vertices(id, ...)`` and ``edges(src, dst, ...)``. ``send(src, edge,
@@ -93,11 +93,13 @@ def aggregate_messages(vertices: DataFrame, edges: DataFrame,
     row and the target vertex row) and returns the message, or null for
     none. ``merge`` is an aggregate over the message column, such as
     ``F.min`` or ``F.sum``; Spark combines it before the shuffle, so a
-    vertex with many in-edges is never one task's whole input.
+    vertex with many in-edges is never one task's whole input. ``senders``
+    are the vertices whose out-edges are looked at, all by default.
     """
     v = vertices.select("id", F.struct(*[F.col(c) for c in vertices.columns]).alias("_v"))
     e = edges.select("src", "dst", F.struct(*[F.col(c) for c in edges.columns]).alias("_e"))
-    triplets = (e.join(v.withColumnRenamed("id", "src").withColumnRenamed("_v", "_s"), "src")
+    s = v if senders is None else senders.select("id", F.struct(*[F.col(c) for c in vertices.columns]).alias("_v"))
+    triplets = (e.join(s.withColumnRenamed("id", "src").withColumnRenamed("_v", "_s"), "src")
                 .join(v.withColumnRenamed("id", "dst").withColumnRenamed("_v", "_d"), "dst"))
     msgs = triplets.select(F.col("dst").alias("id"),
                            send(F.col("_s"), F.col("_e"), F.col("_d")).alias("msg"))
@@ -111,10 +113,11 @@ def iterate_vertices(vertices: DataFrame, edges: DataFrame,
                      store: RoundStore, max_rounds: int = 100_000) -> DataFrame:
     """Repeat message rounds until no message is sent; an error if ``max_rounds`` do not suffice.
 
-    Each round runs ``aggregate_messages`` over the current vertices; a
-    vertex that receives ``msg`` sets ``attr`` to ``update(attr, msg)``,
-    others keep their row. ``send`` should return null once a message
-    would change nothing, which is what ends the loop. Every round is saved
+    In the first round every vertex may send, afterwards only those that the
+    last round reached, so settled vertices cost nothing. A vertex that
+    receives ``msg`` sets ``attr`` to ``update(attr, msg)``, others keep their
+    row. ``send`` should return null once a message would change nothing,
+    which is what ends the loop. Every round is saved
     to ``store`` and a stopped job resumes from the last saved round.
     Returns the final vertices.
     """
@@ -127,10 +130,11 @@ def iterate_vertices(vertices: DataFrame, edges: DataFrame,
         if k >= max_rounds:
             raise RuntimeError(f"messages were still sent after {max_rounds} rounds")
         vertex = current.select(*vertices.columns)
+        senders = current.where("_reached") if "_reached" in current.columns else None
         reached = F.col("msg").isNotNull()
         new_attr = F.when(reached, update(F.col(attr), F.col("msg"))).otherwise(F.col(attr))
         k += 1
-        current = store.save(k, vertex.join(aggregate_messages(vertex, edges, send, merge), "id", "left").select(
+        current = store.save(k, vertex.join(aggregate_messages(vertex, edges, send, merge, senders), "id", "left").select(
             *[new_attr.alias(c) if c == attr else F.col(c) for c in vertices.columns], reached.alias("_reached")))
     return current.select(*vertices.columns)
 
@@ -191,6 +195,18 @@ def _contracted(e: DataFrame, reps: DataFrame) -> DataFrame:
             .select(F.least("rep_a", "rep_b").alias("a"), F.greatest("rep_a", "rep_b").alias("b")).distinct())
 
 
+def with_least_member(members: DataFrame, share: int = 1000) -> DataFrame:
+    """``(id, label)`` from saved ``members(id, rep)``: label = smallest id of the group named ``rep``.
+
+    Groups that hold more than a ``share``-th of all rows, fewer than ``share`` of
+    them, are sent to all tasks, so no group needs a task of its own.
+    """
+    groups = members.groupBy("rep").agg(F.min("id").alias("label"), F.count(F.lit(1)).alias("n"))
+    large = F.broadcast(groups.where(F.col("n") * share > members.count()).select("rep", "label"))
+    return (members.join(large, "rep").select("id", "label").unionByName(
+        members.join(large, "rep", "left_anti").join(groups, "rep").select("id", "label")))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, store: RoundStore) -> DataFrame:
     """``(id, label)``: label = smallest id of the vertex's connected component.
 
@@ -218,8 +234,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, store: RoundStor
     for j in range(k - 3, 0, -2):  # follow each vertex through the later rounds
         later = moved.select(F.col("id").alias("rep"), F.col("rep").alias("last"))
         moved = store.load(j).join(later, "rep", "left").select("id", F.coalesce("last", "rep").alias("rep"))
-    least = moved.groupBy("rep").agg(F.min("id").alias("label"))
-    labels = moved.join(least, "rep").select("id", "label")
+    labels = with_least_member(RoundStore(store.spark, f"{store.path}-members").save(0, moved))
     return vertices.select("id").join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 

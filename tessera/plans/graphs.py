@@ -21,6 +21,7 @@ from tessera.operators.graph import (adjacency_edges, connected_components, degr
                                      graph_vertices, hop_counts, label_sizes, merge_adjacency,
                                      min_label_step, pagerank, propagate_labels, symmetric_edges,
                                      vertex_ids)
+from tessera.operators import structure
 from tessera.operators.rounds import RoundStore
 from tessera.session import fresh_dir, read_table
 from tessera.sources.adjacency_lines import parse_adjacency_lines
@@ -211,6 +212,22 @@ def pagerank_top(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
                     .alias("rank_no"), "vertex_id", "rank", "in_degree", "out_degree"))
 
 
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vertices that reach each other along the listed direction."""
+    adj = _adjacency(spark, tables_dir)
+    found = structure.strongly_connected_components(vertex_ids(adj), adjacency_edges(adj), fresh_dir(spark, "strong_components"))
+    return found.select(F.col("id").alias("vertex_id"), "label")
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vertex, how many pairs of its neighbours are neighbours, and their share of all its pairs."""
+    adj = _adjacency(spark, tables_dir)
+    found = structure.triangle_counts(vertex_ids(adj), adjacency_edges(adj), fresh_dir(spark, "triangles"))
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return found.select(F.col("id").alias("vertex_id"), "n_triangles",
+                        F.when(F.col("degree") > 1, F.col("n_triangles") / pairs).alias("clustering"))
+
+
 # Expected results as SQL (DuckDB) over the table ``adjacency``.
 ADJACENCY_EDGES_SQL = "SELECT vertex_id AS src, unnest(neighbours) AS dst FROM adjacency"
 

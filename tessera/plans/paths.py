@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tessera.operators.graph import (edge_triplets, endpoint_ids, iterate_vertices, lognormal_graph,
                                      shortest_paths as sssp)
+from tessera.operators import structure
 from tessera.operators.rounds import RoundStore
 from tessera.session import fresh_dir, read_table
 from tessera.sources.text import snapshot
 
 SOURCE_VERTEX = 42
 EXAMPLE_VERTICES = 100
-PATH_LENGTH = "decimal(28, 10)"
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +76,31 @@ def shortest_path_tree(spark: SparkSession, tables_dir: str, source: int = SOURC
             .select(F.col("id").alias("vertex_id"), "predecessor", "distance", "edge_weight"))
 
 
+def exact_length_type(weights: DataFrame) -> str:
+    """A decimal type that adds up the column ``weight`` exactly.
+
+    It has a place for each decimal that occurs; up to 12 digits are kept for
+    sums over the edges of a path. Should 37 digits not do, the last decimals give
+    way, and weights too large for any decimal type stay floating-point numbers.
+    """
+    text = F.col("weight").cast("string")  # the shortest text that reads as the same number
+    exponent = F.coalesce(F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    fraction = F.length(F.rtrim(F.regexp_extract(text, r"\.([0-9]+)", 1), F.lit("0")))
+    places, largest = weights.agg(F.max(fraction - exponent), F.max("weight")).first()
+    if largest and largest >= 1e34:
+        return "double"
+    places, whole = max(places or 0, 0), len(str(int(largest or 0)))
+    sums = min(12, max(3, 37 - whole - places))
+    return f"decimal(37, {min(places, 37 - whole - sums)})"
+
+
+def minimum_spanning_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest edges that keep connected what the weighted graph connects, direction aside."""
+    edges = (usable(_edges(spark, tables_dir)).where("src != dst")
+             .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.min("weight").alias("weight")))
+    return structure.minimum_spanning_forest(edges, RoundStore(spark, fresh_dir(spark, "spanning_forest")))
+
+
 def shortest_path_hops(spark: SparkSession, tables_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
     """Per reached vertex, the edges on its shortest path; of several as short, the one with the fewest.
 
@@ -84,13 +109,14 @@ def shortest_path_hops(spark: SparkSession, tables_dir: str, source: int = SOURC
     """
     edges = _edges(spark, tables_dir)
     run = fresh_dir(spark, "path_hops")
-    least = snapshot(clean_edges(edges).select("src", "dst", F.col("weight").cast(PATH_LENGTH).alias("weight")),
-                     f"{run}/edges")
-    start = F.struct(F.lit(0).cast(PATH_LENGTH).alias("length"), F.lit(0).cast("bigint").alias("hops"))
+    clean = snapshot(clean_edges(edges).select("src", "dst", "weight"), f"{run}/clean")
+    length = exact_length_type(clean)
+    least = snapshot(clean.select("src", "dst", F.col("weight").cast("string").cast(length).alias("weight")), f"{run}/edges")
+    start = F.struct(F.lit(0).cast(length).alias("length"), F.lit(0).cast("bigint").alias("hops"))
     vertices = endpoint_ids(edges).withColumn("path", F.when(F.col("id") == source, start))
 
     def offer(a, edge, b):
-        path = F.struct((a["path"]["length"] + edge["weight"]).cast(PATH_LENGTH).alias("length"),
+        path = F.struct((a["path"]["length"] + edge["weight"]).cast(length).alias("length"),
                         (a["path"]["hops"] + 1).alias("hops"))
         return F.when(a["path"].isNotNull() & (b["path"].isNull() | (path < b["path"])), path)
 
