@@ -106,18 +106,7 @@ def fixed3_cell(x: Column) -> Column:
     return F.format_string("\t%.3f", F.when(x == 0, F.lit(0.0)).otherwise(x))
 
 
-def least_of(a: Column, b: Column) -> Column:
-    return F.least(a, b)
-
-
-def record_text(cols: list[Column], style: str = "space") -> Column:
-    """One result line: ``a b`` (space), ``a<TAB>b`` (tab) or ``(a,b)`` (tuple)."""
-    if style == "space":
-        return F.concat_ws(" ", *cols)
-    if style == "tab":
-        return F.concat_ws("\t", *cols)
-    if style == "comma":
-        return F.concat_ws(",", *cols)
-    if style == "tuple":
-        return F.concat(F.lit("("), F.concat_ws(",", *cols), F.lit(")"))
-    raise ValueError(f"unknown record style {style!r}")
+def record_text(cols: list[Column], sep: str = " ", brackets: bool = False) -> Column:
+    """One result line: the values joined by ``sep``, missing ones empty, in round brackets if asked for."""
+    line = F.concat_ws(sep, *(F.coalesce(c.cast("string"), F.lit("")) for c in cols))
+    return F.concat(F.lit("("), line, F.lit(")")) if brackets else line

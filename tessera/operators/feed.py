@@ -7,11 +7,15 @@ valid when it is a multiple of 0.5 from 0.5 to 5 and has a ``rated_on`` day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import is_half_star, normalize_channel
-from tessera.session import list_children, path_exists
+from tessera.session import list_children, read_small_text, rename_path, write_small_text
 
 FEED_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rated_on", "ingested_at", "source"]
 LATEST_COLUMNS = ["user_id", "movie_id", "rating_id", "rating", "rated_on", "ingested_at"]
@@ -58,44 +62,86 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A keyed table kept as numbered Parquet versions under one folder.
+    """A keyed table in parts by a hash of its key; a merge rewrites the parts that it changes.
 
-    A merge writes version n+1 from version n and a batch, then marks it
-    finished; readers use the newest finished version. An interrupted merge
-    leaves an unfinished folder that the next merge replaces, so a rerun is
-    safe, and merging the same batch twice gives the same table.
+    A merge writes its parts into a new folder and then a small list of where
+    each part's newest rows are. Readers go by the newest list, so an interrupted
+    merge leaves the table as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        done = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                done.append(int(name[2:]))
-        return sorted(done)
-
-    def current(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(f"{self.path}/v={v[-1]:06d}") if v else None
-
-    def write_next(self, df: DataFrame) -> DataFrame:
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 0
-        out = f"{self.path}/v={nxt:06d}"
-        df.write.mode("overwrite").parquet(out)
-        return self.spark.read.parquet(out)
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = ("user_id", "movie_id"), parts: int = 64):
+        self.spark, self.path, self.keys, self.parts = spark, path.rstrip("/"), keys, parts
+
+    def _lists(self) -> list[str]:
+        return [name for name in list_children(self.spark, self.path) if name.startswith("parts-")]
+
+    def part_paths(self) -> dict[int, str]:
+        """Where the newest rows of each part are."""
+        lists = self._lists()
+        found = json.loads(read_small_text(self.spark, f"{self.path}/{lists[-1]}")) if lists else {}
+        return {int(part): f"{self.path}/{folder}/part={part}" for part, folder in found.items()}
+
+    def current(self, only: set[int] | None = None) -> DataFrame | None:
+        paths = [path for part, path in sorted(self.part_paths().items()) if only is None or part in only]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame],
+              news: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``rows`` and return the table.
+
+        ``news(rows, old)`` leaves the rows that change something; only parts
+        that have any are read and written again, as ``combine`` makes them from
+        old and new rows. Merging rows that are no news writes no part.
+        """
+        lists = self._lists()
+        number = int(lists[-1].split("-")[1].split(".")[0]) + 1 if lists else 0
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int").alias("part")
+        old = self.current()
+        fresh = rows if old is None else news(rows, old.select(*rows.columns))
+        folder = f"merge-{number:06d}-{uuid.uuid4().hex[:12]}"
+        fresh.write.parquet(f"{self.path}/{folder}-rows")
+        fresh = self.spark.read.parquet(f"{self.path}/{folder}-rows")
+        touched = {r["part"] for r in fresh.select(part).distinct().collect()}
+        if touched:
+            old = self.current(touched)
+            together = fresh if old is None else old.select(*fresh.columns).unionByName(fresh)
+            combine(together).select("*", part).repartition("part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+            places = {p: path.split("/")[-2] for p, path in self.part_paths().items()}
+            write_small_text(self.spark, f"{self.path}/{folder}-list", json.dumps(places | dict.fromkeys(touched, folder)))
+            rename_path(self.spark, f"{self.path}/{folder}-list", f"{self.path}/parts-{number:06d}.json")
+        now = self.current()
+        return combine(fresh) if now is None else now
 
 
 def merge_latest(target: VersionedTable, batch: DataFrame) -> DataFrame:
     """Upsert a batch of feed rows into the current-ratings table: each key
     keeps its most recently arrived valid rating."""
-    incoming = batch.where(is_valid()).select(*LATEST_COLUMNS)
-    current = target.current()
-    rows = incoming if current is None else current.select(*LATEST_COLUMNS).unionByName(incoming)
-    return target.write_next(latest_per_key(rows))
+    def newer(rows, old):
+        known = old.select("user_id", "movie_id", F.struct("ingested_at", "rating_id").alias("known"))
+        return (rows.join(known, ["user_id", "movie_id"], "left")
+                .where(F.col("known").isNull() | (F.struct("ingested_at", "rating_id") > F.col("known"))).select(*rows.columns))
+    return target.merge(latest_per_key(batch.where(is_valid())), latest_per_key, newer).select(*LATEST_COLUMNS)
+
+
+HISTORY_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "version", "valid_from", "valid_to"]
+
+
+def versions_of(rows: DataFrame) -> DataFrame:
+    """Ratings with the time span in which each was the current one of its user and movie."""
+    in_order = Window.partitionBy("user_id", "movie_id").orderBy("valid_from", "rating_id")
+    return rows.select("rating_id", "user_id", "movie_id", "rating", F.row_number().over(in_order).cast("int").alias("version"),
+                       "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+def merge_history(target: VersionedTable, batch: DataFrame) -> DataFrame:
+    """Add a batch of feed rows to a table of all versions of each rating.
+
+    A new version closes the one before it, also when it arrives late and
+    belongs between older ones. Ratings that the table holds are left out.
+    """
+    rows = valid_ratings(batch).select("rating_id", "user_id", "movie_id", "rating", F.col("ingested_at").alias("valid_from"))
+    return target.merge(rows, versions_of, lambda new, old: new.join(old.select("rating_id"), "rating_id", "left_anti")
+                        .select(*new.columns)).select(*HISTORY_COLUMNS)
 
 
 def user_stats(valid: DataFrame) -> DataFrame:
@@ -122,7 +168,6 @@ def ranked(df: DataFrame, order: list, n: int) -> DataFrame:
     The limit is planned as a per-partition top-n followed by one small merge,
     so only n rows per partition move.
     """
-    from pyspark.sql import Window
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 

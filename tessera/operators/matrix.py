@@ -89,19 +89,6 @@ def to_blocks(entries: DataFrame, keys: list[str] = ["matrix"], rows: int = BLOC
                        keys, "v", rows, cols)
 
 
-def add_blocks(m: DataFrame, n: DataFrame, how: str = "outer", size: int = BLOCK * BLOCK
-               ) -> DataFrame:
-    """Cell-by-cell sum of matching blocks. ``how="outer"`` treats a block
-    missing on one side as zeros; ``how="inner"`` keeps only blocks on both."""
-    zeros = F.array_repeat(F.lit(0.0), size)
-    joined = (m.select("block_i", "block_j", F.col("data").alias("a"))
-              .join(n.select("block_i", "block_j", F.col("data").alias("b")),
-                    ["block_i", "block_j"], "full_outer" if how == "outer" else "inner"))
-    total = F.zip_with(F.coalesce("a", zeros), F.coalesce("b", zeros),
-                       lambda x, y: F.round(x + y, 3))
-    return joined.select("block_i", "block_j", total.alias("data"))
-
-
 def blocks_in_both(entries: DataFrame) -> DataFrame:
     """Block coordinates with a valid entry in both M and N."""
     k = valid_entries(entries).select("matrix", *block_key(F.col("i"), F.col("j"))[:2]).distinct()

@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import from_thousandths
-from tessera.operators.matrix import (add_blocks, block_density, block_key, block_text,
+from tessera.operators.matrix import (block_density, block_key, block_text,
                                       blocks_in_both, duplicate_coordinates, entry_rejects,
                                       matrix_sum, row_sums, summed_cells, to_blocks,
                                       transposed_product, valid_entries)
 from tessera.session import fresh_dir, read_table
-from tessera.sources.delimited import read_matrix_text
+from tessera.sources.delimited import read_typed_table
 from tessera.sources.text import snapshot, write_records
 
 
+MATRIX_TEXT = {"i": "long", "j": "long", "v": "number"}
+
+
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "matrix_entries")
 
@@ -42,13 +45,16 @@ def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transposed_product(_entries(spark, tables_dir))
 
 
+def in_shared_blocks(entries: DataFrame) -> DataFrame:
+    """Valid entries inside blocks that both matrices touch."""
+    valid = valid_entries(entries)
+    return (valid.select("*", *block_key(F.col("i"), F.col("j"))[:2])
+            .join(blocks_in_both(entries), ["block_i", "block_j"], "left_semi").select(*entries.columns))
+
+
 def shared_block_sum(entries: DataFrame) -> DataFrame:
     """Coordinates inside blocks that both matrices touch, summed."""
-    keep = blocks_in_both(entries)
-    valid = valid_entries(entries)
-    inside = (valid.select("*", *block_key(F.col("i"), F.col("j"))[:2])
-              .join(keep, ["block_i", "block_j"], "left_semi"))
-    return (summed_cells(inside, [])
+    return (summed_cells(in_shared_blocks(entries), [])
             .select("i", "j", from_thousandths(F.col("t")).alias("v")))
 
 
@@ -56,8 +62,8 @@ def matrix_add_blocks_job(spark: SparkSession, m_path: str, n_path: str,
                           output_path: str) -> DataFrame:
     """Block-wise M + N from ``i,j,v`` text files, blocks on both sides only;
     writes the kept blocks as tuple-style text and returns the entries."""
-    entries = (read_matrix_text(spark, m_path).withColumn("matrix", F.lit("M"))
-               .unionByName(read_matrix_text(spark, n_path).withColumn("matrix", F.lit("N"))))
+    entries = (read_typed_table(spark, m_path, MATRIX_TEXT).withColumn("matrix", F.lit("M"))
+               .unionByName(read_typed_table(spark, n_path, MATRIX_TEXT).withColumn("matrix", F.lit("N"))))
     total = shared_block_sum(entries)
     blocks = to_blocks(total.withColumn("matrix", F.lit("S")), ["matrix"]).drop("matrix")
     write_records(block_text(blocks, "tuple"), output_path)
@@ -73,20 +79,15 @@ def matrix_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_blocks(_entries(spark, tables_dir), ["matrix"])
 
 
-def _side_blocks(entries: DataFrame, side: str) -> DataFrame:
-    return to_blocks(entries.where(F.col("matrix") == side), ["matrix"]).drop("matrix")
-
-
 def block_add(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Block forms of M and N added cell by cell; a missing block is zeros."""
-    entries = _entries(spark, tables_dir)
-    return add_blocks(_side_blocks(entries, "M"), _side_blocks(entries, "N"), "outer")
+    """Blocks of M + N; a block missing from one side is zeros. Cells are added
+    while sparse and packed once."""
+    return to_blocks(_entries(spark, tables_dir), [])
 
 
 def block_text_tuple_style(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks present in both matrices, summed, as tuple-style text records."""
-    entries = _entries(spark, tables_dir)
-    blocks = add_blocks(_side_blocks(entries, "M"), _side_blocks(entries, "N"), "inner")
+    blocks = to_blocks(in_shared_blocks(_entries(spark, tables_dir)), [])
     text = snapshot(block_text(blocks, "tuple"), f"{fresh_dir(spark, 'block_text_tuple')}/records")
     write_records(text, f"{fresh_dir(spark, 'block_text_tuple')}/text")
     return text
@@ -94,8 +95,7 @@ def block_text_tuple_style(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def block_text_tab_style(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every summed block (either matrix) as tab-keyed text records."""
-    entries = _entries(spark, tables_dir)
-    blocks = add_blocks(_side_blocks(entries, "M"), _side_blocks(entries, "N"), "outer")
+    blocks = block_add(spark, tables_dir)
     run = fresh_dir(spark, "block_text_tab")
     text = snapshot(block_text(blocks, "tab"), f"{run}/records")
     write_records(text, f"{run}/text")

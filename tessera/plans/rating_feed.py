@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.corating import co_rating_pairs
 from tessera.operators.feed import (VersionedTable, bernoulli_sample, distinct_ratings,
-                                    hash_uniform, is_valid, latest_per_key, merge_latest, movie_stats,
+                                    hash_uniform, is_valid, latest_per_key, merge_history, merge_latest, movie_stats,
                                     quarantined, ranked, user_stats, valid_ratings, validated)
+from tessera.operators import neighbours
 from tessera.operators.ratings import half_star_histogram
 from tessera.operators.sketches import (approx_distinct, approx_distinct_by, approx_median_by,
                                         heavy_hitters)
@@ -46,6 +47,28 @@ def latest_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_latest(target, distinct_ratings(_feed(spark, tables_dir)))
 
 
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each user's rating of each movie and when it was the current one."""
+    return merge_history(VersionedTable(spark, fresh_dir(spark, "rating_history")), _feed(spark, tables_dir))
+
+
+def _rated_movies(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """Each user and movie with a valid rating once, saved."""
+    return snapshot(_feed(spark, tables_dir).where(is_valid()).select("user_id", "movie_id").distinct(), f"{work_dir}/rated")
+
+
+def movie_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each movie, the ten movies most often rated by the same users."""
+    return neighbours.movie_neighbours(_rated_movies(spark, tables_dir, fresh_dir(spark, "movie_neighbours")))
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each user, up to ten movies that are neighbours of those they rated."""
+    run = fresh_dir(spark, "movie_recommendations")
+    rated = _rated_movies(spark, tables_dir, run)
+    return neighbours.recommendations(rated, snapshot(neighbours.movie_neighbours(rated), f"{run}/neighbours"))
+
+
 def rating_histogram_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per exact truncated mean of their valid, de-duplicated ratings."""
     feed = _feed(spark, tables_dir)
@@ -308,6 +331,27 @@ FROM um a JOIN um b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 20
 """
 
+RATING_HISTORY_SQL = VALID_FEED_SQL + """
+SELECT rating_id, user_id, movie_id, rating, row_number() OVER w AS version, ingested_at AS valid_from,
+       lead(ingested_at) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY user_id, movie_id ORDER BY ingested_at, rating_id)
+"""
+
+NEIGHBOURS_SQL = VALID_FEED_SQL + """,
+r AS (SELECT DISTINCT user_id, movie_id FROM v),
+c AS (SELECT a.movie_id, b.movie_id AS neighbour_id, count(*) AS n_users
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+n AS (SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY n_users DESC, neighbour_id) AS rank,
+             neighbour_id, n_users FROM c QUALIFY rank <= 10)
+"""
+MOVIE_NEIGHBOURS_SQL = NEIGHBOURS_SQL + "SELECT * FROM n"
+
+MOVIE_RECOMMENDATIONS_SQL = NEIGHBOURS_SQL + """,
+s AS (SELECT r.user_id, n.neighbour_id AS movie_id, sum(n.n_users)::BIGINT AS score FROM r JOIN n USING (movie_id) GROUP BY 1, 2)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank, movie_id, score
+FROM s ANTI JOIN r USING (user_id, movie_id) QUALIFY rank <= 10
+"""
+
 USER_RATING_DRIFT_SQL = VALID_FEED_SQL + """,
 y AS (SELECT user_id, CAST(year(rated_on) AS INT) AS y, avg(rating) AS m FROM v GROUP BY 1, 2)
 SELECT user_id, min(y) AS first_year, max(y) AS last_year, arg_min(m, y) AS first_mean,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ratings import (bucket_counts, floor_histogram, text_histogram,
                                        user_sums, with_truncated_bucket)
 from tessera.session import fresh_dir, read_table
+from tessera.sources.delimited import load_audit, typed_fields
 from tessera.sources.rating_lines import (decimal_ratings, parse_rating_lines,
                                           raw_text_ratings, whole_number_ratings)
 from tessera.sources.text import (export_files, read_exported_files, read_lines,
@@ -102,6 +103,19 @@ def rating_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects
 
 
+RATING_TEXT = {"user_id": "long", "rating": "double", "rated_on": "date"}
+
+
+def typed_load_audit(spark: SparkSession, tables_dir: str, schema: dict[str, str] = RATING_TEXT) -> DataFrame:
+    """Load every raw line under a declared schema and count by file and field
+    the values read, missing and bad; the typed rows are written beside it."""
+    run = fresh_dir(spark, "typed_load")
+    lines = _lines(spark, tables_dir)
+    typed = snapshot(lines.select("file_name", "line_no", *typed_fields(F.col("line"), schema)), f"{run}/read")
+    typed.select("file_name", "line_no", *schema).write.parquet(f"{run}/typed")
+    return load_audit(typed, "file_name", schema)
+
+
 def movie_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-movie accepted lines, distinct users and mean rating."""
     accepted, _ = parse_rating_lines(_lines(spark, tables_dir))
@@ -184,6 +198,18 @@ m AS (SELECT user_id, AVG(rating) AS mean FROM r WHERE rating IS NOT NULL GROUP
 SELECT floor(mean * 10) / 10 AS bucket, COUNT(*) AS n_users FROM m GROUP BY 1
 """
 
+TYPED_LOAD_AUDIT_SQL = """
+WITH f AS (SELECT file_name, list_transform(string_split(line, ','), lambda x: trim(x, ' \t\r')) AS f FROM rating_lines),
+t AS (SELECT file_name, unnest([
+        {'field': 'user_id', 'text': f[1], 'ok': regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL},
+        {'field': 'rating', 'text': f[2], 'ok': regexp_full_match(f[2], '[+-]?[0-9]+([.][0-9]+)?')},
+        {'field': 'rated_on', 'text': f[3],
+         'ok': regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(f[3] AS DATE) IS NOT NULL}]) AS v FROM f)
+SELECT file_name, v.field, count(*) FILTER (coalesce(v.text, '') <> '' AND v.ok) AS n_ok,
+       count(*) FILTER (coalesce(v.text, '') = '') AS n_missing, count(*) FILTER (coalesce(v.text, '') <> '' AND NOT v.ok) AS n_bad
+FROM t GROUP BY 1, 2
+"""
+
 MOVIE_LINE_COUNTS_SQL = """
 WITH t AS (SELECT file_name, line_no, trim(line, ' \t\r') AS t FROM rating_lines),
 h AS (SELECT file_name, line_no, TRY_CAST(rtrim(t, ':') AS BIGINT) AS movie_id FROM t

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import record_text
 from tessera.session import list_children, path_exists
 
 
@@ -107,12 +108,12 @@ def read_exported_files(spark: SparkSession, out_dir: str,
                     "line"))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Headerless text lines, the columns joined by ``sep``.
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", brackets: bool = False) -> None:
+    """Headerless text lines, the columns joined by ``sep``, with ``brackets`` as ``(a,b)``.
 
     Values are written as Spark prints them, unquoted; null prints as empty.
     """
-    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    line = record_text([F.col(c) for c in df.columns], sep, brackets)
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 

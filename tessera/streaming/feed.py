@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import is_half_star, truncated_mean
-from tessera.operators.feed import LATEST_COLUMNS, is_valid, latest_per_key
+from tessera.operators.feed import VersionedTable, is_valid, merge_latest
 from tessera.session import list_children, path_exists
 
 FEED_SCHEMA = ("rating_id bigint, user_id bigint, movie_id bigint, rating double, "
@@ -114,16 +114,11 @@ def histogram_stream(stream: DataFrame, state_dir: str, out_dir: str, checkpoint
 def latest_ratings_stream(stream: DataFrame, target_dir: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
     """Upsert each batch's valid ratings into a current-ratings table keyed by
-    user and movie. Version n is built from version n-1 and batch n, so a
-    replayed batch rebuilds the same version."""
-    spark = stream.sparkSession
-    versions = BatchTable(spark, target_dir)
+    user and movie. Merging a batch again changes nothing, so a replayed batch is safe."""
+    target = VersionedTable(stream.sparkSession, target_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.where(is_valid()).select(*LATEST_COLUMNS)
-        prev = versions.latest_before(batch_id)
-        rows = incoming if prev is None else prev.select(*LATEST_COLUMNS).unionByName(incoming)
-        versions.write(batch_id, latest_per_key(rows))
+        merge_latest(target, batch)
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, once)
 

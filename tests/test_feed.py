@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import neighbours
 from tessera.operators.corating import co_rating_pairs
-from tessera.operators.feed import VersionedTable, merge_latest
+from tessera.operators.feed import VersionedTable, merge_history, merge_latest
 from tessera.operators.sketches import heavy_hitters
 from tessera.plans import rating_feed as rfeed
 
@@ -16,7 +17,8 @@ SQL_CHECKED = ["rating_histogram_feed", "rating_histogram_by_year", "ratings_val
                "movie_rating_stats", "top_movies_by_mean", "most_active_users",
                "movie_star_distribution", "daily_rating_counts", "late_arrivals",
                "source_channel_counts", "movie_co_rating_pairs",
-               "user_rating_drift", "user_retention"]
+               "user_rating_drift", "user_retention", "rating_history", "movie_neighbours",
+               "movie_recommendations"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
@@ -49,6 +51,38 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001, tmp_dir):
     assert once == other == as_multiset(rfeed.latest_ratings_upsert(spark, sf001).collect())
 
 
+def test_history_rewrites_only_what_changes(spark, sf001, duck, tmp_dir):
+    feed = spark.read.parquet(f"{sf001}/movie_ratings.parquet")
+    table = VersionedTable(spark, f"{tmp_dir}/history")
+    late = feed.where("rating_id % 7 = 0")
+    merge_history(table, feed.where("rating_id % 7 != 0"))
+    merge_history(table, late)
+    whole = table.part_paths()
+    assert as_multiset(merge_history(table, late).collect()) == as_multiset(duck.execute(rfeed.RATING_HISTORY_SQL).fetchall())
+    assert table.part_paths() == whole
+    one = late.where("rating is not null").limit(1).withColumn("rating_id", F.lit(10 ** 12)).withColumn("rating", F.lit(5.0))
+    before = table.current().count()
+    assert merge_history(table, one.withColumn("rated_on", F.to_date(F.lit("2020-01-01")))).count() == before + 1
+    changed = [part for part, path in table.part_paths().items() if path != whole[part]]
+    assert len(changed) == 1
+
+
+def test_neighbours_through_the_most_active_users_alone(spark, monkeypatch):
+    # Ten users with nested lists of movies, of which only the three longest are masked.
+    monkeypatch.setattr(neighbours, "MASKED_USERS", 3)
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 4)
+    rows = {(u, m) for u in range(10) for m in range(60) if m % (u + 1) == 0} | {(99, 99), (0, 70), (1, 71), (0, 71)}
+    users = defaultdict(set)
+    for u, m in rows:
+        users[m].add(u)
+    want = []
+    for m in users:
+        near = sorted((-len(users[m] & users[o]), o) for o in users if o != m and users[m] & users[o])
+        want += [(m, rank, o, -n) for rank, (n, o) in enumerate(near[:10], 1)]
+    got = neighbours.movie_neighbours(spark.createDataFrame(sorted(rows), "user_id long, movie_id long"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_approx_distinct_per_movie_bounds(spark, sf001, duck):
     est = {r[0]: r[1] for r in rfeed.approx_distinct_users_per_movie(spark, sf001).collect()}
     exact = dict(duck.execute(rfeed.VALID_FEED_SQL +

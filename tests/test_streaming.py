@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tessera.operators.feed import VersionedTable
 from tessera.streaming.feed import (BatchTable, dedup_to_table, histogram_stream,
                                     latest_ratings_stream, read_feed_stream)
 from tessera.streaming.rating_files import ingest_rating_files, ingested
@@ -71,7 +72,7 @@ def test_histogram_and_upsert_across_restart(spark, tmp_path):
     # user 1: 4, 3, 2 -> 3.0; user 2: 2.5 -> 2.5; user 3: 5 -> 5.0; user 4: 1 -> 1.0
     assert hist == {3.0: 1, 2.5: 1, 5.0: 1, 1.0: 1}
     latest = {(r["user_id"], r["movie_id"]): r["rating"]
-              for r in BatchTable(spark, args_u[0]).latest().collect()}
+              for r in VersionedTable(spark, args_u[0]).current().collect()}
     assert latest == {(1, 10): 2.0, (1, 11): 3.0, (2, 11): 2.5, (3, 10): 5.0, (4, 12): 1.0}
 
 
