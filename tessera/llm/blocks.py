@@ -134,9 +134,14 @@ def per_row(rows: int, row: np.ndarray, weight: np.ndarray | None = None) -> np.
 
 
 def map_batches(f: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]):
-    """Turn a function of one Arrow batch into one for ``DataFrame.mapInArrow``."""
+    """Turn a function of one Arrow batch into one for ``DataFrame.mapInArrow``.
+
+    Workers live on after a task; memory that Arrow no longer needs is given back.
+    """
     def run(batches):
         for batch in batches:
             if batch.num_rows:
                 yield from f(batch)
+            del batch
+            pa.default_memory_pool().release_unused()
     return run

@@ -54,16 +54,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
             .select("source", "source_size", "target"))
 
 
-def mix_sources(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), quality: Column | None = None,
-                seed: int = 17) -> DataFrame:
-    """The columns ``keep`` with ``size, source_size, target, passes, taken`` for each document.
-
-    ``size`` is the number of words. ``taken`` counts the words that the mix
-    takes of the document: ``passes`` complete copies and, in the last
-    incomplete pass, the whole text or, for the one document on the boundary,
-    its first words. So each source's total is its target, rounded. A missing
-    text has size 0; documents without a source form a source of their own.
-    """
+def _shares(docs: DataFrame, keep: list[str], quality: Column | None = None, seed: int = 17) -> DataFrame:
+    """The columns ``keep`` as ``kept_<name>`` with ``size, source_size, target, passes, copies``."""
     text, quality = F.col("text"), text_quality(F.col("text")) if quality is None else quality
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), text), 11) + 0.5) / F.lit(float(1 << 53))
     rows = docs.select(*(F.col(c).alias(f"kept_{c}") for c in keep), F.col("source").alias("source"),
@@ -83,31 +75,33 @@ def mix_sources(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), quality: C
     passes = F.coalesce(F.floor(F.round("target") / F.when(whole > 0, whole)), F.lit(0)).cast("long")
     start = F.col("range_start") + F.col("running") - size
     rest = F.round("target").cast("long") - F.col("passes") * whole - start
+    once_more = F.when(size == 0, F.col("passes") == 0).otherwise((rest > 0) & (2 * rest >= size))
     return (rows.withColumn("running", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
             .join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
-            .withColumn("passes", passes)
-            .withColumn("taken", F.col("passes") * size + F.greatest(F.lit(0), F.least(size, rest)))
-            .select(*(F.col(f"kept_{c}").alias(c) for c in keep), "size", "source_size", "target", "passes", "taken"))
+            .withColumn("passes", passes).withColumn("copies", F.col("passes") + once_more.cast("long")))
+
+
+def mix_sources(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), quality: Column | None = None,
+                seed: int = 17) -> DataFrame:
+    """The columns ``keep`` with ``size, source_size, target, passes, taken`` for each document.
+
+    ``size`` is the number of words. ``taken`` counts the words that the mix
+    takes of the document: ``passes`` complete copies and, in the last
+    incomplete pass, one more or none. The document on the boundary is taken
+    whole or left out, whichever ends nearer the target. A missing text has size
+    0; documents without a source form a source of their own.
+    """
+    return _shares(docs, list(keep), quality, seed).select(
+        *(F.col(f"kept_{c}").alias(c) for c in keep), "size", "source_size", "target", "passes",
+        (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, with one row for each copy taken.
 
-    A document taken in part gives its first words only, with ``n_chars``, where
-    there is such a column, set to their length.
+    Texts stay whole. Documents without words cost nothing and are kept.
     """
     columns = docs.columns
-    names = {c: f"{c}" for c in columns}
-    mixed = mix_sources(docs, keep=tuple(["doc_id", *(c for c in columns if c != "doc_id")]))
-    part = F.col("taken") - F.col("passes") * F.col("size")
-    cut = F.array_join(F.slice(F.split("text", "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])"), 1,
-                               F.greatest(part, F.lit(1)).cast("int")), "")
-    copies = F.concat(F.array_repeat(F.lit(True), F.col("passes").cast("int")),
-                      F.when((part > 0) | ((F.col("size") == 0) & (F.col("passes") == 0)), F.array(part == F.col("size")))
-                      .otherwise(F.array().cast("array<boolean>")))
-    out = mixed.withColumn("whole_copy", F.explode(copies))
-    out = out.withColumn("text", F.when(F.col("whole_copy"), F.col("text")).otherwise(cut))
-    if "n_chars" in names:
-        out = out.withColumn("n_chars", F.when(F.col("whole_copy"), F.col("n_chars"))
-                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*columns)
+    shares = _shares(docs, ["doc_id", *(c for c in columns if c != "doc_id")])
+    copies = shares.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    return copies.select(*(F.col(f"kept_{c}").alias(c) for c in columns))

@@ -154,12 +154,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, most: float = 0.7) ->
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, most: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose toxicity is below ``most``, with all their columns."""
-    def run(batch: pa.RecordBatch):
-        for block in text_blocks(batch.column("text")):
+    """The rows of ``docs`` whose toxicity is below ``most``, with all their columns.
+
+    Only texts go to Python, and one number for each comes back.
+    """
+    @F.arrow_udf("double")
+    def toxicity(text: pa.Array) -> pa.Array:
+        scores = [np.empty(0)]
+        for block in text_blocks(text):
             sentence, row, _, keys = _sentences(block)
             z = np.clip(_logits(model, len(row), sentence, keys), -30, 30)
-            clean = np.exp(-np.bincount(row, weights=np.logaddexp(0, z), minlength=block.rows))
-            yield batch.slice(block.first, block.rows).filter(pa.array(1 - clean < most))
+            scores.append(-np.expm1(-np.bincount(row, weights=np.logaddexp(0, z), minlength=block.rows)[:block.rows]))
+        return pa.array(np.concatenate(scores))
 
-    return docs.mapInArrow(map_batches(run), docs.schema)
+    return docs.where(toxicity("text") < most)

@@ -83,13 +83,19 @@ def test_repeated_passages_match_brute_force(spark, largest):
 
 
 def test_mix_meets_targets(spark):
-    rows = mixing.mix_sources(table(spark, [prose(k, 5 + k) for k in range(90)]), ("doc_id", "source")).collect()
+    docs = table(spark, [prose(k, 5 + k) for k in range(90)])
+    rows = mixing.mix_sources(docs, ("doc_id", "source")).collect()
     total = sum(r["size"] for r in rows)
     for number, source in enumerate(["s0", "s1", "s2"], 1):
         mine = [r for r in rows if r["source"] == source]
         assert mine[0]["target"] == pytest.approx(total * number / 6)
-        assert abs(sum(r["taken"] for r in mine) - mine[0]["target"]) <= 0.5
-        assert all(r["taken"] <= 3 * r["size"] for r in mine)
+        # Documents are taken whole, so half of one may be missing or too much.
+        assert abs(sum(r["taken"] for r in mine) - mine[0]["target"]) <= 0.5 + max(r["size"] for r in mine) / 2
+        assert all(r["taken"] % r["size"] == 0 and r["taken"] <= 3 * r["size"] for r in mine)
+    clashing = docs.select("*", *(F.lit(1).alias(c) for c in ("size", "target", "taken", "source_size", "passes", "copies")))
+    mixed = Counter((r.doc_id, r.text) for r in mixing.mixed_documents(clashing).collect())
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert mixed == {(r["doc_id"], texts[r["doc_id"]]): r["taken"] // r["size"] for r in rows if r["taken"]}
 
 
 def test_sources_stop_at_three_passes(spark):
@@ -234,3 +240,14 @@ def test_odd_and_empty_tables(spark, odd):
         for changed in (mixing.mixed_documents(docs), suffix_dedup.without_repeats(docs), ngram_join.one_of_each_group(docs)):
             assert changed.columns == docs.columns and changed.count() >= 0
         assert pieces.encode_samples(docs, pieces.read_vocabulary()).where("not restored").count() == 0
+
+
+def test_clean_rows_are_those_with_a_low_score(spark):
+    # Invented words stand in for offensive ones.
+    texts = [prose(k, 40) + (". you zog blarg now. " if k % 3 == 0 else ". ") + prose(k + 500, 20) for k in range(240)] + ODD
+    docs = table(spark, texts)
+    model = toxicity.train_toxicity(docs.where("doc_id < 240"), labels(spark, [1] * 240, [int(k % 3 == 0) for k in range(240)]))
+    low = {r.doc_id for r in toxicity.score_toxicity(docs, model).where("score < 0.7").collect()}
+    kept = toxicity.keep_clean(docs, model)
+    assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == low
+    assert 150 < len(low) < 200
