@@ -3,7 +3,7 @@
 1. Toxic documents go.
 2. Of each group of near copies, the document with the smallest id stays.
 3. Passages of 400 bytes or more that occur elsewhere are cut out.
-4. Sources are mixed to their target weights; copies and parts of documents are rows of their own.
+4. Sources are mixed to their target weights; each copy of a document is a row of its own.
 5. The mixed texts are encoded, each in two sampled ways.
 
 Every stage takes ``(spark, docs, tables_dir)`` and works on what the one before it kept.
