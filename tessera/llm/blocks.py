@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

@@ -33,6 +33,7 @@ from tessera.sources.text import snapshot
 
 BLANK = np.isin(np.arange(256), [0x20, 0x09])
 BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
+BLOCK = 1 << 20  # larger than usual, as all states of the trie are counted once per block
 OUT_ROWS = 500_000
 LONGEST = 4
 MOST_PHRASES = 1_000_000
@@ -47,7 +48,7 @@ def _blocks(batch: pa.RecordBatch):
     langs = batch["lang"].to_pylist()
     known = {lang: np.frombuffer(lang.encode()[:8].ljust(8, b"\0"), np.uint64)[0] + np.uint64(len(lang)) for lang in set(langs)}
     salt = mix(np.array([known[lang] for lang in langs], np.uint64))
-    for block in text_blocks(batch["text"]):
+    for block in text_blocks(batch["text"], BLOCK):
         words, _ = find_words(block, BLANK | BREAK, lower=True)
         if len(words.key):
             words = words._replace(key=mix(words.key + salt[block.first + words.row]))
