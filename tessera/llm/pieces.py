@@ -37,21 +37,43 @@ from tessera.llm.blocks import mix
 
 SEGMENT = re.compile(r" ?[^ \n]+| |\n")
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a hash that tell whether a piece may begin with it.
+BEGIN_BITS = 18
+#: A task keeps the lattices of its segments up to this many characters, then starts anew.
+KEPT_CHARACTERS = 1_000_000
+#: Texts of this many characters together, or one longer text, are encoded at a time.
+LATTICE_CHARACTERS = 1_000_000
 
 
 class Vocabulary(NamedTuple):
-    """Pieces by length in characters (sorted hashes, ids, log probabilities), bytes, and what each id spells."""
+    """Pieces by length in characters, ids of bytes, and what each id spells.
 
-    by_length: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    Each length has the sorted hashes, ids and log probabilities of its pieces,
+    and the first bits of the hashes with which these and longer pieces begin.
+    ``letters`` holds the bytes of all ids one after another; those of id k end at ``ends[k + 1]``.
+    """
+
+    by_length: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     byte_ids: np.ndarray
     byte_score: float
-    spelling: list[bytes]
+    letters: np.ndarray
+    ends: np.ndarray
 
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
 
+def _first_bits(key: np.ndarray) -> np.ndarray:
+    return key >> np.uint64(64 - BEGIN_BITS)
+
+
+def _stretches(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``first[k], first[k] + 1, ...``, ``size[k]`` of them, for one k after another."""
+    ends = np.cumsum(size)
+    return np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def read_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a SentencePiece model with byte pieces; by default the one in ``TOKENIZER_DIR``."""
     from sentencepiece import SentencePieceProcessor
@@ -68,104 +90,185 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
         spelling[k] = text.encode()
     for b, k in enumerate(byte_ids):
         spelling[k] = bytes([b])
-    by_length = []
-    for size in range(1, max(map(len, pieces)) + 1):
+    longest = max(map(len, pieces))
+    by_length, begins = [], [[np.empty(0, np.uint64)] for _ in range(longest)]
+    for size in range(1, longest + 1):
         known = [text for text in pieces if len(text) == size]
         key = np.zeros(len(known), np.uint64)
-        for column in _code_points("".join(known)).reshape(-1, size).T:
+        for k, column in enumerate(_code_points("".join(known)).reshape(-1, size).T):
             key = key * STEP + column + np.uint64(1)
+            begins[k].append(_first_bits(key))
         order = np.argsort(key)
         by_length.append((key[order], np.array([pieces[t][0] for t in known], np.int64)[order],
                           np.array([pieces[t][1] for t in known], float)[order]))
-    return Vocabulary(by_length, byte_ids, -math.log(len(usual) + 50) - total, spelling)
+    return Vocabulary([(*piece, np.unique(np.concatenate(first))) for piece, first in zip(by_length, begins)], byte_ids,
+                      -math.log(len(usual) + 50) - total, np.frombuffer(b"".join(spelling), np.uint8),
+                      np.cumsum([0, *map(len, spelling)]))
+
+
+def spell(vocabulary: Vocabulary, ids) -> bytes:
+    """The bytes of a sequence of ids, with the space put before every text."""
+    ids = np.asarray(ids, np.int64)
+    first = vocabulary.ends[ids]
+    return vocabulary.letters[_stretches(first, vocabulary.ends[ids + 1] - first)].tobytes()
 
 
 def decode(vocabulary: Vocabulary, ids) -> str:
     """The text of a sequence of ids."""
-    return b"".join([vocabulary.spelling[k] for k in ids]).decode("utf-8", "replace")[1:]
+    return spell(vocabulary, ids).decode("utf-8", "replace")[1:]
 
 
 class Lattice(NamedTuple):
-    """All segments of a batch; a node is a character. For each edge: its node plus the
-    share of the node's ways that take it or an earlier edge, its log share, the next
-    node (-1: end of the segment) and where its ids begin in ``ids``."""
+    """Some different segments; a node is a character, its edges are the pieces that begin there.
+
+    Edges lie in the order of their nodes, shorter pieces first; those of node
+    k begin at ``edges[k]``. For each edge: the share of the node's ways that
+    take an earlier edge, its own log share, the next node (-1: end of the
+    segment) and where its ids begin in ``ids``.
+    """
 
-    upto: np.ndarray
+    edges: np.ndarray
+    below: np.ndarray
     share: np.ndarray
     next: np.ndarray
     first_id: np.ndarray
     ids: np.ndarray
 
 
-def build_lattice(vocabulary: Vocabulary, texts: list[str]) -> tuple[Lattice, list[np.ndarray]]:
-    """One lattice for several texts, and the first node of every segment of each text.
-
-    Equal segments are there once. Pieces are looked up for all characters at
-    a time, by length, and the total probability of all ways from a character
-    to the end of its segment is summed from the ends backwards.
+def _find_pieces(vocabulary: Vocabulary, points: np.ndarray, left: np.ndarray) -> list[tuple]:
+    """``nodes, ids, log probabilities`` of the pieces of each length; a character without a piece gets
+    a number above all ids. Only characters with which a longer piece can begin are looked at again."""
+    length = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+    single = (np.arange(len(points)), len(vocabulary.ends) + points.astype(np.int64), vocabulary.byte_score * length)
+    found, open_nodes, key = [single], single[0], np.zeros(len(points), np.uint64)
+    for k, (keys, ids, scores, begins) in enumerate(vocabulary.by_length):
+        inside = left[open_nodes] > k
+        open_nodes = open_nodes[inside]
+        key = key[inside] * STEP + points[open_nodes + k] + np.uint64(1)
+        likely = np.zeros(1 << BEGIN_BITS, bool)
+        likely[begins] = True
+        inside = likely[_first_bits(key)]
+        open_nodes, key = open_nodes[inside], key[inside]
+        if not len(open_nodes):
+            break
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            hit = keys[at] == key
+            node, at = open_nodes[hit], at[hit]
+            if k:
+                found.append((node, ids[at], scores[at]))
+            else:
+                single[1][node], single[2][node] = ids[at], scores[at]
+        elif k:
+            found.append((open_nodes[:0], ids, scores))
+    return found
+
+
+def _segment_lattice(vocabulary: Vocabulary, segments: list[str], sizes: np.ndarray) -> Lattice:
+    """The lattice of segments, one after another.
+
+    Pieces are looked up for all characters at a time, by length, and the total
+    probability of all ways from a character to the end of its segment is
+    summed from the ends backwards.
     """
-    cut = [SEGMENT.findall(" " + text) if text else [] for text in texts]
-    codes, segments = pd.factorize(np.array(list(chain.from_iterable(cut)), object))
-    sizes = np.fromiter(map(len, segments), np.int64, len(segments))
     base = int(sizes.sum())
-    first = (np.cumsum(sizes) - sizes)[codes]
-    nodes = np.split(first, np.cumsum(list(map(len, cut)))[:-1])
     points = _code_points("".join(segments))
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(base)  # characters to the segment's end
-    longest = len(vocabulary.by_length)
-    score, piece = np.full((base, longest), -np.inf, np.float32, "F"), np.zeros((base, longest), np.int32, "F")
-    key = np.zeros(base, np.uint64)
-    for k, (keys, ids, scores) in enumerate(vocabulary.by_length):
-        key = key[:base - k] * STEP + points[k:] + np.uint64(1)
-        inside = np.flatnonzero(left[:base - k] > k)
-        if len(keys):
-            likely = np.zeros(1 << 16, bool)
-            likely[keys >> np.uint64(48)] = True
-            inside = inside[likely[key[inside] >> np.uint64(48)]]
-            at = np.minimum(np.searchsorted(keys, key[inside]), len(keys) - 1)
-            hit = keys[at] == key[inside]
-            score[inside[hit], k], piece[inside[hit], k] = scores[at[hit]], ids[at[hit]]
-    longest = max(1, int(np.flatnonzero(np.isfinite(score).any(0)).max(initial=0)) + 1)
-    score, piece = np.ascontiguousarray(score[:, :longest]), piece[:, :longest]
-    spelt = np.flatnonzero(np.isneginf(score[:, 0]))  # characters without a piece are spelt in bytes
-    spellings = len(vocabulary.spelling)
-    length = 1 + (points[spelt] >= 0x80) + (points[spelt] >= 0x800) + (points[spelt] >= 0x10000)
-    score[spelt, 0], piece[spelt, 0] = vocabulary.byte_score * length, spellings + points[spelt].astype(np.int64)
-    total = np.zeros(base + longest)
-    order = np.argsort(left, kind="stable")
-    for some in np.split(order, np.flatnonzero(np.diff(left[order])) + 1) if base else ():
-        reach = min(longest, int(left[some[0]]))
-        after = score[some, :reach] + total[some[:, None] + np.arange(1, reach + 1)] * (np.arange(1, reach + 1) < left[some[0]])
-        most = after.max(1)
-        total[some] = most + np.log(np.exp(after - most[:, None]).sum(1))
-        score[some, :reach] = after - total[some, None]
-    node, k = np.nonzero(np.isfinite(score))
-    share = np.minimum(score[node, k], 0).astype(float)
-    upto = np.minimum(np.cumsum(np.exp(score), axis=1)[node, k].astype(float), 1.0)
-    upto[np.append(node[1:] != node[:-1], True)[:len(node)]] = 1.0
-    chosen = piece[node, k]
-    count, ids = np.ones(len(chosen), np.int64), chosen
-    if len(spelt):
-        letters = np.flatnonzero(chosen >= spellings)
+    found = _find_pieces(vocabulary, points, left)
+    count = np.zeros(base, np.int64)
+    for node, _, _ in found:
+        count[node] += 1
+    edges = np.concatenate([[0], np.cumsum(count)])
+    chosen, score, follow = np.empty(edges[-1], np.int32), np.empty(edges[-1]), np.empty(edges[-1], np.int64)
+    free, places = edges[:-1].copy(), []
+    for k, (node, ids, scores) in enumerate(found, 1):
+        at = free[node]
+        free[node] += 1
+        chosen[at], score[at], follow[at] = ids, scores, np.where(k < left[node], node + k, -1)
+        places.append(at)
+
+    total = np.zeros(base + 1)  # the last one belongs to the ends of segments
+    order = np.argsort(left.astype(np.min_scalar_type(int(left.max(initial=0)))), kind="stable")
+    fan = count[order]
+    by_left = _stretches(edges[order], fan)
+    gain, after, starts = score[by_left], follow[by_left], np.concatenate([[0], np.cumsum(fan)])
+    levels = [0, *(np.flatnonzero(np.diff(left[order])) + 1).tolist(), base] if base else [0]
+    for a, b in zip(levels[:-1], levels[1:]):
+        here = slice(starts[a], starts[b])
+        ways, begin = gain[here] + total[after[here]], starts[a:b] - starts[a]
+        most = np.maximum.reduceat(ways, begin)
+        total[order[a:b]] = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, fan[a:b])), begin))
+    share = np.minimum(score + total[follow] - np.repeat(total[:-1], count), 0)
+    below, chance, so_far = np.empty(len(share)), np.exp(share), np.zeros(base)
+    for (node, _, _), at in zip(found, places):
+        below[at] = so_far[node]
+        so_far[node] += chance[at]
+
+    spellings = len(vocabulary.ends)
+    lengths, ids = np.ones(len(chosen), np.int64), chosen
+    letters = np.flatnonzero(chosen >= spellings)  # characters without a piece are spelt in bytes
+    if len(letters):
         written = [chr(c - spellings).encode() for c in chosen[letters]]
-        count[letters] = list(map(len, written))
-        ids = np.repeat(chosen, count)
+        lengths[letters] = list(map(len, written))
+        ids = np.repeat(chosen, lengths)
         ids[ids >= spellings] = vocabulary.byte_ids[np.frombuffer(b"".join(written), np.uint8)]
-    return Lattice(node + upto, share, np.where(k + 1 < left[node], node + k + 1, -1),
-                   np.concatenate([[0], np.cumsum(count)]), ids.astype(np.int32)), nodes
+    return Lattice(edges, below, share, follow, np.concatenate([[0], np.cumsum(lengths)]), ids.astype(np.int32))
+
+
+def _append(a: Lattice, b: Lattice) -> Lattice:
+    return Lattice(np.concatenate([a.edges, b.edges[1:] + len(a.share)]), np.concatenate([a.below, b.below]),
+                   np.concatenate([a.share, b.share]),
+                   np.concatenate([a.next, np.where(b.next < 0, -1, b.next + len(a.edges) - 1)]),
+                   np.concatenate([a.first_id, b.first_id[1:] + len(a.ids)]), np.concatenate([a.ids, b.ids]))
+
+
+class Lattices:
+    """The lattice of all segments met so far, each there once; beyond ``most`` characters it starts anew."""
+
+    def __init__(self, vocabulary: Vocabulary, most: int = KEPT_CHARACTERS):
+        self.vocabulary, self.most = vocabulary, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.size, self.first = 0, {}
+        self.lattice = _segment_lattice(self.vocabulary, [], np.empty(0, np.int64))
+
+    def of_texts(self, texts: list[str]) -> tuple[Lattice, list[np.ndarray]]:
+        """A lattice that holds the texts, and the first node of every segment of each text."""
+        if self.size > self.most:
+            self._clear()
+        cut = [SEGMENT.findall(" " + text) if text else [] for text in texts]
+        codes, segments = pd.factorize(np.array(list(chain.from_iterable(cut)), object))
+        new = [s for s in segments if s not in self.first]
+        if new:
+            sizes = np.fromiter(map(len, new), np.int64, len(new))
+            self.first.update(zip(new, (self.size + np.cumsum(sizes) - sizes).tolist()))
+            self.lattice = _append(self.lattice, _segment_lattice(self.vocabulary, new, sizes))
+            self.size += int(sizes.sum())
+        first = np.fromiter(map(self.first.__getitem__, segments), np.int64, len(segments))[codes]
+        return self.lattice, np.split(first, np.cumsum(list(map(len, cut)))[:-1])
+
+
+def build_lattice(vocabulary: Vocabulary, texts: list[str]) -> tuple[Lattice, list[np.ndarray]]:
+    """One lattice for several texts, and the first node of every segment of each text."""
+    return Lattices(vocabulary).of_texts(texts)
 
 
 def _walk(lattice: Lattice, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Draw a way through each segment from the given nodes on; edges in text order."""
-    edges, places, place = [], [], np.arange(len(nodes))
+    edges, places, place = [], [], np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
     while len(nodes):
-        # Rounding must not push a draw into the next node.
-        draw = np.minimum(nodes + random.random(len(nodes)), np.nextafter(nodes + 1.0, 0))
-        edge = np.searchsorted(lattice.upto, draw, side="right")
+        draw = random.random(len(nodes))
+        edge = lattice.edges[nodes + 1] - 1  # the longest piece is mostly the likeliest
+        back = np.flatnonzero(lattice.below[edge] > draw)
+        while len(back):
+            edge[back] -= 1
+            back = back[lattice.below[edge[back]] > draw[back]]
         edges.append(edge)
         places.append(place)
-        going = lattice.next[edge] >= 0
-        nodes, place = lattice.next[edge][going], place[going]
+        follow = lattice.next[edge]
+        going = follow >= 0
+        nodes, place = follow[going], place[going]
     if not edges:
         return np.empty(0, np.int64)
     return np.concatenate(edges)[np.argsort(np.concatenate(places), kind="stable")]
@@ -173,38 +276,39 @@ def _walk(lattice: Lattice, nodes: np.ndarray, random: np.random.Generator) -> n
 
 def sample_ways(lattice: Lattice, nodes: np.ndarray, k: int, random: np.random.Generator) -> list[tuple]:
     """Up to ``k`` different ways ``(edges, log probability, inclusion score)``, largest noisy value first."""
-    def regions(edges: np.ndarray, first: int, barred: list[int], top: float):
-        """What is left after taking ``edges``: the same way up to a piece, then another piece."""
+    def regions(edges: np.ndarray, first: int, barred: list[int]) -> np.ndarray:
+        """Noisy values of what is left after taking ``edges``: the same way up to a piece, from ``first`` on,
+        then another piece."""
         share = lattice.share[edges]
-        before = np.concatenate([[0.0], np.cumsum(share)])[:-1]
-        left = -np.expm1(share)
+        before = np.cumsum(share) - share
+        left = -np.expm1(share[first:])
         if first < len(edges) and barred:
-            left[first] -= np.exp(lattice.share[barred]).sum()
+            left[0] -= np.exp(lattice.share[barred]).sum()
+        left[left <= 1e-12] = 0
         with np.errstate(divide="ignore"):
-            mass = before + np.log(np.where(left > 1e-12, left, 0))
-        mass[:first] = -np.inf
-        value = mass + random.gumbel(size=len(mass))
-        value = -np.logaddexp(-top, -value)  # cut off at the maximum of the region it came from
-        return value
+            return before[first:] + np.log(left) + random.gumbel(size=len(edges))[first:]
+
+    def largest(region: list) -> float:
+        """A region's largest value, cut off at the maximum ``top`` of the region that it came from."""
+        value, top = region[0], region[1]
+        return float(-np.logaddexp(-top, -value.max(initial=-np.inf)))
 
     begins = nodes
     top = random.gumbel()
     path = _walk(lattice, begins, random)
-    drawn, open_regions = [(path, top)], [[regions(path, 0, [], top), path, 0, []]]
-    following = -np.inf
+    drawn, open_regions = [(path, top)], [[regions(path, 0, []), top, path, 0, []]]
     while True:
-        best = max(open_regions, key=lambda r: r[0].max(initial=-np.inf))
-        following = best[0].max(initial=-np.inf)
+        best = max(open_regions, key=largest)
+        following = largest(best)
         if len(drawn) == k or not np.isfinite(following):
             break
-        value, path, first, barred = best
-        at = int(value.argmax())
-        value[at] = -np.inf
+        value, _, path, first, barred = best
+        at = first + int(value.argmax())
+        value[at - first] = -np.inf
         # Another edge out of the same node, in proportion to its share.
         low = path[at]
-        node = np.floor(lattice.upto[low]) - (lattice.upto[low] == np.floor(lattice.upto[low]))
-        out = np.arange(np.searchsorted(lattice.upto, node, side="right"),
-                        np.searchsorted(lattice.upto, node + 1, side="right"))
+        node = np.searchsorted(lattice.edges, low, side="right") - 1
+        out = np.arange(lattice.edges[node], lattice.edges[node + 1])
         taken = [int(low), *(barred if at == first else [])]
         out = out[~np.isin(out, taken)]
         weight = np.exp(lattice.share[out] - lattice.share[out].max())
@@ -215,7 +319,7 @@ def sample_ways(lattice: Lattice, nodes: np.ndarray, k: int, random: np.random.G
             rest = np.concatenate([[lattice.next[edge]], rest])
         new = np.concatenate([path[:at], [edge], _walk(lattice, rest, random)]).astype(np.int64)
         drawn.append((new, following))
-        open_regions.append([regions(new, at, taken, following), new, at, taken])
+        open_regions.append([regions(new, at, taken), following, new, at, taken])
     out = []
     for path, _ in drawn:
         score = float(lattice.share[path].sum())
@@ -232,33 +336,35 @@ def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, seed: in
     names = ["doc_id", "sample", "log_probability", "inclusion", "pieces", "restored"]
 
     def run(batches):
+        lattices = Lattices(vocabulary)
         for batch in batches:
             first = 0
             texts = [t or "" for t in batch.column("text").to_pylist()]
             keys = batch.column("doc_id").to_pylist()
             while first < len(texts):
                 last, size = first, 0
-                while last < len(texts) and (last == first or size + len(texts[last]) <= 400_000):
+                while last < len(texts) and (last == first or size + len(texts[last]) <= LATTICE_CHARACTERS):
                     size += len(texts[last])
                     last += 1
-                yield encode(batch.column("doc_id"), keys, texts, first, last)
+                yield encode(lattices, batch.column("doc_id"), keys, texts, first, last)
                 first = last
 
-    def encode(column, keys, texts, first, last):
-        lattice, nodes = build_lattice(vocabulary, texts[first:last])
+    def encode(lattices, column, keys, texts, first, last):
+        lattice, nodes = lattices.of_texts(texts[first:last])
         rows, numbers, scores, inclusions, ids, restored = [], [], [], [], [], []
         for at, begins in enumerate(nodes, first):
             key = 0 if keys[at] is None else int(keys[at]) + 1
             random = np.random.Generator(np.random.PCG64([seed, int(mix(np.array([key & (2**64 - 1)], np.uint64))[0])]))
+            whole = (" " + texts[at]).encode() if texts[at] else b""
             for number, (path, score, inclusion) in enumerate(sample_ways(lattice, begins, k, random)):
                 starts, sizes = lattice.first_id[path], lattice.first_id[path + 1] - lattice.first_id[path]
-                own = lattice.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+                own = lattice.ids[_stretches(starts, sizes)]
                 rows.append(at)
                 numbers.append(number)
                 scores.append(score)
                 inclusions.append(inclusion)
                 ids.append(own)
-                restored.append(decode(vocabulary, own.tolist()) == texts[at])
+                restored.append(spell(vocabulary, own) == whole)
         ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
         return pa.RecordBatch.from_arrays(
             [column.take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(scores), pa.array(inclusions),

@@ -112,6 +112,20 @@ def test_encodings_restore_text_and_differ(spark):
     assert max(ways.values()) == 1 and all(0 <= r.inclusion <= 1 for r in rows)
 
 
+def test_samples_do_not_depend_on_texts_before():
+    vocabulary, text = pieces.read_vocabulary(), prose(3, 60)
+    kept = pieces.Lattices(vocabulary, most=200)
+    expected = None
+    for before in ([], ["one other text"], [prose(4, 80)], ["", "x" * 300]):
+        kept.of_texts(before)
+        lattice, (nodes,) = kept.of_texts([text])
+        ids = [[lattice.ids[a:b].tolist() for a, b in zip(lattice.first_id[way], lattice.first_id[way + 1])]
+               for way, _, _ in pieces.sample_ways(lattice, nodes, 3, np.random.default_rng(5))]
+        expected = expected or ids
+        assert ids == expected
+    assert len(expected) == 3
+
+
 def test_sampled_ways_follow_their_probability():
     vocabulary = pieces.read_vocabulary()
     lattice, (nodes,) = pieces.build_lattice(vocabulary, ["the"])
