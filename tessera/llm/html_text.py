@@ -239,10 +239,14 @@ def extract_text(pages: DataFrame, training_pages: int = 200, together: int = 64
     """``page_id, url, text, n_chars`` for each row of ``pages``.
 
     The model is fitted on ``training_pages`` pages, picked by a hash of their
-    id; every page is then read whole.
+    id (of rows with the same id, one; rows without an id are not picked); every
+    page is then read whole.
     """
-    sample = pages.where("html is not null").select("page_id", "html").orderBy(
-        F.xxhash64("page_id"), "page_id", "html").limit(training_pages)
+    first = F.xxhash64("page_id"), F.col("page_id")
+    named = pages.where("html is not null and page_id is not null")
+    # Only ids are sorted; whole pages come to the driver for the picked ids alone.
+    ids = named.select("page_id").distinct().orderBy(*first).limit(training_pages)
+    sample = named.join(F.broadcast(ids), "page_id").groupBy("page_id").agg(F.min("html").alias("html")).orderBy(*first)
     model = train_tree_model([row["html"] for row in sample.collect()])
     kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
 
