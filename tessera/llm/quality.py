@@ -132,13 +132,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     At most ``rows_per_set`` positives and as many unlabelled documents, picked
     by a hash of their id, are used. The class prior is estimated as the share
     of good documents among all usable labels; labels of bad documents serve
-    for nothing else.
+    for nothing else. Where every document has a label, the unlabelled set is
+    drawn from all usable documents, with their labels hidden.
     """
     usable = F.lit(True) if usable is None else usable
     prior = labels.where(usable).agg(F.avg(F.col("quality").cast("double"))).first()[0]
     good = labelled_sample(docs, labels.where("quality = 1"), "quality", usable, rows_per_set)
-    ids = (docs.where(usable).select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_set))
+    pool = docs.where(usable & F.col("doc_id").isNotNull()).select("doc_id")
+    unlabelled = pool.join(labels.select("doc_id"), "doc_id", "left_anti")
+    ids = (pool if unlabelled.isEmpty() else unlabelled).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_set)
     web = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     rows = measured(good.select("text", F.lit(True).alias("good")).unionByName(
         web.select("text", F.lit(False).alias("good"))), "good").toPandas()
