@@ -14,7 +14,10 @@ Documents are dealt into chunks by a hash of their id. Each chunk sends the
 counts of its distinct words and pairs to groups of entries, where they are
 added up, and gets back the corpus counts of just these entries. So no task
 holds the whole model, and a frequent entry is one number for each chunk, not
-for each document. Missing or empty texts score 0.
+for each document. With many chunks this goes in levels: some chunks add up their
+counts first, each of their groups sends its sums on like a chunk, and the corpus
+counts come back the same way. So each task sends a bounded number of rows, however
+large the corpus. Missing or empty texts score 0.
 """
 
 from __future__ import annotations
@@ -28,11 +31,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import find_words, mix, per_row, text_blocks
+from tessera.session import fresh_dir
 
 CHUNK_BYTES = 1 << 23
+#: So many tasks at most add up their counts at a time, in as many groups of entries.
+FAN = 256
 #: Added to each word's count in the corpus; the target model adds the same share of its size.
 UNSEEN = 0.5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+SIZES = ("vocabulary", "n_words", "n_trusted_words")
+COUNTS = ("block long, place long, to_block long, to_place long, part long, size long, gaps binary, n binary, "
+          "n_trusted binary")
+TOTALS = ("block long, place long, part long, size long, n binary, n_trusted binary, vocabulary double, n_words double, "
+          "n_trusted_words double")
+
+
+class Level(NamedTuple):
+    """One level of adding up: hashes come in ``ranges`` ranges, which are cut into ``parts`` each;
+    ``fan`` senders meet."""
+
+    ranges: int
+    parts: int
+    fan: int
 
 
 class Chunk(NamedTuple):
@@ -76,38 +96,81 @@ def _unpack(column: pa.ChunkedArray, sizes: np.ndarray) -> list[np.ndarray]:
             if n else np.empty(0, np.int64) for x, n in zip(column, sizes)]
 
 
-def _count_chunk(groups: int):
-    """Counts of a chunk's entries, cut by ranges of the hash; a row for every group, also an empty one."""
+def _send(level: Level, block: int, place: int, entries: np.ndarray, n: np.ndarray, trusted: np.ndarray) -> pa.Table:
+    """Counts of the hash range ``place``, cut into parts; a row for every part, also an empty one."""
+    parts = level.parts
+    limits = np.array([((place * parts + k) << 64) // (level.ranges * parts) for k in range(1, parts)], np.uint64)
+    ends = np.concatenate([[0], np.searchsorted(entries, limits), [len(entries)]])
+    # Gaps between sorted hashes have fewer bytes than the hashes.
+    gaps = np.diff(entries, prepend=np.uint64(0)).view(np.int64)
+    firsts = ends[:-1][np.diff(ends) > 0]
+    gaps[firsts] = entries[firsts].view(np.int64)
+    same = {"block": block, "place": place, "to_block": block // level.fan}
+    return pa.table({c: pa.array(np.full(parts, v, np.int64)) for c, v in same.items()} | {
+        "to_place": pa.array(place * parts + np.arange(parts)), "part": pa.array(np.arange(parts)),
+        "size": pa.array(np.diff(ends)), "gaps": _pack(gaps, ends), "n": _pack(n, ends), "n_trusted": _pack(trusted, ends)})
+
+
+def _count_chunk(level: Level):
     def run(table: pa.Table) -> pa.Table:
         chunk = _read_chunk(table)
         size = len(chunk.entries)
         row = np.concatenate([chunk.row, chunk.row[chunk.follows]])
         n, trusted = (np.bincount(at, minlength=size) for at in (chunk.at, chunk.at[chunk.trusted[row]]))
-        limits = np.array([(k << 64) // groups for k in range(1, groups)], np.uint64)
-        ends = np.concatenate([[0], np.searchsorted(chunk.entries, limits), [size]])
-        # Gaps between sorted hashes have fewer bytes than the hashes.
-        gaps = np.diff(chunk.entries, prepend=np.uint64(0)).view(np.int64)
-        firsts = ends[:-1][np.diff(ends) > 0]
-        gaps[firsts] = chunk.entries[firsts].view(np.int64)
-        return pa.table({"chunk": pa.array(np.full(groups, table["chunk"][0].as_py(), np.int64)),
-                         "part": pa.array(np.arange(groups)), "size": pa.array(np.diff(ends)),
-                         "gaps": _pack(gaps, ends), "n": _pack(n, ends), "n_trusted": _pack(trusted, ends)})
+        return _send(level, table["chunk"][0].as_py(), 0, chunk.entries, n, trusted)
     return run
 
 
+def _received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct entries of all rows, and the place among them of each row's entries."""
+    gaps = _unpack(table["gaps"], table["size"].to_numpy())
+    return np.unique(np.concatenate([np.cumsum(x) for x in gaps]).view(np.uint64), return_inverse=True)
+
+
+def _sums(table: pa.Table, entries: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    return [np.bincount(at, weights=np.concatenate(_unpack(table[c], table["size"].to_numpy())), minlength=len(entries))
+            for c in ("n", "n_trusted")]
+
+
+def _answer(table: pa.Table, at: np.ndarray, totals: list[np.ndarray], sizes: dict[str, float]) -> pa.Table:
+    """Each sender's counts replaced by those of the corpus."""
+    ends = np.append(0, np.cumsum(table["size"].to_numpy()))
+    return pa.table({c: table[c] for c in ("block", "place", "part", "size")} |
+                    {c: _pack(total[at], ends) for c, total in zip(("n", "n_trusted"), totals)} |
+                    {c: pa.array(np.full(table.num_rows, v)) for c, v in sizes.items()})
+
+
 def _add_up(table: pa.Table) -> pa.Table:
-    """Replace each chunk's counts by those of all chunks, and add the group's number of words and sizes."""
-    size = table["size"].to_numpy()
-    ends = np.append(0, np.cumsum(size))
-    entries, at = np.unique(np.concatenate([np.cumsum(x) for x in _unpack(table["gaps"], size)]), return_inverse=True)
-    word = entries & 1 == 0
-    out = {c: table[c] for c in ("chunk", "part", "size")}
-    sizes = {"vocabulary": float(word.sum())}
-    for c in ("n", "n_trusted"):
-        total = np.bincount(at, weights=np.concatenate(_unpack(table[c], size)), minlength=len(entries))
-        out[c] = _pack(total[at], ends)
-        sizes[f"{c}_words"] = float(total[word].sum())
-    return pa.table(out | {c: pa.array(np.full(table.num_rows, v)) for c, v in sizes.items()})
+    """Corpus counts of a range, with its numbers of different words, words and trusted words."""
+    entries, at = _received(table)
+    totals, word = _sums(table, entries, at), entries & np.uint64(1) == 0
+    return _answer(table, at, totals, dict(zip(SIZES, (float(word.sum()), *(float(t[word].sum()) for t in totals)))))
+
+
+def _send_on(level: Level):
+    """Sums of the senders that met here, sent on as one sender."""
+    def run(table: pa.Table) -> pa.Table:
+        entries, at = _received(table)
+        return _send(level, table["to_block"][0].as_py(), table["to_place"][0].as_py(), entries, *_sums(table, entries, at))
+    return run
+
+
+def _hand_down(table: pa.Table, above: pa.Table) -> pa.Table:
+    _, at = _received(table)
+    above = above.sort_by("part")
+    totals = [np.concatenate(_unpack(above[c], above["size"].to_numpy())) for c in ("n", "n_trusted")]
+    return _answer(table, at, totals, {c: pc.sum(above[c]).as_py() for c in SIZES})
+
+
+def _corpus_counts(counts: DataFrame, levels: list[Level], work: str | None) -> DataFrame:
+    """For each row of ``counts``, the corpus counts of the same entries."""
+    receiver = counts.groupBy("to_block", "to_place")
+    if not levels:
+        return receiver.applyInArrow(_add_up, TOTALS)
+    path = f"{work}/level-{len(levels)}"  # read twice: on the way up and on the way down
+    receiver.applyInArrow(_send_on(levels[0]), COUNTS).write.parquet(path)
+    above = _corpus_counts(counts.sparkSession.read.parquet(path), levels[1:], work)
+    return receiver.cogroup(above.groupBy("block", "place")).applyInArrow(_hand_down, TOTALS)
 
 
 def _losses(chunk: Chunk, own: np.ndarray, count: np.ndarray, size: np.ndarray, vocabulary: float,
@@ -138,7 +201,7 @@ def _score_chunk(texts: pa.Table, totals: pa.Table) -> pa.Table:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
-                    chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+                    chunk_bytes: int = CHUNK_BYTES, fan: int = FAN) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` for each row; losses in nats a word.
 
     Trusted are all documents that have a ``usable`` label with a ``quality`` of 1.
@@ -152,10 +215,16 @@ def score_documents(docs: DataFrame, labels: DataFrame, usable: Column | None =
     # Rows without an id are dealt by their text; a label meets the documents of its id.
     dealt = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     rows = rows.select(F.pmod(dealt, F.lit(chunks)).alias("chunk"), "doc_id", "text", "is_label")
-    counts = rows.groupBy("chunk").applyInArrow(
-        _count_chunk(chunks), "chunk long, part long, size long, gaps binary, n binary, n_trusted binary")
-    totals = counts.groupBy("part").applyInArrow(
-        _add_up, "chunk long, part long, size long, n binary, n_trusted binary, vocabulary double, n_words double, "
-                 "n_trusted_words double")
-    return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+    levels, ranges, senders = [], 1, chunks
+    while not levels or senders > 1:
+        levels.append(Level(ranges, min(fan, senders), fan))
+        ranges, senders = ranges * levels[-1].parts, -(-senders // fan)
+    counts = rows.groupBy("chunk").applyInArrow(_count_chunk(levels[0]), COUNTS)
+    work = None
+    if len(levels) > 1:
+        work = fresh_dir(docs.sparkSession, "language_models")
+        counts.write.parquet(f"{work}/chunks")
+        counts = docs.sparkSession.read.parquet(f"{work}/chunks")
+    totals = _corpus_counts(counts, levels[1:], work)
+    return rows.groupBy("chunk").cogroup(totals.groupBy("block")).applyInArrow(
         _score_chunk, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")

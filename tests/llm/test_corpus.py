@@ -154,6 +154,26 @@ def test_formulas_stay_in_the_text():
     assert html_text.main_texts(html_text.train_tree_model([page]), [page]) == [f"{line}So a=2 holds."]
 
 
+def test_page_tables_with_odd_rows(spark):
+    line = "This is a long sentence of the article, with a comma and a stop at its end. " * 3
+    page = f"<html><body><div id=menu><a>One</a></div><article><p>{line}</p></article></body></html>"
+    rows = [(1, "u1", page), (1, "u1", page), (2, None, None), (None, "u3", page), (4, "u4", ""), (5, "u5", "no markup")]
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
+    got = Counter((r.page_id, r.url, r.text, r.n_chars) for r in html_text.extract_text(pages).collect())
+    full = line.strip()
+    assert got[1, "u1", full, len(full)] == 2 and got[None, "u3", full, len(full)] == 1
+    assert got[2, None, "", 0] == got[4, "u4", "", 0] == 1 and sum(got.values()) == len(rows)
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_quality_is_learnt_when_every_document_has_a_label(spark):
+    bad = [k % 3 == 0 for k in range(300)]
+    texts = [prose(k, 80) if not b else " ".join(w + "###" for w in prose(k, 80).split()) for k, b in enumerate(bad)]
+    docs, known = table(spark, texts), labels(spark, [int(not b) for b in bad], [0] * 300)
+    scores = dict(quality.score_quality(docs, quality.train_quality(docs, known)).select("doc_id", "score").collect())
+    assert np.mean([(scores[k] >= 0.7) != bad[k] for k in range(300)]) > 0.95
+
+
 def test_toxic_and_good_documents_are_told_apart(spark):
     toxic = [k % 3 == 0 for k in range(240)]
     texts = [prose(k, 40) + (". you utter fool. " if bad else ". ") + prose(k + 500, 20) for k, bad in enumerate(toxic)]
@@ -208,8 +228,10 @@ def test_language_models_count_every_word(spark):
     texts = [prose(k, 1500) for k in range(100)] + [f"{prose(k, 20)} rare{k // 4} find{k // 4}" for k in range(40)] + ["", None]
     trusted = {k for k in range(142) if k % 4 < 2}
     docs, known = table(spark, texts), labels(spark, [int(k in trusted) for k in range(142)], [0] * 142)
-    for chunk_bytes in (lm_scoring.CHUNK_BYTES, 100_000):
-        got = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, known, chunk_bytes=chunk_bytes).collect()}
+    # One chunk, one level of chunks, and three levels of up to three.
+    for chunk_bytes, fan in ((lm_scoring.CHUNK_BYTES, lm_scoring.FAN), (100_000, lm_scoring.FAN), (50_000, 3)):
+        scored = lm_scoring.score_documents(docs, known, chunk_bytes=chunk_bytes, fan=fan)
+        got = {r.doc_id: r.score for r in scored.collect()}
         assert [got[k] for k in range(142)] == pytest.approx(language_model_scores(texts, trusted), abs=1e-6)
 
 
