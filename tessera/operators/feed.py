@@ -144,6 +144,39 @@ def merge_history(target: VersionedTable, batch: DataFrame) -> DataFrame:
                         .select(*new.columns)).select(*HISTORY_COLUMNS)
 
 
+SOURCE_COLUMNS = ["user_id", "movie_id", "rating", "rated_on", "ingested_at", "rating_id", "file_name", "line_no"]
+
+
+def merge_sources(target: VersionedTable, feed: DataFrame, accepted_lines: DataFrame) -> DataFrame:
+    """Add valid feed rows and accepted lines of rating files to one table of all ratings.
+
+    Feed rows are known by their ``rating_id`` and lines by file and number, so
+    loading the same rows again changes nothing.
+    """
+    none = {"file_name": "string", "line_no": "bigint", "ingested_at": "timestamp", "rating_id": "bigint"}
+    sources = [valid_ratings(feed), accepted_lines.where(is_valid()).dropDuplicates(["file_name", "line_no"])]
+    rows = [s.select(*(F.col(c) if c in s.columns else F.lit(None).cast(none[c]).alias(c) for c in SOURCE_COLUMNS)) for s in sources]
+
+    def unknown(new, old):
+        held = old.select(*(F.col(c).alias(f"held_{c}") for c in ("user_id", "movie_id", "rating_id", "file_name", "line_no")))
+        same = [new[c[5:]].eqNullSafe(held[c]) for c in held.columns]
+        return new.join(held, same, "left_anti")
+    return target.merge(rows[0].unionByName(rows[1]), lambda together: together, unknown).select(*SOURCE_COLUMNS)
+
+
+def consolidated(rows: DataFrame) -> DataFrame:
+    """The current rating of each user and movie in a table of ``merge_sources``, its origin, and the ratings by source.
+
+    The latest day wins; on one day the feed goes before files, later arrivals and
+    larger ids before others, and later lines before earlier ones.
+    """
+    in_feed = F.col("rating_id").isNotNull()
+    best = F.max(F.struct("rated_on", in_feed.alias("in_feed"), "ingested_at", "rating_id", "file_name", "line_no", "rating"))
+    return (rows.groupBy("user_id", "movie_id").agg(best.alias("b"), F.count_if(in_feed).alias("n_feed"), F.count_if(~in_feed).alias("n_file"))
+            .select("user_id", "movie_id", "b.rating", "b.rated_on", F.when(F.col("b.in_feed"), "feed").otherwise("file").alias("origin"),
+                    "n_feed", "n_file"))
+
+
 def user_stats(valid: DataFrame) -> DataFrame:
     return (valid.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_ratings"),

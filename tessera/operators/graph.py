@@ -331,16 +331,25 @@ def _trail(ranks: DataFrame) -> list[str]:
     return [c for c in ranks.columns if c.startswith("rank_")]
 
 
-def _rank_round(ranks: DataFrame, ew: DataFrame, teleport: float, damping: float) -> DataFrame:
+def _edge_parts(edges_per_part: int) -> Column:
+    """Into how many parts the out-edges of a vertex with ``deg`` of them are split."""
+    return F.ceil(F.col("deg") / F.lit(edges_per_part))
+
+
+def _rank_round(ranks: DataFrame, ew: DataFrame, teleport: float, damping: float, edges_per_part: int) -> DataFrame:
     """Add one round of ``p' = teleport + damping * A p`` to ``ranks(id, deg, rank_0, ...)``.
 
     Each vertex row meets its out-edges (co-partitioned on the vertex id, so
     the edges are not shuffled) and emits one message per edge plus a row that
     carries its own columns on, so an unrolled chain of rounds stays linear in
-    size."""
+    size. A vertex whose edges are in several parts is copied to each of them."""
     carried = ["deg", *_trail(ranks)]
     types = dict(ranks.dtypes)
-    joined = ranks.join(ew, ranks["id"] == ew["src"], "left")
+    if "part" in ew.columns:
+        copies = ranks.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(_edge_parts(edges_per_part), F.lit(1)) - 1)))
+        joined = copies.join(ew, (copies["id"] == ew["src"]) & (copies["copy"] == ew["part"]), "left")
+    else:
+        joined = ranks.join(ew, ranks["id"] == ew["src"], "left")
     parts = F.array(
         F.struct(F.col("id").alias("to"), F.lit(0.0).alias("share"), *carried),
         F.struct(F.col("dst").alias("to"), (F.col(carried[-1]) * F.col("w")).alias("share"),
@@ -380,7 +389,7 @@ def _extrapolated(ranks: DataFrame, teleport: float) -> tuple[DataFrame, float]:
 
 def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping: float = 0.85,
              tol: float = 1e-8, max_rounds: int = 1000, rounds_per_save: int = 8,
-             partitions: int | None = None) -> DataFrame:
+             partitions: int | None = None, edges_per_part: int = 5_000_000) -> DataFrame:
     """PageRank with uniform teleport, the rank of dangling vertices spread
     evenly. ``vertices(id)``, ``edges(src, dst)``; loops and repeated edges
     are dropped. Returns ``(id, rank)``, ranks summing to 1.
@@ -395,14 +404,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping:
     below ``tol``. The final ranks are ``p`` divided by its sum.
 
     Edges are hash-partitioned on ``src`` once and cached, so each round
-    shuffles only the per-target partial sums, never the edge table.
+    shuffles only the per-target partial sums, never the edge table. Where a
+    vertex has more than ``edges_per_part`` out-edges, edges are partitioned by
+    source and part, and its rank goes to all parts, so no task holds all edges
+    of a hub.
     """
     spark = edges.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    ew = (e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-          .repartition(p, "src").persist(StorageLevel.MEMORY_AND_DISK))
     k = store.last()
     if k is None:
         v = (vertices.select("id").distinct()
@@ -411,6 +421,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping:
         k, ranks = 0, store.save(0, v.withColumn("rank_0", F.lit(1.0)))
     else:
         ranks = store.load(k)
+    weighted = e.join(out_deg, "src").withColumn("w", F.lit(1.0) / F.col("deg"))
+    if (ranks.agg(F.max("deg")).first()[0] or 0) > edges_per_part:
+        part = F.pmod(F.xxhash64("dst"), _edge_parts(edges_per_part))
+        ew = weighted.select("src", "dst", "w", part.alias("part")).repartition(p, "src", "part")
+    else:
+        ew = weighted.select("src", "dst", "w").repartition(p, "src")
+    ew = ew.persist(StorageLevel.MEMORY_AND_DISK)
     # Ranks are kept as multiples of 1 / N until the end.
     teleport = 1.0 - damping
     while True:
@@ -421,7 +438,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, store: RoundStore, damping:
             raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
         current = start.repartition(p, "id")
         for _ in range(rounds_per_save):
-            current = _rank_round(current, ew, teleport, damping)
+            current = _rank_round(current, ew, teleport, damping, edges_per_part)
         k += rounds_per_save
         ranks = store.save(k, current)
     ew.unpersist()

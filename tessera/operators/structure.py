@@ -134,7 +134,8 @@ def minimum_spanning_forest(edges: DataFrame, store: RoundStore) -> DataFrame:
                      .groupBy("id").agg(F.min(F.struct("edge", "to")).alias("p")).select("id", "p.to", "p.edge"))
             back = picks.select(F.col("id").alias("to"), F.col("to").alias("back"))
             # Two vertices that pick each other would chase each other; the smaller one stays.
-            stays = (F.col("back") == F.col("id")) & (F.col("id") < F.col("to"))
+            # A random quarter stays too, which cuts long chains of picks into short ones.
+            stays = (F.col("back") == F.col("id")) & (F.col("id") < F.col("to")) | (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(4)) == 0)
             out = picks.join(back, "to").select("id", F.when(stays, F.col("id")).otherwise(F.col("to")).alias("rep"), "edge")
             for _ in range(2):
                 then = out.select(F.col("id").alias("rep"), F.col("rep").alias("next"))

@@ -21,7 +21,7 @@ from tessera.operators.graph import (adjacency_edges, connected_components, degr
                                      graph_vertices, hop_counts, label_sizes, merge_adjacency,
                                      min_label_step, pagerank, propagate_labels, symmetric_edges,
                                      vertex_ids)
-from tessera.operators import structure
+from tessera.operators import critical, structure
 from tessera.operators.rounds import RoundStore
 from tessera.session import fresh_dir, read_table
 from tessera.sources.adjacency_lines import parse_adjacency_lines
@@ -228,6 +228,11 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.when(F.col("degree") > 1, F.col("n_triangles") / pairs).alias("clustering"))
 
 
+def critical_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that alone hold two parts of the adjacency graph together, and how many vertices each would cut off."""
+    return critical.critical_links(adjacency_edges(_adjacency(spark, tables_dir)), fresh_dir(spark, "critical_links"))
+
+
 # Expected results as SQL (DuckDB) over the table ``adjacency``.
 ADJACENCY_EDGES_SQL = "SELECT vertex_id AS src, unnest(neighbours) AS dst FROM adjacency"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions import from_thousandths
 from tessera.operators.matrix import (block_density, block_key, block_text,
                                       blocks_in_both, duplicate_coordinates, entry_rejects,
-                                      matrix_sum, row_sums, summed_cells, to_blocks,
+                                      matrix_sum, principal_directions, row_sums, summed_cells, to_blocks,
                                       transposed_product, valid_entries)
 from tessera.session import fresh_dir, read_table
 from tessera.sources.delimited import read_typed_table
@@ -45,6 +45,11 @@ def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transposed_product(_entries(spark, tables_dir))
 
 
+def matrix_principal_directions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` directions that hold most of each matrix, to compress its rows to ``k`` numbers."""
+    return principal_directions(_entries(spark, tables_dir), k)
+
+
 def in_shared_blocks(entries: DataFrame) -> DataFrame:
     """Valid entries inside blocks that both matrices touch."""
     valid = valid_entries(entries)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.corating import co_rating_pairs
-from tessera.operators.feed import (VersionedTable, bernoulli_sample, distinct_ratings,
-                                    hash_uniform, is_valid, latest_per_key, merge_history, merge_latest, movie_stats,
+from tessera.operators.feed import (VersionedTable, bernoulli_sample, consolidated, distinct_ratings,
+                                    hash_uniform, is_valid, latest_per_key, merge_history, merge_latest, merge_sources, movie_stats,
                                     quarantined, ranked, user_stats, valid_ratings, validated)
 from tessera.operators import neighbours
+from tessera.operators.offsets import adjusted_movie_scores
 from tessera.operators.ratings import half_star_histogram
 from tessera.operators.sketches import (approx_distinct, approx_distinct_by, approx_median_by,
                                         heavy_hitters)
+from tessera.plans.rating_files import TAGGED_LINES_SQL, parse_and_quarantine
 from tessera.session import fresh_dir, read_table
 from tessera.sources.text import snapshot
 
@@ -69,6 +71,21 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.recommendations(rated, snapshot(neighbours.movie_neighbours(rated), f"{run}/neighbours"))
 
 
+def ratings_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current rating per user and movie from the feed and the raw rating files,
+    and where it came from. Rejected lines and invalid feed rows are written beside it."""
+    run = fresh_dir(spark, "ratings_consolidated")
+    accepted, _ = parse_and_quarantine(read_table(spark, tables_dir, "rating_lines"), f"{run}/files")
+    feed = _feed(spark, tables_dir)
+    snapshot(quarantined(feed), f"{run}/feed_quarantine")
+    return snapshot(consolidated(merge_sources(VersionedTable(spark, f"{run}/rows"), feed, accepted)), f"{run}/ratings")
+
+
+def movie_scores_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie scores corrected for how generous or strict the users are who rated each movie."""
+    return adjusted_movie_scores(valid_ratings(_feed(spark, tables_dir)), fresh_dir(spark, "movie_scores"))
+
+
 def rating_histogram_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per exact truncated mean of their valid, de-duplicated ratings."""
     feed = _feed(spark, tables_dir)
@@ -373,3 +390,19 @@ WITH d AS (SELECT DISTINCT ON (rating_id) * FROM movie_ratings)
 SELECT user_id, time_bucket(INTERVAL 1 HOUR, ingested_at) AS window_start, COUNT(*) AS n_ratings
 FROM d GROUP BY 1, 2
 """
+
+RATINGS_CONSOLIDATED_SQL = TAGGED_LINES_SQL.rstrip() + """,
+d AS (SELECT DISTINCT ON (rating_id) * FROM movie_ratings),
+every AS (
+  SELECT user_id, movie_id, rating, rated_on, 1 AS in_feed, ingested_at, rating_id, '' AS file_name, 0 AS line_no FROM d
+  UNION ALL
+  SELECT user_id, movie_id, rating, rated_on, 0, TIMESTAMP '1970-01-01', 0, file_name, line_no FROM tagged
+  WHERE movie_id IS NOT NULL AND user_id IS NOT NULL),
+v AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_on DESC, in_feed DESC, ingested_at DESC,
+                                   rating_id DESC, file_name DESC, line_no DESC) AS place,
+             sum(in_feed) OVER (PARTITION BY user_id, movie_id) AS n_feed,
+             sum(1 - in_feed) OVER (PARTITION BY user_id, movie_id) AS n_file
+      FROM every WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2) AND rated_on IS NOT NULL)
+SELECT user_id, movie_id, rating, rated_on, CASE in_feed WHEN 1 THEN 'feed' ELSE 'file' END AS origin,
+       CAST(n_feed AS BIGINT) AS n_feed, CAST(n_file AS BIGINT) AS n_file FROM v WHERE place = 1
+"""

@@ -210,13 +210,14 @@ SELECT file_name, v.field, count(*) FILTER (coalesce(v.text, '') <> '' AND v.ok)
 FROM t GROUP BY 1, 2
 """
 
-MOVIE_LINE_COUNTS_SQL = """
+TAGGED_LINES_SQL = """
 WITH t AS (SELECT file_name, line_no, trim(line, ' \t\r') AS t FROM rating_lines),
 h AS (SELECT file_name, line_no, TRY_CAST(rtrim(t, ':') AS BIGINT) AS movie_id FROM t
       WHERE regexp_full_match(t, '[0-9]+:')),
 f AS (SELECT file_name, line_no, list_transform(string_split(t, ','), lambda x: trim(x, ' \t\r')) AS f
       FROM t WHERE t <> '' AND NOT regexp_full_match(t, '[0-9]+:')),
-ok AS (SELECT file_name, line_no, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS DOUBLE) AS rating
+ok AS (SELECT file_name, line_no, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS DOUBLE) AS rating,
+              TRY_CAST(f[3] AS DATE) AS rated_on
        FROM f WHERE len(f) = 3 AND regexp_full_match(f[1], '[0-9]+')
          AND regexp_full_match(f[2], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
          AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -224,6 +225,9 @@ ok AS (SELECT file_name, line_no, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(
 tagged AS (SELECT ok.*, (SELECT movie_id FROM h WHERE h.file_name = ok.file_name
                           AND h.line_no < ok.line_no ORDER BY h.line_no DESC LIMIT 1) AS movie_id
            FROM ok)
+"""
+
+MOVIE_LINE_COUNTS_SQL = TAGGED_LINES_SQL + """
 SELECT movie_id, COUNT(*) AS n_lines, COUNT(DISTINCT user_id) AS n_users, AVG(rating) AS mean_rating
 FROM tagged WHERE movie_id IS NOT NULL AND user_id IS NOT NULL GROUP BY movie_id
 """
