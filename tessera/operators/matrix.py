@@ -10,17 +10,12 @@ group's size is bounded by the tile, never by the data.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark import StorageLevel
-from pyspark.mllib.linalg import Vectors, VectorUDT
-from pyspark.mllib.linalg.distributed import IndexedRowMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import fixed3_cell, from_thousandths, thousandths
 
 BLOCK = 100
-GRAM_WIDTH = 4096  # a square matrix of this width takes 128 MB
 
 
 def valid_entries(entries: DataFrame) -> DataFrame:
@@ -58,39 +53,6 @@ def transposed_product(entries: DataFrame) -> DataFrame:
             .select("i", "j", (F.col("t") / F.lit(1e6)).alias("v")))
 
 
-def principal_directions(entries: DataFrame, k: int = 10) -> DataFrame:
-    """``(matrix, rank, strength, share, direction)``: the ``k`` directions that hold most of each matrix.
-
-    They are its right singular vectors, ``strength`` the singular values and
-    ``share`` a direction's part of the sum of all squared cells. Rows are sparse
-    vectors spread over the tasks. Up to ``GRAM_WIDTH`` columns, one pass adds up the
-    products of all pairs of columns, and the driver takes the directions from them;
-    beyond, it works with vectors as long as a row, one pass for each product.
-    Directions without strength, or with less than a millionth of the first, are left out.
-    """
-    spark = entries.sparkSession
-    cells = summed_cells(valid_entries(entries), ["matrix"]).select("matrix", "i", "j", from_thousandths(F.col("t")).alias("v"))
-    found = []
-    for name, width, squares in cells.groupBy("matrix").agg(F.max("j") + 1, F.sum(F.col("v") * F.col("v"))).collect():
-        if not squares:
-            continue
-        to_vector = F.udf(lambda row, n=width: Vectors.sparse(n, [(c["j"], c["v"]) for c in row]), VectorUDT())
-        rows = (cells.where(F.col("matrix").eqNullSafe(F.lit(name)) & (F.col("v") != 0)).groupBy(F.col("i").alias("index"))
-                .agg(F.sort_array(F.collect_list(F.struct("j", "v"))).alias("row"))
-                .select("index", to_vector("row").alias("vector")).persist(StorageLevel.MEMORY_AND_DISK))
-        matrix = IndexedRowMatrix(rows, numCols=width)
-        if width <= GRAM_WIDTH:
-            values, vectors = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
-            strengths, directions = np.sqrt(np.maximum(values[::-1][:k], 0)), vectors.T[::-1][:k]
-        else:
-            svd = matrix.computeSVD(k, rCond=1e-6)
-            strengths, directions = svd.s.toArray(), svd.V.toArray().T
-        found += [(name, rank, float(s), float(s * s / squares), direction.tolist())
-                  for rank, (s, direction) in enumerate(zip(strengths, directions), 1) if s > 1e-6 * strengths[0]]
-        rows.unpersist()
-    return spark.createDataFrame(found, "matrix string, rank int, strength double, share double, direction array<double>")
-
-
 def block_key(i: Column, j: Column, rows: int = BLOCK, cols: int = BLOCK) -> list[Column]:
     """Block coordinates and the row-major offset inside the block."""
     return [F.floor(i / rows).cast("bigint").alias("block_i"),

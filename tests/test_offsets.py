@@ -1,13 +1,12 @@
-"""Adjusted movie scores and principal directions against dense NumPy solutions; consolidation in several loads."""
+"""Adjusted movie scores against a dense NumPy solution; consolidation in several loads."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.feed import VersionedTable, consolidated, merge_sources, valid_ratings
-from tessera.operators.matrix import principal_directions
 from tessera.operators.offsets import adjusted_movie_scores
-from tessera.plans import matrices, rating_feed
+from tessera.plans import rating_feed
 from tessera.plans.rating_files import parse_rating_lines
 
 from conftest import as_multiset, assert_same_rows
@@ -46,30 +45,6 @@ def test_scores_of_feed(spark, sf001):
     assert scores.agg(F.sum("n_ratings")).first()[0] == rows.count()
 
 
-def test_directions(spark, sf001):
-    entries = spark.read.parquet(f"{sf001}/matrix_entries.parquet")
-    got = matrices.matrix_principal_directions(spark, sf001).collect()
-    for name in "MN":
-        dense = np.zeros((1000, 2000))
-        for i, j, v in entries.where((F.col("matrix") == name) & "i >= 0 and j >= 0 and v is not null").select("i", "j", "v").collect():
-            dense[i, j] += v
-        rows = sorted((r for r in got if r["matrix"] == name), key=lambda r: r["rank"])
-        found = np.array([r["direction"] for r in rows])
-        strength = np.linalg.svd(dense, compute_uv=False)[:10]
-        assert [r["strength"] for r in rows] == pytest.approx(strength, rel=1e-6)
-        assert np.linalg.norm(dense[:, :found.shape[1]] @ found.T, axis=0) == pytest.approx(strength, rel=1e-6)
-        assert found @ found.T == pytest.approx(np.eye(10), abs=1e-6)
-        assert [r["share"] for r in rows] == pytest.approx(strength ** 2 / (dense ** 2).sum(), rel=1e-6)
-
-
-def test_directions_of_small_matrices(spark):
-    rows = [("one", 0, 0, 3.0), ("one", 0, 1, 4.0), ("one", 5, 1, None), ("one", -1, 1, 2.0), ("zero", 1, 1, 0.0),
-            ("flat", 0, 2, 1.0), ("flat", 1, 2, 1.0), ("flat", 1, 2, 1.0)]
-    got = principal_directions(spark.createDataFrame(rows, "matrix string, i bigint, j bigint, v double")).collect()
-    assert sorted((r["matrix"], r["rank"], round(r["strength"], 9), round(r["share"], 9)) for r in got) == \
-        [("flat", 1, round(5 ** 0.5, 9), 1.0), ("one", 1, 5.0, 1.0)]
-
-
 def test_consolidation(spark, sf001, duck, tmp_dir):
     assert_same_rows(rating_feed.ratings_consolidated(spark, sf001), duck, rating_feed.RATINGS_CONSOLIDATED_SQL)
     feed = spark.read.parquet(f"{sf001}/movie_ratings.parquet")
