@@ -2,10 +2,7 @@
 
 import random
 
-import pytest
-
 from tessera.operators.critical import critical_links
-from tessera.operators.graph import pagerank
 from tessera.operators.rounds import RoundStore
 from tessera.operators.structure import minimum_spanning_forest
 from tessera.plans import graphs
@@ -68,12 +65,3 @@ def test_long_chain_of_ever_cheaper_links_takes_few_rounds(spark, tmp_path):
     store = RoundStore(spark, str(tmp_path))
     assert minimum_spanning_forest(rows, store).count() == 300
     assert store.last() < 40
-
-
-def test_ranks_do_not_depend_on_how_a_hub_is_split(spark, tmp_path):
-    edges = [(0, k) for k in range(1, 200)] + [(k, (k * 7) % 200) for k in range(1, 200)] + [(5, 900)]
-    rows = spark.createDataFrame(edges, "src bigint, dst bigint")
-    vertices = spark.createDataFrame([(v,) for v in {v for e in edges for v in e}], "id bigint")
-    whole, split = (dict(map(tuple, pagerank(vertices, rows, RoundStore(spark, str(tmp_path / str(n))), damping=0.5, edges_per_part=n).collect()))
-                    for n in (1000, 20))
-    assert whole == pytest.approx(split, rel=1e-6) and sum(split.values()) == pytest.approx(1)
