@@ -1,56 +1,12 @@
-"""Movies most often rated by the same users, and what to recommend from them.
-
-The number of common users of two movies takes a pair for each user who rated
-both. The few most active users would make most pairs of all, so they make none:
-a mask on each movie says which of them rated it, and they count by the bits that
-two masks share. A movie may also have neighbours through them alone. Of all
-movies with one mask only the first by id can be among these, so it is enough to
-compare masks. All other users' movies are cut into lists of bounded size that
-are paired up in tasks of their own.
-"""
+"""Movies most often rated by the same users, and what to recommend from them."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MASKED_USERS = 8
-LIST_SIZE = 256
-
-
-def _masks(rated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(movie_id, mask)`` of the most active users, and the rows of all others."""
-    active = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "user_id")
-              .limit(MASKED_USERS).collect())
-    bit = F.lit(0)
-    for k, row in enumerate(active):
-        bit = F.when(F.col("user_id").eqNullSafe(F.lit(row["user_id"])), F.lit(1 << k)).otherwise(bit)
-    marked = rated.withColumn("bit", bit)
-    return marked.groupBy("movie_id").agg(F.bit_or("bit").alias("mask")), marked.where("bit = 0").drop("bit")
-
-
-def _bits(mask: str):
-    """One row for each bit of a mask."""
-    bits = F.array(*(F.when(F.col(mask).bitwiseAND(F.lit(1 << k)) != 0, F.lit(k)) for k in range(MASKED_USERS)))
-    return F.explode(F.array_compact(bits)).alias("bit")
-
-
-def _common_users(rated: DataFrame) -> DataFrame:
-    """``(movie_id, neighbour_id, n)`` with ``movie_id < neighbour_id`` for all movies with a common user."""
-    sizes = rated.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / LIST_SIZE).cast("int").alias("n_lists"))
-    lists = (rated.join(sizes, "user_id")
-             .groupBy("user_id", "n_lists", F.pmod(F.xxhash64("movie_id"), F.col("n_lists")).cast("int").alias("part"))
-             .agg(F.collect_list("movie_id").alias("movies")))
-    others = F.explode(F.sequence(F.lit(0), F.col("n_lists") - 1))
-    met = lists.select("user_id", "part", "movies", others.alias("other")).select(
-        "user_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "movies")
-    # Two lists of a user meet under their numbers; a list also meets itself.
-    first = met.where("part = low").select("user_id", "low", "high", F.col("movies").alias("a"))
-    second = met.where("part = high").select("user_id", "low", "high", F.col("movies").alias("b"))
-    pairs = (first.join(second, ["user_id", "low", "high"]).select("low", "high", F.explode("a").alias("x"), "b")
-             .select("low", "high", "x", F.explode("b").alias("y")).where("low < high or x < y"))
-    return (pairs.groupBy(F.least("x", "y").alias("movie_id"), F.greatest("x", "y").alias("neighbour_id"))
-            .agg(F.count(F.lit(1)).alias("n")))
+from tessera.operators.corating import common_users
 
 
 def _first(rows: DataFrame, of: str, order: list, most: int) -> DataFrame:
@@ -58,26 +14,23 @@ def _first(rows: DataFrame, of: str, order: list, most: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(of).orderBy(*order)).cast("int")).where(F.col("rank") <= most)
 
 
+def _largest(most: int):
+    """The ``most`` largest cells of each row, the first of equal ones."""
+    def choose(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width = counts.shape[1]
+        order = np.arange(width) - counts.astype(np.int64) * width
+        best = np.argpartition(order, most - 1, axis=1)[:, :most] if most < width else np.broadcast_to(np.arange(width), counts.shape)
+        return np.repeat(np.arange(len(counts)), best.shape[1]), best.ravel()
+    return choose
+
+
 def movie_neighbours(rated: DataFrame, most: int = 10) -> DataFrame:
     """``(movie_id, rank, neighbour_id, n_users)``: the ``most`` movies with the most common users, ties to smaller ids.
 
     ``rated(user_id, movie_id)`` holds distinct rows and is read several times,
     so it should be a saved table. Every user counts.
     """
-    masks, others = _masks(rated)
-    shared = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
-    ours, theirs = masks, masks.select(F.col("movie_id").alias("neighbour_id"), F.col("mask").alias("other_mask"))
-    half = _common_users(others)
-    both = half.unionByName(half.select(F.col("neighbour_id").alias("movie_id"), F.col("movie_id").alias("neighbour_id"), "n"))
-    counted = both.join(ours, "movie_id").join(theirs, "neighbour_id").select("movie_id", "neighbour_id", (F.col("n") + shared).alias("n_users"))
-
-    # At most 2 ** MASKED_USERS masks, each with its first movies: one more than asked for, as one may be the movie itself.
-    few = _first(theirs.where("other_mask != 0"), "other_mask", ["neighbour_id"], most + 1).drop("rank")
-    by_mask = (masks.select("mask").distinct().select("mask", _bits("mask")).join(few.select("*", _bits("other_mask")), "bit")
-               .select("mask", "neighbour_id", shared.alias("n_users")).distinct())
-    by_mask = _first(by_mask, "mask", [F.col("n_users").desc(), "neighbour_id"], most + 1).drop("rank")
-    masked = masks.join(F.broadcast(by_mask), "mask").where("movie_id != neighbour_id").select("movie_id", "neighbour_id", "n_users")
-    found = counted.unionByName(masked).groupBy("movie_id", "neighbour_id").agg(F.max("n_users").alias("n_users"))
+    found = common_users(rated, _largest(most)).withColumnRenamed("other_id", "neighbour_id")
     return _first(found, "movie_id", [F.col("n_users").desc(), "neighbour_id"], most).select("movie_id", "rank", "neighbour_id", "n_users")
 
 

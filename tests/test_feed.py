@@ -1,10 +1,13 @@
 import math
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import neighbours
+from tessera.operators import corating, neighbours
 from tessera.operators.corating import co_rating_pairs
 from tessera.operators.feed import VersionedTable, merge_history, merge_latest
 from tessera.operators.sketches import heavy_hitters
@@ -68,9 +71,9 @@ def test_history_rewrites_only_what_changes(spark, sf001, duck, tmp_dir):
 
 
 def test_neighbours_through_the_most_active_users_alone(spark, monkeypatch):
-    # Ten users with nested lists of movies, of which only the three longest are masked.
-    monkeypatch.setattr(neighbours, "MASKED_USERS", 3)
-    monkeypatch.setattr(neighbours, "LIST_SIZE", 4)
+    # Ten users with nested lists of movies, which lie in many small blocks and are counted a few pairs at a time.
+    monkeypatch.setattr(corating, "BLOCK_MOVIES", 4)
+    monkeypatch.setattr(corating, "PAIRS", 3)
     rows = {(u, m) for u in range(10) for m in range(60) if m % (u + 1) == 0} | {(99, 99), (0, 70), (1, 71), (0, 71)}
     users = defaultdict(set)
     for u, m in rows:
@@ -196,3 +199,11 @@ def test_prediction_on_feed_not_worse_than_mean(spark, sf001):
         .where("rating between 0.5 and 5").agg(F.avg("rating")).collect()[0][0]
     assert pred.count() > 0
     assert _rmse(pred, "prediction") <= 1.03 * _rmse(pred.withColumn("m", F.lit(mean)), "m")
+
+
+def test_users_cost_by_their_ratings_not_their_pairs():
+    size, blocks = 4096, 10
+    numbers = np.arange(0, size * blocks, 2, dtype=np.int32)  # one user with 20,480 movies, 210 million pairs
+    batch = pa.RecordBatch.from_arrays([pa.array([numbers, numbers[:3]])], names=["numbers"])
+    sent = sum(out.nbytes for out in corating._packed(size)([batch]))
+    assert 4 * len(numbers) <= sent <= 4 * (blocks + 2) * len(numbers)
