@@ -116,28 +116,10 @@ def co_rating_pairs(user_movie: DataFrame, min_users: int = 20) -> DataFrame:
     """``(movie_a, movie_b, n_users)`` for pairs ``movie_a < movie_b`` rated by
     at least ``min_users`` distinct users. ``user_movie`` holds distinct
     ``(user_id, movie_id)`` rows and is read several times, so it should be a
-    saved table.
+    saved table. Movies with fewer than ``min_users`` raters never qualify and
+    are left out before anything is paired.
     """
     popular = (user_movie.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") >= min_users).select("movie_id"))
-    rated = user_movie.join(popular, "movie_id", "left_semi")
-    heavy = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-             .orderBy(F.col("n").desc(), "user_id").limit(min_users - 1).select("user_id"))
-    heavy_ids = [r["user_id"] for r in heavy.collect()]  # fewer than min_users
-
-    others = rated.where(~F.col("user_id").isin(heavy_ids))
-    a = others.select("user_id", F.col("movie_id").alias("movie_a"))
-    b = others.select("user_id", F.col("movie_id").alias("movie_b"))
-    counted = (a.join(b, "user_id").where(F.col("movie_a") < F.col("movie_b"))
-               .groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_others"))
-               .where(F.col("n_others") >= min_users - len(heavy_ids)))
-    by_movie = (rated.where(F.col("user_id").isin(heavy_ids))
-                .groupBy("movie_id").agg(F.collect_list("user_id").alias("heavy")))
-    heavy_a, heavy_b = (by_movie.select(F.col("movie_id").alias(f"movie_{end}"), F.col("heavy").alias(f"heavy_{end}"))
-                        for end in "ab")
-    shared = F.coalesce(F.size(F.array_intersect("heavy_a", "heavy_b")), F.lit(0))
-    return (counted.join(heavy_a, "movie_a", "left").join(heavy_b, "movie_b", "left")
-            .select("movie_a", "movie_b",
-                    (F.col("n_others") + F.when(F.col("heavy_a").isNull() | F.col("heavy_b").isNull(), 0)
-                     .otherwise(shared)).alias("n_users"))
-            .where(F.col("n_users") >= min_users))
+    pairs = common_users(user_movie.join(popular, "movie_id", "left_semi"), lambda counts: np.nonzero(counts >= min_users))
+    return pairs.where("movie_id < other_id").select(F.col("movie_id").alias("movie_a"), F.col("other_id").alias("movie_b"), "n_users")
