@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.corating import common_users
 
+RATINGS = 500_000  # whose offers one task adds up
+
 
 def _first(rows: DataFrame, of: str, order: list, most: int) -> DataFrame:
     """The first ``most`` rows of each ``of``; a task sends on no more than that."""
@@ -38,10 +40,16 @@ def recommendations(rated: DataFrame, neighbours: DataFrame, most: int = 10) ->
     """``(user_id, rank, movie_id, score)``: neighbours of a user's movies that they have not rated.
 
     A movie scores the ``n_users`` of all rated movies that have it as neighbour,
-    ties go to smaller ids. Scores are added up and cut to the best in Spark's
-    own operators, so no task holds the full list of a user.
+    ties go to smaller ids. Ratings are dealt by user once; where the neighbours are
+    few enough to be sent to all tasks, what they offer is added up and ranked in
+    place, so that it is never shuffled.
     """
-    offered = (rated.select("user_id", "movie_id").join(neighbours, "movie_id")
-               .groupBy("user_id", F.col("neighbour_id").alias("movie_id")).agg(F.sum("n_users").alias("score")))
-    new = offered.join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    parts = max(int(rated.sparkSession.conf.get("spark.sql.shuffle.partitions")), rated.count() // RATINGS)
+    near = neighbours.groupBy("movie_id").agg(F.collect_list(F.struct(F.col("neighbour_id").alias("movie_id"), F.col("n_users").alias("n"))).alias("near"))
+    itself = F.array(F.struct("movie_id", F.lit(None).cast("long").alias("n")))  # no score: already rated
+    offers = F.explode(F.concat(itself, F.coalesce("near", F.array())))
+    offered = (rated.select("user_id", "movie_id").repartition(parts, "user_id").join(near, "movie_id", "left")
+               .select("user_id", offers.alias("o")).select("user_id", "o.*")
+               .groupBy("user_id", "movie_id").agg(F.sum("n").alias("score"), F.count(F.lit(1)).alias("offers"), F.count("n").alias("scored")))
+    new = offered.where("offers = scored")
     return _first(new, "user_id", [F.col("score").desc(), "movie_id"], most).select("user_id", "rank", "movie_id", "score")

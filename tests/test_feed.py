@@ -207,3 +207,12 @@ def test_users_cost_by_their_ratings_not_their_pairs():
     batch = pa.RecordBatch.from_arrays([pa.array([numbers, numbers[:3]])], names=["numbers"])
     sent = sum(out.nbytes for out in corating._packed(size)([batch]))
     assert 4 * len(numbers) <= sent <= 4 * (blocks + 2) * len(numbers)
+
+
+def test_offers_are_added_up_where_the_ratings_are(spark):
+    rated = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 3)], "user_id long, movie_id long")
+    near = spark.createDataFrame([(1, 2, 5), (1, 3, 4), (2, 3, 1)], "movie_id long, neighbour_id long, n_users long")
+    found = neighbours.recommendations(rated, F.broadcast(near))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 5), (2, 1, 2, 5)]
+    assert "hashpartitioning(user_id#" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id", plan)
