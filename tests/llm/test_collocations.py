@@ -57,6 +57,15 @@ def test_phrases_match_brute_force(spark, made_up, monkeypatch, most, best):
     assert sorted(tuple(r) for r in got.collect()) == expected(made_up, 10, best)
 
 
+def test_scans_do_not_grow_with_the_number_of_phrases(spark, made_up, monkeypatch):
+    built = []
+    monkeypatch.setattr(C, "build_trie", lambda phrases, build=C.build_trie: built.append(len(phrases)) or build(phrases))
+    monkeypatch.setattr(C, "MOST_PHRASES", 90)  # far fewer than there are frequent phrases
+    docs = spark.createDataFrame(made_up, "lang string, text string").repartition(4)
+    assert sorted(tuple(r) for r in C.collocations(docs, least=10, best=5).collect()) == expected(made_up, 10, 5)
+    assert len(built) == 1
+
+
 def test_nothing_to_find(spark):
     docs = spark.createDataFrame([("en", "only once")], "lang string, text string")
     assert not C.collocations(docs).collect()
