@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from tessera.operators.graph import connected_components, pagerank
 from tessera.operators.rounds import RoundStore
 from tessera.plans import graphs as g
@@ -272,6 +274,17 @@ def test_pagerank_resumes(spark, tmp_path):
     assert max(abs(resumed[k] - fresh[k]) / fresh[k] for k in fresh) < 1e-6
 
 
+def test_pagerank_sends_one_number_per_target(spark, tmp_path):
+    from tessera.operators.graph import _shares, _vector_blocks
+    n = 3000
+    edges = spark.range(1, n).selectExpr("id AS src", "explode(array(0L, id % 7)) AS dst")
+    blocks = _vector_blocks(spark.range(n), edges, RoundStore(spark, str(tmp_path / "blocks")))
+    ones = blocks.selectExpr("*", "unhex(repeat('0000803f', size(ids))) AS x")  # 1.0 in single precision
+    sent = ones.select("block", F.explode(_shares(1.0, "f4")("x", "to_block", "to_at", "at")).alias("p")).select("block", "p.*").collect()
+    assert len({(r["block"], r["to"]) for r in sent}) == len(sent)
+    assert sum(len(r["sums"]) for r in sent) <= 2 * 7 * blocks.count()
+
+
 def test_odd_folder_runs(spark, data_root):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
