@@ -151,3 +151,13 @@ def test_hops_of_shortest_paths(spark, sf001):
             for d, w in out[v]:
                 heapq.heappush(queue, (length + w, hops + 1, d))
     assert dict(map(tuple, p.shortest_path_hops(spark, sf001).collect())) == done
+
+
+def test_cached_edges_stay_in_place(spark):
+    from tessera.operators.graph import by_source
+    edges = by_source(spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")).persist()
+    edges.count()
+    joined = edges.join(spark.range(10).selectExpr("id AS src").hint("merge"), "src")
+    above_edges = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    edges.unpersist()
+    assert "SortMergeJoin" in above_edges and "Exchange" not in above_edges
