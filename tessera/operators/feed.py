@@ -21,9 +21,17 @@ FEED_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rated_on", "inges
 LATEST_COLUMNS = ["user_id", "movie_id", "rating_id", "rating", "rated_on", "ingested_at"]
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with equal keys together, over all shuffle partitions.
+
+    For keys that hardly repeat: grouping by them before a shuffle would keep nearly
+    all rows of a task in memory, and so would merging small partitions after it."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def distinct_ratings(feed: DataFrame) -> DataFrame:
     """One row per ``rating_id`` (copies are identical, so any one will do)."""
-    return feed.dropDuplicates(["rating_id"])
+    return dealt(feed, "rating_id").dropDuplicates(["rating_id"])
 
 
 def is_valid(rating: str = "rating", rated_on: str = "rated_on"):
@@ -178,7 +186,7 @@ def consolidated(rows: DataFrame) -> DataFrame:
 
 
 def user_stats(valid: DataFrame) -> DataFrame:
-    return (valid.groupBy("user_id")
+    return (dealt(valid, "user_id", "movie_id").groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  F.countDistinct("movie_id").alias("n_movies"),
                  F.avg("rating").alias("mean_rating"),
