@@ -195,7 +195,7 @@ def user_stats(valid: DataFrame) -> DataFrame:
 
 
 def movie_stats(valid: DataFrame) -> DataFrame:
-    return (valid.groupBy("movie_id")
+    return (dealt(valid, "movie_id", "user_id").groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  F.countDistinct("user_id").alias("n_users"),
                  F.avg("rating").alias("mean_rating"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corating, neighbours
 from tessera.operators.corating import co_rating_pairs
-from tessera.operators.feed import VersionedTable, merge_history, merge_latest, user_stats, valid_ratings
+from tessera.operators.feed import VersionedTable, merge_history, merge_latest, movie_stats, user_stats, valid_ratings
 from tessera.operators.sketches import heavy_hitters
 from tessera.plans import rating_feed as rfeed
 
@@ -218,7 +218,7 @@ def test_offers_are_added_up_where_the_ratings_are(spark):
     assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id", plan)
 
 
-@pytest.mark.parametrize("stats", [user_stats])
+@pytest.mark.parametrize("stats", [user_stats, movie_stats])
 def test_ratings_are_dealt_before_copies_are_sought(spark, stats):
     # A table of rating ids before the shuffle would hold nearly all rows of a task.
     feed = spark.range(100).selectExpr("id rating_id", "id % 7 user_id", "id % 5 movie_id", "4D rating", "date'2020-01-01' rated_on")
