@@ -1,6 +1,7 @@
 """Streaming ingest of rating files landing in a folder.
 
-Files are picked up as they appear (oldest first). Each micro-batch numbers
+Files are picked up as they appear (oldest first), those that wait together in
+one micro-batch, so that a batch's fixed cost is not paid for each file. It numbers
 the lines of its files, parses them with the same strict parser as the batch
 job (a header's movie applies only within its own file), and writes typed
 rows and rejects under the batch id. The source's checkpoint records which
@@ -17,8 +18,11 @@ from tessera.sources.rating_lines import parse_rating_lines
 from tessera.sources.text import _number_within_files
 from tessera.streaming.feed import BatchTable, _run
 
+#: At most this many waiting files go into one batch.
+FILES_PER_BATCH = 64
 
-def rating_files_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+
+def rating_files_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema("value string").option("lineSep", "\n")
             .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
             .text(landing)
@@ -27,7 +31,7 @@ def rating_files_stream(spark: SparkSession, landing: str, files_per_batch: int
 
 
 def ingest_rating_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+                        files_per_batch: int = FILES_PER_BATCH, once: bool = True) -> StreamingQuery:
     """Parse each new file into ``<out_dir>/ratings`` and ``<out_dir>/quarantine``."""
     ratings, rejects = BatchTable(spark, f"{out_dir}/ratings"), BatchTable(spark, f"{out_dir}/quarantine")
     root = landing.rstrip("/")

@@ -101,3 +101,14 @@ def test_rating_file_ingest_matches_batch_parse(spark, tmp_path):
     got = sorted(map(tuple, ingested(spark, out).select(*want.columns).collect()))
     assert got == sorted(map(tuple, want.collect()))
     assert [r[2:4] for r in got] == [(12, 1), (13, 3), (14, 5)]
+
+
+def test_waiting_files_share_a_batch(spark, tmp_path):
+    # Made-up rating files.
+    landing, out = tmp_path / "in", str(tmp_path / "out")
+    landing.mkdir()
+    for k in range(5):
+        (landing / f"{k}.txt").write_text(f"{k}:\n7,3,2020-01-01\n")
+    ingest_rating_files(spark, str(landing), out, str(tmp_path / "ck")).awaitTermination()
+    assert sorted(r["movie_id"] for r in ingested(spark, out).collect()) == [0, 1, 2, 3, 4]
+    assert len(BatchTable(spark, f"{out}/ratings").ids()) == 1
