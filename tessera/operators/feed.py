@@ -59,14 +59,15 @@ def quarantined(feed: DataFrame) -> DataFrame:
             .select("rating_id", "rating", "rated_on", reason.alias("reason")))
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, *within: str) -> DataFrame:
     """Per ``(user_id, movie_id)`` the row with the latest ``ingested_at``,
     ties to the larger ``rating_id``. A max over a struct combines partially
-    before the shuffle, so it is order-free, idempotent and skew-safe."""
+    before the shuffle, so it is order-free, idempotent and skew-safe.
+    Columns ``within`` follow from the key and are kept."""
     best = F.max(F.struct("ingested_at", "rating_id", "rating", "rated_on")).alias("_b")
-    return (rows.groupBy("user_id", "movie_id").agg(best)
+    return (rows.groupBy(*within, "user_id", "movie_id").agg(best)
             .select("user_id", "movie_id", "_b.rating_id", "_b.rating", "_b.rated_on",
-                    "_b.ingested_at"))
+                    "_b.ingested_at", *within))
 
 
 class VersionedTable:
@@ -93,13 +94,16 @@ class VersionedTable:
         paths = [path for part, path in sorted(self.part_paths().items()) if only is None or part in only]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame],
+    def merge(self, rows: DataFrame, combine: Callable[..., DataFrame],
               news: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Merge ``rows`` and return the table.
 
         ``news(rows, old)`` leaves the rows that change something; only parts
         that have any are read and written again, as ``combine`` makes them from
         old and new rows. Merging rows that are no news writes no part.
+
+        ``combine`` is also given the column of the part, by which its rows lie
+        together, and keeps it; grouping by that and the key needs no further shuffle.
         """
         lists = self._lists()
         number = int(lists[-1].split("-")[1].split(".")[0]) + 1 if lists else 0
@@ -113,7 +117,7 @@ class VersionedTable:
         if touched:
             old = self.current(touched)
             together = fresh if old is None else old.select(*fresh.columns).unionByName(fresh)
-            combine(together).select("*", part).repartition("part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+            combine(together.select("*", part).repartition("part"), "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
             places = {p: path.split("/")[-2] for p, path in self.part_paths().items()}
             write_small_text(self.spark, f"{self.path}/{folder}-list", json.dumps(places | dict.fromkeys(touched, folder)))
             rename_path(self.spark, f"{self.path}/{folder}-list", f"{self.path}/parts-{number:06d}.json")
@@ -134,11 +138,12 @@ def merge_latest(target: VersionedTable, batch: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "version", "valid_from", "valid_to"]
 
 
-def versions_of(rows: DataFrame) -> DataFrame:
-    """Ratings with the time span in which each was the current one of its user and movie."""
-    in_order = Window.partitionBy("user_id", "movie_id").orderBy("valid_from", "rating_id")
+def versions_of(rows: DataFrame, *within: str) -> DataFrame:
+    """Ratings with the time span in which each was the current one of its user and movie.
+    Columns ``within`` follow from the user and movie and are kept."""
+    in_order = Window.partitionBy(*within, "user_id", "movie_id").orderBy("valid_from", "rating_id")
     return rows.select("rating_id", "user_id", "movie_id", "rating", F.row_number().over(in_order).cast("int").alias("version"),
-                       "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+                       "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), *within)
 
 
 def merge_history(target: VersionedTable, batch: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def merge_sources(target: VersionedTable, feed: DataFrame, accepted_lines: DataF
         held = old.select(*(F.col(c).alias(f"held_{c}") for c in ("user_id", "movie_id", "rating_id", "file_name", "line_no")))
         same = [new[c[5:]].eqNullSafe(held[c]) for c in held.columns]
         return new.join(held, same, "left_anti")
-    return target.merge(rows[0].unionByName(rows[1]), lambda together: together, unknown).select(*SOURCE_COLUMNS)
+    return target.merge(rows[0].unionByName(rows[1]), lambda together, *within: together, unknown).select(*SOURCE_COLUMNS)
 
 
 def consolidated(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import corating, neighbours
 from tessera.operators.corating import co_rating_pairs
-from tessera.operators.feed import VersionedTable, merge_history, merge_latest, movie_stats, user_stats, valid_ratings
+from tessera.operators.feed import VersionedTable, latest_per_key, merge_history, merge_latest, movie_stats, user_stats, valid_ratings
 from tessera.operators.sketches import heavy_hitters
 from tessera.plans import rating_feed as rfeed
 
@@ -225,3 +225,10 @@ def test_ratings_are_dealt_before_copies_are_sought(spark, stats):
     plan = stats(valid_ratings(feed))._jdf.queryExecution().executedPlan().toString()
     lowest = [line for line in plan.splitlines() if "HashAggregate" in line or "Exchange" in line][-1]
     assert "Exchange hashpartitioning(rating_id" in lowest
+
+
+def test_rows_of_a_part_are_merged_where_they_lie(spark):
+    rows = spark.range(9).selectExpr("id % 2 part", "id user_id", "id movie_id", "id rating_id", "4D rating", "date'2020-01-01' rated_on",
+                                     "timestamp'2020-01-02' ingested_at").repartition("part")
+    plan = latest_per_key(rows, "part")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
