@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,3 +289,27 @@ def test_clean_rows_are_those_with_a_low_score(spark):
     kept = toxicity.keep_clean(docs, model)
     assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == low
     assert 150 < len(low) < 200
+
+
+def test_windows_are_compared_in_little_memory():
+    r = np.random.default_rng(1)
+    n, width = 16_000, 2 * 400 - suffix_dedup.ANCHOR
+    windows = [r.integers(97, 123, width, np.uint8).tobytes() for _ in range(n)]
+    columns = {"anchor": np.arange(n), "around": np.arange(n), "alike": np.ones(n, int), "left": np.full(n, 336), "window": windows}
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    tracemalloc.start()
+    assert sum(found.num_rows for found in suffix_dedup._match_windows(400)(iter([batch]))) == 0
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
+
+
+def test_lattices_are_built_in_parts(monkeypatch):
+    sizes, build = [], pieces._segment_lattice
+    monkeypatch.setattr(pieces, "_segment_lattice", lambda v, s, n: sizes.append(int(n.sum())) or build(v, s, n))
+    vocabulary, text = pieces.read_vocabulary(), " ".join(map(str, range(40_000)))
+    lattice, (nodes,) = pieces.build_lattice(vocabulary, [text])
+    assert sum(sizes) == len(text) + 1 and max(sizes) < 70_000
+    (way, _, _), = pieces.sample_ways(lattice, nodes, 1, np.random.default_rng(1))
+    ids = np.concatenate([lattice.ids[a:b] for a, b in zip(lattice.first_id[way], lattice.first_id[way + 1])])
+    assert pieces.decode(vocabulary, ids) == text
