@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import collocations as C
@@ -83,3 +84,10 @@ def test_trie_holds_exactly_its_phrases():
     found = {(size, int(a)) for size, at, _ in C.walk(trie, text, joined) for a in at}
     assert found == {(size, k) for size in range(1, 5) for k in range(len(text) - size + 1)
                      if tuple(text[k:k + size].tolist()) in beginnings and joined[k:k + size - 1].all()}
+
+
+def test_words_are_counted_a_part_at_a_time(monkeypatch):
+    monkeypatch.setattr(C, "OUT_ROWS", 1000)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 3), pa.array(["ab cd " * 50_000] * 3)], ["lang", "text"])
+    counts = [part.column("n").to_pylist() for part in C._count_words(batch)]
+    assert counts == [[50_000, 50_000]] * 3
